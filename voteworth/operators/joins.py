@@ -35,15 +35,15 @@ def hot_keys(
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    counts = counts.persist()
-    try:
-        total = counts.agg(F.sum("_n")).first()[0] or 0
-        if total == 0:
-            return []
-        limit = max(1, int(math.ceil(1.0 / hot_share)))
-        top = counts.orderBy(F.col("_n").desc(), F.col(key)).limit(limit).collect()
-    finally:
-        counts.unpersist()
+    limit = max(1, int(math.ceil(1.0 / hot_share)))
+    # One job: the key total (NULL key) next to the `limit` largest keys.
+    total_row = counts.agg(F.sum("_n").alias("_n")).select(F.lit(None).cast(df.schema[key].dataType).alias(key), "_n")
+    top_rows = counts.orderBy(F.col("_n").desc(), F.col(key)).limit(limit)
+    rows = total_row.unionByName(top_rows).collect()
+    total = next((r["_n"] for r in rows if r[key] is None), None) or 0
+    if total == 0:
+        return []
+    top = [r for r in rows if r[key] is not None]
     out = []
     for row in top:
         if row["_n"] >= hot_share * total:

@@ -198,28 +198,28 @@ def yearly_helpfulness_by_category(spark: SparkSession, folder: str) -> DataFram
 # Price tiers
 
 
-def _tiers(spark: SparkSession, folder: str, order=J.PRICE_ORDER, products: DataFrame | None = None) -> DataFrame:
+def _tiers(spark: SparkSession, folder: str, keep: list[str], products: DataFrame | None = None) -> DataFrame:
     products = products if products is not None else _products(spark, folder)
-    return J.price_tiers(_enriched(spark, folder), products, order=order)
+    return J.price_tiers(_enriched(spark, folder), products, keep=keep, order=J.PRICE_ORDER)
 
 
 def helpfulness_by_price_tier(spark: SparkSession, folder: str) -> DataFrame:
     """Does helpfulness vary with price? Measures per equal-count price tier."""
-    return R.helpfulness_by_price_tier(_tiers(spark, folder))
+    return R.helpfulness_by_price_tier(_tiers(spark, folder, ["is_helpful", "helpful_vote"]))
 
 
 def helpfulness_by_tier_and_photos(spark: SparkSession, folder: str) -> DataFrame:
-    return R.helpfulness_by_tier_and_photos(_tiers(spark, folder))
+    return R.helpfulness_by_tier_and_photos(_tiers(spark, folder, ["is_helpful", "helpful_vote", "has_images"]))
 
 
 def price_tier_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    return R.price_tier_bounds(_tiers(spark, folder))
+    return R.price_tier_bounds(_tiers(spark, folder, ["parent_asin"]))
 
 
 def helpfulness_by_current_price_tier(spark: SparkSession, folder: str) -> DataFrame:
     """Price-tier helpfulness with the change feed applied to the catalogue."""
     current = apply_changes(catalogue_from_dump(_products(spark, folder)), _changes(spark, folder))
-    return R.helpfulness_by_price_tier(_tiers(spark, folder, products=current))
+    return R.helpfulness_by_price_tier(_tiers(spark, folder, ["is_helpful", "helpful_vote"], products=current))
 
 
 def category_price_tiers(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,7 +228,9 @@ def category_price_tiers(spark: SparkSession, folder: str) -> DataFrame:
     from voteworth.operators.ranking import equal_count_tiers
 
     priced = priced_reviews(_clean(spark, folder), _products(spark, folder), extra=["main_category"])
-    priced = priced.where(F.col("main_category").isNotNull())
+    priced = priced.where(F.col("main_category").isNotNull()).select(
+        "main_category", "price_numeric", "review_id", "is_helpful", "helpful_vote"
+    )
     tiered = equal_count_tiers(priced, ["price_numeric", "review_id"], 4, "price_quartile", group_by=["main_category"])
     return R.category_tier_report(tiered)
 
@@ -305,7 +307,7 @@ def top_terms_by_rating(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_terms_by_price_tier(spark: SparkSession, folder: str) -> DataFrame:
-    tiered = J.price_tiers(_clean(spark, folder), _products(spark, folder))
+    tiered = J.price_tiers(_clean(spark, folder), _products(spark, folder), keep=["text"])
     return K.top_terms_by(tiered, "price_quartile").drop("doc_freq")
 
 
