@@ -137,9 +137,12 @@ def tokens(text: str | Column = "text") -> Column:
 
 
 def remove_stop_words(words: str | Column, stop_words: tuple[str, ...] = ENGLISH_STOP_WORDS) -> Column:
-    """Drop stop words from a token array, keeping order and repeats."""
-    stop = F.array(*[F.lit(w) for w in stop_words])
-    return F.filter(_col(words), lambda w: ~F.array_contains(stop, w))
+    """Drop stop words from a token array, keeping order and repeats.
+
+    The membership test is an ``IN`` list, which Catalyst turns into a hash
+    set lookup per token.
+    """
+    return F.filter(_col(words), lambda w: ~w.isin(*stop_words))
 
 
 def keyword_tokens(text: str | Column = "text") -> Column:

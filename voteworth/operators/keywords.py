@@ -36,11 +36,29 @@ def term_frequencies(docs: DataFrame, text: str = "text", key: str = "review_id"
     return exploded.groupBy(key, *keep, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def term_statistics(tf: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Per term (and ``by`` keys): total token count and document frequency."""
+def term_marks(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """One row per token (``n`` = 1) plus one per distinct term of each
+    document (``d`` = 1), so a grouped sum gives token and document counts
+    without grouping by document."""
+    keep = keep or []
+    tokens = docs.select(*keep, C.keyword_tokens(text).alias("_tokens"))
+    every = F.transform("_tokens", lambda t: F.struct(t.alias("term"), F.lit(1).alias("n"), F.lit(0).alias("d")))
+    once = F.transform(
+        F.array_distinct("_tokens"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("n"), F.lit(1).alias("d"))
+    )
+    marks = tokens.select(*keep, F.explode(F.concat(every, once)).alias("_m"))
+    return marks.select(*keep, "_m.term", "_m.n", "_m.d")
+
+
+def term_statistics(docs: DataFrame, text: str = "text", by: list[str] | None = None) -> DataFrame:
+    """Per term (and ``by`` keys): total token count and document frequency.
+
+    A map-side partial aggregate by term, so very common terms never meet
+    as individual tokens.
+    """
     by = by or []
-    return tf.groupBy(*by, "term").agg(
-        F.sum("tf").alias("total_count"), F.count(F.lit(1)).alias("doc_freq")
+    return term_marks(docs, text, by).groupBy(*by, "term").agg(
+        F.sum("n").cast("bigint").alias("total_count"), F.sum("d").cast("bigint").alias("doc_freq")
     )
 
 
@@ -61,18 +79,12 @@ def vocabulary(stats: DataFrame, vocab_size: int = VOCAB_SIZE) -> DataFrame:
     )
 
 
-def idf_column(n_docs, doc_freq: str = "doc_freq"):
-    """``ln((N + 1) / (df + 1))``, MLlib's smoothed inverse document frequency."""
-    return F.log((F.lit(n_docs).cast("double") + 1.0) / (F.col(doc_freq) + 1.0))
-
-
 def idf_weights(docs: DataFrame, vocab_size: int = VOCAB_SIZE, text: str = "text") -> DataFrame:
     """Vocabulary with total count, document frequency and IDF per term.
 
     N counts every fitted document, including those with no vocabulary term.
     """
-    tf = term_frequencies(docs, text)
-    vocab = vocabulary(term_statistics(tf), vocab_size)
+    vocab = vocabulary(term_statistics(docs, text), vocab_size)
     n_docs = docs.agg(F.count(F.lit(1)).alias("n_docs")).withColumn("_one", F.lit(1))
     # A one-row table of the document count, attached to every vocabulary row.
     return vocab.withColumn("_one", F.lit(1)).join(F.broadcast(n_docs), "_one").select(
@@ -87,7 +99,7 @@ def idf_weights(docs: DataFrame, vocab_size: int = VOCAB_SIZE, text: str = "text
 def term_counts(docs: DataFrame, vocab_size: int = VOCAB_SIZE, text: str = "text") -> DataFrame:
     """Per document, the count of each vocabulary term it contains."""
     tf = term_frequencies(docs, text)
-    vocab = vocabulary(term_statistics(tf), vocab_size).select("term")
+    vocab = vocabulary(term_statistics(docs, text), vocab_size).select("term")
     return tf.join(F.broadcast(vocab), "term").select("review_id", "term", "tf")
 
 
@@ -104,22 +116,23 @@ def term_helpfulness(docs: DataFrame, vocab_size: int = VOCAB_SIZE) -> DataFrame
     """Per vocabulary term: documents using it, helpful ones among them, the
     helpful share and its lift over the overall helpful share.
     """
-    tf = term_frequencies(docs, keep=["is_helpful"])
-    stats = tf.groupBy("term").agg(
-        F.sum("tf").alias("total_count"),
-        F.count(F.lit(1)).alias("doc_freq"),
-        F.sum("is_helpful").alias("helpful_docs"),
+    marks = term_marks(docs, keep=["is_helpful"])
+    stats = marks.groupBy("term").agg(
+        F.sum("n").cast("bigint").alias("total_count"),
+        F.sum("d").cast("bigint").alias("doc_freq"),
+        F.sum(F.col("d") * F.col("is_helpful")).cast("bigint").alias("helpful_docs"),
     )
     vocab = vocabulary(stats.select("term", "total_count", "doc_freq"), vocab_size).select("term")
     chosen = stats.join(F.broadcast(vocab), "term")
     overall = docs.agg(F.avg("is_helpful").alias("_share")).withColumn("_one", F.lit(1))
     # A one-row table of the overall helpful share.
+    rate = F.col("helpful_docs") / F.col("doc_freq")
     return chosen.withColumn("_one", F.lit(1)).join(F.broadcast(overall), "_one").select(
         "term",
         "doc_freq",
-        F.col("helpful_docs").cast("bigint").alias("helpful_docs"),
-        (F.col("helpful_docs") / F.col("doc_freq")).alias("helpful_rate"),
-        F.try_divide(F.col("helpful_docs") / F.col("doc_freq"), F.nullif(F.col("_share"), F.lit(0.0))).alias("lift"),
+        "helpful_docs",
+        rate.alias("helpful_rate"),
+        F.try_divide(rate, F.nullif(F.col("_share"), F.lit(0.0))).alias("lift"),
     )
 
 
@@ -137,10 +150,10 @@ def keyword_report(docs: DataFrame, top_n: int = 20, vocab_size: int = VOCAB_SIZ
         "_scopes",
         F.array(F.lit("all"), F.when(F.col("is_helpful") == 1, "helpful").otherwise("unhelpful")),
     )
-    tf = term_frequencies(scoped, keep=["_scopes"])
-    per_scope = tf.select(F.explode("_scopes").alias("scope"), "term", "tf")
+    marks = term_marks(scoped, keep=["_scopes"])
+    per_scope = marks.select(F.explode("_scopes").alias("scope"), "term", "n", "d")
     stats = per_scope.groupBy("scope", "term").agg(
-        F.sum("tf").alias("total_count"), F.count(F.lit(1)).alias("doc_freq")
+        F.sum("n").cast("bigint").alias("total_count"), F.sum("d").cast("bigint").alias("doc_freq")
     )
     by_count = Window.partitionBy("scope").orderBy(F.col("total_count").desc(), F.col("term").asc())
     vocabs = stats.withColumn("_pos", F.row_number().over(by_count)).where(F.col("_pos") <= vocab_size)
@@ -163,10 +176,7 @@ def top_terms_by(docs: DataFrame, by: str, top_n: int = 20, key: str = "review_i
     The ranked window filtered to ``top_n`` becomes a per-task group limit
     before the shuffle, so no task sorts a group's whole term list.
     """
-    tf = term_frequencies(docs, key=key, keep=[by])
-    stats = tf.groupBy(by, "term").agg(
-        F.sum("tf").alias("total_count"), F.count(F.lit(1)).alias("doc_freq")
-    )
+    stats = term_statistics(docs, by=[by])
     w = Window.partitionBy(by).orderBy(F.col("total_count").desc(), F.col("term").asc())
     ranked = stats.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top_n)
     return ranked.select(by, "rank", "term", "total_count", "doc_freq").orderBy(by, "rank")

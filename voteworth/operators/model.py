@@ -64,7 +64,7 @@ def with_extra_features(rows: DataFrame) -> DataFrame:
 
 def fit_vocabulary(train: DataFrame, vocab_size: int = VOCAB_SIZE) -> list[str]:
     """The training part's vocabulary in index order (at most ``vocab_size`` terms)."""
-    vocab = vocabulary(term_statistics(term_frequencies(train)), vocab_size)
+    vocab = vocabulary(term_statistics(train), vocab_size)
     return [r["term"] for r in vocab.orderBy("term_index").collect()]
 
 
@@ -133,7 +133,7 @@ def feature_entries(train_rows: DataFrame, vocab_size: int = VOCAB_SIZE) -> Data
     vocabulary size. Vocabulary and IDF are fitted on all given rows.
     """
     tf = term_frequencies(train_rows)
-    vocab = vocabulary(term_statistics(tf), vocab_size)
+    vocab = vocabulary(term_statistics(train_rows), vocab_size)
     sizes = train_rows.agg(F.count(F.lit(1)).alias("_n_docs")).withColumn("_one", F.lit(1))
     vocab_len = vocab.agg(F.count(F.lit(1)).alias("_v")).withColumn("_one", F.lit(1))
     # Two one-row tables: document count and vocabulary size.

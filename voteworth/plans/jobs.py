@@ -21,7 +21,7 @@ from voteworth.operators.cleaning import ENRICHED_COLUMNS, clean_reviews, dedupe
 from voteworth.operators.joins import priced_reviews
 from voteworth.operators.quality import with_validation
 from voteworth.operators.ranking import equal_count_tiers
-from voteworth.sources.sinks import path_exists, write_json_row, write_report_csv
+from voteworth.sources.sinks import path_exists, write_json_row, write_reports_csv
 from voteworth.sources.tables import REVIEW_SCHEMA
 
 PRICE_ORDER = ["price_numeric", "review_id"]
@@ -201,12 +201,10 @@ def export_dashboard_reports(reviews: DataFrame, products: DataFrame, folder: st
             ("photo_impact", R.photo_impact(enriched).drop("avg_text_length"), ["has_images"]),
             ("yearly_satisfaction", R.yearly_satisfaction(enriched).drop("helpful_rate"), ["review_year"]),
         ]
-        counts = []
-        for name, df, order in reports:
-            counts.append((name, write_report_csv(df, f"{folder}/{name}", order)))
+        written = write_reports_csv(reports, folder)
     finally:
         enriched.unpersist()
-    return spark.createDataFrame(counts, "report string, row_count bigint")
+    return written
 
 
 def train_evaluate_classifier(

@@ -6,9 +6,8 @@ the written files rather than by re-running the plan that produced them.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voteworth.sources.tables import (
@@ -70,6 +69,33 @@ def write_report_csv(report: DataFrame, target: str, order_by: list | None = Non
     return spark.read.option("header", True).csv(target).count()
 
 
+def write_reports_csv(reports: list[tuple[str, DataFrame, list]], folder: str, parallel: int = 4) -> DataFrame:
+    """Write several small reports as headed CSV files under ``folder``.
+
+    The writes are independent Spark jobs, submitted from a few driver
+    threads so that small jobs overlap instead of queueing. Data rows per
+    report are then counted from all written files in one job. Returns
+    (report, row_count) rows.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    spark = reports[0][1].sparkSession
+
+    def write(item):
+        name, df, order = item
+        ordered = df.orderBy(*order) if order else df
+        ordered.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{folder}/{name}")
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        list(pool.map(write, reports))
+    names = [name for name, _, _ in reports]
+    lines = spark.read.text([f"{folder}/{n}" for n in names]).select(
+        F.regexp_extract(F.input_file_name(), r"/([^/]+)/[^/]+$", 1).alias("report")
+    )
+    counts = {r["report"]: r["n"] - 1 for r in lines.groupBy("report").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return spark.createDataFrame([(n, counts.get(n, 0)) for n in names], REPORT_ROW_SCHEMA)
+
+
 def write_json_row(row_df: DataFrame, target: str) -> DataFrame:
     """Write a one-row DataFrame as one JSON object and read it back."""
     spark = row_df.sparkSession
@@ -77,15 +103,6 @@ def write_json_row(row_df: DataFrame, target: str) -> DataFrame:
     return spark.read.schema(row_df.schema).json(target)
 
 
-def local_json_file(folder: str) -> str | None:
-    """Path of the single JSON part file in a local output folder, if any."""
-    path = folder[len("file:"):] if folder.startswith("file:") else folder
-    if not os.path.isdir(path):
-        return None
-    parts = [p for p in os.listdir(path) if p.startswith("part-") and p.endswith(".json")]
-    return os.path.join(path, parts[0]) if len(parts) == 1 else None
-
-
 REPORT_ROW_SCHEMA = T.StructType(
     [T.StructField("report", T.StringType()), T.StructField("row_count", T.LongType())]
 )
