@@ -423,3 +423,77 @@ def stream_product_review_counts(spark: SparkSession, folder: str) -> DataFrame:
     stream = ST.review_stream(spark, table_path(folder, "reviews"))
     ST.product_counts(stream, f"{run}/partials", f"{run}/_checkpoint")
     return ST.merged_product_counts(spark, f"{run}/partials")
+
+
+# Single operators, for inspection and reuse
+
+
+def scan_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The review table as delivered, after the required-column check."""
+    return _reviews(spark, folder)
+
+
+def scan_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue table as delivered, after the required-column check."""
+    return _products(spark, folder)
+
+
+def clean_review_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean reviews: one per id, NULL text or rating dropped, votes filled, label added."""
+    return _clean(spark, folder).select(
+        "review_id", "parent_asin", "rating", "text", "helpful_vote", "is_helpful", "verified_purchase", "timestamp"
+    )
+
+
+def review_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """UTC review date, year and month of each clean review."""
+    return _enriched(spark, folder).select("review_id", "review_date", "review_year", "review_month")
+
+
+def text_length(spark: SparkSession, folder: str) -> DataFrame:
+    return _enriched(spark, folder).select("review_id", "text_length")
+
+
+def text_length_bin(spark: SparkSession, folder: str) -> DataFrame:
+    return _enriched(spark, folder).select("review_id", "text_length", "text_length_bin")
+
+
+def word_count(spark: SparkSession, folder: str) -> DataFrame:
+    return _enriched(spark, folder).select("review_id", "word_count")
+
+
+def photo_flag(spark: SparkSession, folder: str) -> DataFrame:
+    return _enriched(spark, folder).select("review_id", "has_images")
+
+
+def joined_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean reviews left-joined to catalogue listings, with parsed prices."""
+    joined = join_products(_clean(spark, folder), _products(spark, folder))
+    return joined.select("review_id", "parent_asin", "product_title", "price", "price_numeric")
+
+
+def price_quartile(spark: SparkSession, folder: str) -> DataFrame:
+    """Priced review rows with their equal-count price tier (not written)."""
+    tiered = J.price_tiers(_clean(spark, folder), _products(spark, folder), keep=["parent_asin"])
+    return tiered.select("review_id", "parent_asin", "price_numeric", "price_quartile")
+
+
+def tokenize(spark: SparkSession, folder: str) -> DataFrame:
+    """Lower-cased whitespace tokens of each clean review, stop words kept."""
+    from voteworth.functions import columns as C
+
+    return _clean(spark, folder).select("review_id", C.tokens("text").alias("words"))
+
+
+def top_idf_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 rarest vocabulary terms (highest IDF) over all clean reviews."""
+    report = K.keyword_report(_docs(spark, folder))
+    return report.where(F.col("scope") == "all").select("rank", "term", "idf").orderBy("rank")
+
+
+def top_terms_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest-IDF terms of helpful and of unhelpful reviews, each
+    scope with its own vocabulary and document count."""
+    report = K.keyword_report(_docs(spark, folder)).where(F.col("scope") != "all")
+    label = F.when(F.col("scope") == "helpful", 1).otherwise(0)
+    return report.select(label.alias("label"), "rank", "term", "idf").orderBy("label", "rank")
