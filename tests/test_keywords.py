@@ -42,8 +42,8 @@ def test_tokens_match_mllib_on_odd_reviews(spark, data_root):
 def test_vocabulary_ties_break_by_term_on_any_partitioning(spark):
     rows = [(i, "zeta alpha beta gamma") for i in range(40)]
     df = spark.createDataFrame(rows, "review_id long, text string")
-    first = [r.term for r in K.vocabulary(K.term_statistics(df), 2).collect()]
-    again = [r.term for r in K.vocabulary(K.term_statistics(df.repartition(7)), 2).collect()]
+    first = [r.term for r in K.idf_weights(df, vocab_size=2).orderBy("term_index").collect()]
+    again = [r.term for r in K.idf_weights(df.repartition(7), vocab_size=2).orderBy("term_index").collect()]
     assert first == again == ["alpha", "beta"]
 
 

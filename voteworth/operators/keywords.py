@@ -6,22 +6,27 @@ but runs as built-in column expressions. The vocabulary is the
 term itself, so it is the same on any partitioning (MLlib's
 ``CountVectorizer`` breaks ties arbitrarily).
 
-Per-document term counts group by (review id, term). Clean reviews are
-already hash-partitioned by review id after de-duplication, so that grouping
-needs no further shuffle. Corpus statistics then group by term with
-map-side partial aggregation, which absorbs very common terms. The
-vocabulary itself is bounded by ``vocab_size`` rows and is the only table
-broadcast.
+Corpus statistics come from a single pass: every document emits one mark
+per token, one per distinct term and one document mark, and a grouped sum by
+(scope, term) yields total counts, document frequencies and the number of
+documents per scope. The grouping is a map-side partial aggregate, so very
+common terms never travel as individual tokens. Per-document term counts
+group by (review id, term); clean reviews are already hash-partitioned by
+review id after de-duplication, so that grouping adds no shuffle.
+
+Vocabularies are bounded by ``vocab_size`` rows per scope and are the only
+keyword tables that are broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voteworth.functions import columns as C
 
 VOCAB_SIZE = 5000
+ALL = "all"
 
 
 def review_tokens(docs: DataFrame, text: str = "text", key: str = "review_id") -> DataFrame:
@@ -36,46 +41,57 @@ def term_frequencies(docs: DataFrame, text: str = "text", key: str = "review_id"
     return exploded.groupBy(key, *keep, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def term_marks(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """One row per token (``n`` = 1) plus one per distinct term of each
-    document (``d`` = 1), so a grouped sum gives token and document counts
-    without grouping by document."""
-    keep = keep or []
-    tokens = docs.select(*keep, C.keyword_tokens(text).alias("_tokens"))
-    every = F.transform("_tokens", lambda t: F.struct(t.alias("term"), F.lit(1).alias("n"), F.lit(0).alias("d")))
-    once = F.transform(
-        F.array_distinct("_tokens"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("n"), F.lit(1).alias("d"))
-    )
-    marks = tokens.select(*keep, F.explode(F.concat(every, once)).alias("_m"))
-    return marks.select(*keep, "_m.term", "_m.n", "_m.d")
+def _mark(term: Column, n: int, d: int) -> Column:
+    return F.struct(term.alias("term"), F.lit(n).alias("n"), F.lit(d).alias("d"))
 
 
-def term_statistics(docs: DataFrame, text: str = "text", by: list[str] | None = None) -> DataFrame:
-    """Per term (and ``by`` keys): total token count and document frequency.
+def scoped_statistics(
+    docs: DataFrame, scopes: Column, text: str = "text", helpful: str | None = None
+) -> DataFrame:
+    """Per (scope, term): ``total_count`` tokens and ``doc_freq`` documents.
 
-    A map-side partial aggregate by term, so very common terms never meet
-    as individual tokens.
+    ``scopes`` is an array column naming the scopes each document belongs
+    to. Each scope also gets one row with a NULL term whose ``doc_freq`` is
+    the number of documents in the scope, empty documents included. With
+    ``helpful``, ``helpful_docs`` counts documents whose flag is 1 (on the
+    NULL-term row: helpful documents in the scope).
     """
-    by = by or []
-    return term_marks(docs, text, by).groupBy(*by, "term").agg(
-        F.sum("n").cast("bigint").alias("total_count"), F.sum("d").cast("bigint").alias("doc_freq")
-    )
-
-
-def vocabulary(stats: DataFrame, vocab_size: int = VOCAB_SIZE) -> DataFrame:
-    """The ``vocab_size`` terms with the highest total count, ties by term.
-
-    A distributed top-k (each task keeps its best ``vocab_size`` terms);
-    ``term_index`` numbers the result, which holds at most ``vocab_size``
-    rows.
+    extra = [helpful] if helpful else []
+    tokens = docs.select(scopes.alias("_scopes"), *extra, C.keyword_tokens(text).alias("_t"))
+    every = F.transform("_t", lambda t: _mark(t, 1, 0))
+    once = F.transform(F.array_distinct("_t"), lambda t: _mark(t, 0, 1))
+    document = F.array(_mark(F.lit(None).cast("string"), 0, 1))
+    marks = tokens.select("_scopes", *extra, F.explode(F.concat(every, once, document)).alias("_m"))
+    per_scope = marks.select(F.explode("_scopes").alias("scope"), *extra, "_m.term", "_m.n", "_m.d")
+    aggs = [F.sum("n").cast("bigint").alias("total_count"), F.sum("d").cast("bigint").alias("doc_freq")]
+    if helpful:
+        aggs.append(F.sum(F.col("d") * F.col(helpful)).cast("bigint").alias("helpful_docs"))
+    return per_scope.groupBy("scope", "term").agg(*aggs)
+
+
+def scoped_vocabulary(stats: DataFrame, vocab_size: int = VOCAB_SIZE) -> DataFrame:
+    """Per scope, the ``vocab_size`` most frequent terms (ties by term) with
+    their 0-based ``term_index``, ``n_docs`` and ``idf = ln((N+1)/(df+1))``.
+
+    The ranked window filtered to ``vocab_size`` becomes a per-task group
+    limit before the shuffle. Document counts (one row per scope) are joined
+    on the scope.
     """
-    order = [F.col("total_count").desc(), F.col("term").asc()]
-    top = stats.orderBy(*order).limit(vocab_size)
-    return top.select(
-        (F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("term_index"),
+    by_count = Window.partitionBy("scope").orderBy(F.col("total_count").desc(), F.col("term").asc())
+    ranked = stats.where(F.col("term").isNotNull()).withColumn("_pos", F.row_number().over(by_count))
+    vocab = ranked.where(F.col("_pos") <= vocab_size)
+    n_docs = stats.where(F.col("term").isNull()).select("scope", F.col("doc_freq").alias("n_docs"))
+    extra = [c for c in stats.columns if c not in ("scope", "term", "total_count", "doc_freq")]
+    # One row per scope: a bounded table.
+    return vocab.join(F.broadcast(n_docs), "scope").select(
+        "scope",
+        (F.col("_pos") - 1).cast("int").alias("term_index"),
         "term",
         "total_count",
         "doc_freq",
+        "n_docs",
+        F.log((F.col("n_docs") + 1.0) / (F.col("doc_freq") + 1.0)).alias("idf"),
+        *extra,
     )
 
 
@@ -84,30 +100,22 @@ def idf_weights(docs: DataFrame, vocab_size: int = VOCAB_SIZE, text: str = "text
 
     N counts every fitted document, including those with no vocabulary term.
     """
-    vocab = vocabulary(term_statistics(docs, text), vocab_size)
-    n_docs = docs.agg(F.count(F.lit(1)).alias("n_docs")).withColumn("_one", F.lit(1))
-    # A one-row table of the document count, attached to every vocabulary row.
-    return vocab.withColumn("_one", F.lit(1)).join(F.broadcast(n_docs), "_one").select(
-        "term_index",
-        "term",
-        "total_count",
-        "doc_freq",
-        F.log((F.col("n_docs") + 1.0) / (F.col("doc_freq") + 1.0)).alias("idf"),
-    )
+    stats = scoped_statistics(docs, F.array(F.lit(ALL)), text)
+    return scoped_vocabulary(stats, vocab_size).select("term_index", "term", "total_count", "doc_freq", "idf")
 
 
 def term_counts(docs: DataFrame, vocab_size: int = VOCAB_SIZE, text: str = "text") -> DataFrame:
     """Per document, the count of each vocabulary term it contains."""
-    tf = term_frequencies(docs, text)
-    vocab = vocabulary(term_statistics(docs, text), vocab_size).select("term")
-    return tf.join(F.broadcast(vocab), "term").select("review_id", "term", "tf")
+    vocab = idf_weights(docs, vocab_size, text).select("term")
+    # At most vocab_size rows.
+    return term_frequencies(docs, text).join(F.broadcast(vocab), "term").select("review_id", "term", "tf")
 
 
 def tfidf(docs: DataFrame, vocab_size: int = VOCAB_SIZE, text: str = "text") -> DataFrame:
     """Raw count times IDF for each (document, vocabulary term); no normalising."""
-    tf = term_frequencies(docs, text)
     weights = idf_weights(docs, vocab_size, text).select("term", "idf")
-    return tf.join(F.broadcast(weights), "term").select(
+    # At most vocab_size rows.
+    return term_frequencies(docs, text).join(F.broadcast(weights), "term").select(
         "review_id", "term", "tf", (F.col("tf") * F.col("idf")).alias("tfidf")
     )
 
@@ -116,18 +124,14 @@ def term_helpfulness(docs: DataFrame, vocab_size: int = VOCAB_SIZE) -> DataFrame
     """Per vocabulary term: documents using it, helpful ones among them, the
     helpful share and its lift over the overall helpful share.
     """
-    marks = term_marks(docs, keep=["is_helpful"])
-    stats = marks.groupBy("term").agg(
-        F.sum("n").cast("bigint").alias("total_count"),
-        F.sum("d").cast("bigint").alias("doc_freq"),
-        F.sum(F.col("d") * F.col("is_helpful")).cast("bigint").alias("helpful_docs"),
+    stats = scoped_statistics(docs, F.array(F.lit(ALL)), helpful="is_helpful")
+    vocab = scoped_vocabulary(stats, vocab_size)
+    overall = stats.where(F.col("term").isNull()).select(
+        "scope", (F.col("helpful_docs") / F.col("doc_freq")).alias("_share")
     )
-    vocab = vocabulary(stats.select("term", "total_count", "doc_freq"), vocab_size).select("term")
-    chosen = stats.join(F.broadcast(vocab), "term")
-    overall = docs.agg(F.avg("is_helpful").alias("_share")).withColumn("_one", F.lit(1))
-    # A one-row table of the overall helpful share.
     rate = F.col("helpful_docs") / F.col("doc_freq")
-    return chosen.withColumn("_one", F.lit(1)).join(F.broadcast(overall), "_one").select(
+    # One row per scope: a bounded table.
+    return vocab.join(F.broadcast(overall), "scope").select(
         "term",
         "doc_freq",
         "helpful_docs",
@@ -140,43 +144,30 @@ def keyword_report(docs: DataFrame, top_n: int = 20, vocab_size: int = VOCAB_SIZ
     """Per scope (all, helpful, unhelpful reviews): the ``top_n`` vocabulary
     terms with the highest IDF, i.e. the rarest kept terms.
 
-    Each scope fits its own vocabulary and document count. One pass builds
-    per-(scope, term) statistics; the per-scope vocabulary is a ranked
-    window filtered to ``vocab_size`` rows, which Spark turns into a
-    per-task group limit before the shuffle. Ties in IDF keep vocabulary
-    order.
+    Each scope fits its own vocabulary and document count, all from one pass
+    over the documents. Ties in IDF keep vocabulary order.
     """
-    scoped = docs.withColumn(
-        "_scopes",
-        F.array(F.lit("all"), F.when(F.col("is_helpful") == 1, "helpful").otherwise("unhelpful")),
-    )
-    marks = term_marks(scoped, keep=["_scopes"])
-    per_scope = marks.select(F.explode("_scopes").alias("scope"), "term", "n", "d")
-    stats = per_scope.groupBy("scope", "term").agg(
-        F.sum("n").cast("bigint").alias("total_count"), F.sum("d").cast("bigint").alias("doc_freq")
-    )
-    by_count = Window.partitionBy("scope").orderBy(F.col("total_count").desc(), F.col("term").asc())
-    vocabs = stats.withColumn("_pos", F.row_number().over(by_count)).where(F.col("_pos") <= vocab_size)
-    n_docs = scoped.select(F.explode("_scopes").alias("scope")).groupBy("scope").agg(
-        F.count(F.lit(1)).alias("n_docs")
-    )
-    # Three scopes: a bounded table.
-    weighted = vocabs.join(F.broadcast(n_docs), "scope").withColumn(
-        "idf", F.log((F.col("n_docs") + 1.0) / (F.col("doc_freq") + 1.0))
-    )
-    by_idf = Window.partitionBy("scope").orderBy(F.col("idf").desc(), F.col("_pos").asc())
-    ranked = weighted.withColumn("rank", F.row_number().over(by_idf).cast("int"))
+    scopes = F.array(F.lit(ALL), F.when(F.col("is_helpful") == 1, "helpful").otherwise("unhelpful"))
+    vocab = scoped_vocabulary(scoped_statistics(docs, scopes), vocab_size)
+    by_idf = Window.partitionBy("scope").orderBy(F.col("idf").desc(), F.col("term_index").asc())
+    ranked = vocab.withColumn("rank", F.row_number().over(by_idf).cast("int"))
     return ranked.where(F.col("rank") <= top_n).select("scope", "rank", "term", "idf").orderBy("scope", "rank")
 
 
-def top_terms_by(docs: DataFrame, by: str, top_n: int = 20, key: str = "review_id") -> DataFrame:
+def top_terms_by(docs: DataFrame, by: str, top_n: int = 20) -> DataFrame:
     """Per value of ``by``: the ``top_n`` terms with the highest token count
     (ties by term) and the number of documents containing each.
 
     The ranked window filtered to ``top_n`` becomes a per-task group limit
     before the shuffle, so no task sorts a group's whole term list.
     """
-    stats = term_statistics(docs, by=[by])
-    w = Window.partitionBy(by).orderBy(F.col("total_count").desc(), F.col("term").asc())
+    stats = scoped_statistics(docs, F.array(F.col(by))).where(F.col("term").isNotNull())
+    w = Window.partitionBy("scope").orderBy(F.col("total_count").desc(), F.col("term").asc())
     ranked = stats.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top_n)
-    return ranked.select(by, "rank", "term", "total_count", "doc_freq").orderBy(by, "rank")
+    return ranked.select(F.col("scope").alias(by), "rank", "term", "total_count", "doc_freq").orderBy(by, "rank")
+
+
+def fitted_vocabulary(docs: DataFrame, vocab_size: int = VOCAB_SIZE, text: str = "text") -> list:
+    """The vocabulary rows (term_index, term, idf, ...) fitted on ``docs``,
+    gathered in index order; at most ``vocab_size`` rows."""
+    return idf_weights(docs, vocab_size, text).orderBy("term_index").collect()

@@ -82,17 +82,12 @@ def roc_curve(scored: DataFrame, score: str = "score", label: str = "label") ->
     """Per distinct score t: rows at or above t that are positive (tp) and
     negative (fp), the two rates and precision."""
     pts = _score_points(scored, score, label)
-    totals = scored.agg(
-        F.count_if(_pos(label)).alias("_p"), F.count_if(~_pos(label)).alias("_n")
-    ).withColumn("_one", F.lit(1))
-    # One-row table of class totals.
-    joined = pts.withColumn("_one", F.lit(1)).join(F.broadcast(totals), "_one")
-    return joined.select(
+    return pts.select(
         "threshold",
         F.col("pos_cum").alias("tp"),
         F.col("neg_cum").alias("fp"),
-        F.try_divide(F.col("neg_cum").cast("double"), F.nullif(F.col("_n"), F.lit(0))).alias("fpr"),
-        F.try_divide(F.col("pos_cum").cast("double"), F.nullif(F.col("_p"), F.lit(0))).alias("tpr"),
+        F.try_divide(F.col("neg_cum").cast("double"), F.nullif(F.col("neg_total"), F.lit(0))).alias("fpr"),
+        F.try_divide(F.col("pos_cum").cast("double"), F.nullif(F.col("pos_total"), F.lit(0))).alias("tpr"),
         (F.col("pos_cum") / (F.col("pos_cum") + F.col("neg_cum"))).alias("precision"),
     ).orderBy(F.col("threshold").desc())
 

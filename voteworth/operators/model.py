@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from voteworth.functions import columns as C
 from voteworth.functions.stopwords import ENGLISH_STOP_WORDS
-from voteworth.operators.keywords import VOCAB_SIZE, term_frequencies, term_statistics, vocabulary
+from voteworth.operators.keywords import VOCAB_SIZE, fitted_vocabulary, term_frequencies
 
 SPLIT_SALT = "split"
 SPLIT_SEED = 42
@@ -64,8 +64,7 @@ def with_extra_features(rows: DataFrame) -> DataFrame:
 
 def fit_vocabulary(train: DataFrame, vocab_size: int = VOCAB_SIZE) -> list[str]:
     """The training part's vocabulary in index order (at most ``vocab_size`` terms)."""
-    vocab = vocabulary(term_statistics(train), vocab_size)
-    return [r["term"] for r in vocab.orderBy("term_index").collect()]
+    return [r["term"] for r in fitted_vocabulary(train, vocab_size)]
 
 
 def feature_stages(vocab: list[str], extra_cols: list[str] | None = None) -> list:
@@ -130,30 +129,25 @@ def feature_entries(train_rows: DataFrame, vocab_size: int = VOCAB_SIZE) -> Data
 
     Indices below V hold tf x idf of the vocabulary term at that position;
     index V holds the text length and V + 1 the word count, where V is the
-    vocabulary size. Vocabulary and IDF are fitted on all given rows.
+    vocabulary size. Vocabulary and IDF are fitted on all given rows; the
+    fitted vocabulary (at most ``vocab_size`` rows) is gathered once and
+    broadcast back.
     """
-    tf = term_frequencies(train_rows)
-    vocab = vocabulary(term_statistics(train_rows), vocab_size)
-    sizes = train_rows.agg(F.count(F.lit(1)).alias("_n_docs")).withColumn("_one", F.lit(1))
-    vocab_len = vocab.agg(F.count(F.lit(1)).alias("_v")).withColumn("_one", F.lit(1))
-    # Two one-row tables: document count and vocabulary size.
-    weights = vocab.withColumn("_one", F.lit(1)).join(F.broadcast(sizes), "_one").select(
-        "term", "term_index", F.log((F.col("_n_docs") + 1.0) / (F.col("doc_freq") + 1.0)).alias("idf")
+    spark = train_rows.sparkSession
+    fitted = fitted_vocabulary(train_rows, vocab_size)
+    v = len(fitted)
+    weights = spark.createDataFrame(
+        [(r["term"], r["term_index"], r["idf"]) for r in fitted], "term string, term_index int, idf double"
     )
-    term_part = tf.join(F.broadcast(weights), "term").select(
+    term_part = term_frequencies(train_rows).join(F.broadcast(weights), "term").select(
         "review_id", F.col("term_index").alias("feature_index"), (F.col("tf") * F.col("idf")).alias("value")
     )
-    extras = train_rows.select(
-        "review_id",
-        C.text_length("text").cast("double").alias("_len"),
-        C.word_count("text").cast("double").alias("_wc"),
-    ).withColumn("_one", F.lit(1)).join(F.broadcast(vocab_len), "_one")
-    extra_part = extras.select(
+    extra_part = train_rows.select(
         "review_id",
         F.explode(
             F.array(
-                F.struct(F.col("_v").cast("int").alias("feature_index"), F.col("_len").alias("value")),
-                F.struct((F.col("_v") + 1).cast("int").alias("feature_index"), F.col("_wc").alias("value")),
+                F.struct(F.lit(v).alias("feature_index"), C.text_length("text").cast("double").alias("value")),
+                F.struct(F.lit(v + 1).alias("feature_index"), C.word_count("text").cast("double").alias("value")),
             )
         ).alias("e"),
     ).select("review_id", "e.feature_index", "e.value")

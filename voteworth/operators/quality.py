@@ -30,17 +30,34 @@ def with_validation(reviews: DataFrame) -> DataFrame:
     return dedupe_reviews(reviews).withColumn("reason", invalid_reason())
 
 
+def row_digest(columns: list[str]):
+    """SHA-256 of a row's full contents (as JSON), as 32 bytes.
+
+    Comparing digests instead of rows lets duplicate reports shuffle a
+    fixed-size value per row rather than the whole row.
+    """
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256))
+
+
 def duplicate_reviews(reviews: DataFrame) -> DataFrame:
     """Review ids delivered more than once: copies, distinct row versions and
-    the first and last delivery time."""
-    full_row = F.struct(*[F.col(c) for c in reviews.columns])
+    the first and last delivery time.
+
+    Rows are first counted per (id, row digest), a map-side partial
+    aggregate, then per id.
+    """
+    versions = reviews.groupBy("review_id", row_digest(reviews.columns).alias("_digest")).agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.min("ingested_at").alias("_first"),
+        F.max("ingested_at").alias("_last"),
+    )
     return (
-        reviews.groupBy("review_id")
+        versions.groupBy("review_id")
         .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.countDistinct(full_row).alias("distinct_rows"),
-            F.min("ingested_at").alias("first_ingested_at"),
-            F.max("ingested_at").alias("last_ingested_at"),
+            F.sum("_copies").alias("copies"),
+            F.count(F.lit(1)).alias("distinct_rows"),
+            F.min("_first").alias("first_ingested_at"),
+            F.max("_last").alias("last_ingested_at"),
         )
         .where(F.col("copies") > 1)
     )
@@ -48,12 +65,11 @@ def duplicate_reviews(reviews: DataFrame) -> DataFrame:
 
 def duplicate_product_keys(products: DataFrame) -> DataFrame:
     """Catalogue keys listed more than once and how the listings differ."""
-    full_row = F.struct(*[F.col(c) for c in products.columns])
     return (
         products.groupBy("parent_asin")
         .agg(
             F.count(F.lit(1)).alias("listing_count"),
-            F.countDistinct(full_row).alias("distinct_rows"),
+            F.countDistinct(row_digest(products.columns)).alias("distinct_rows"),
             F.countDistinct("price").alias("distinct_prices"),
             F.countDistinct("title").alias("distinct_titles"),
         )

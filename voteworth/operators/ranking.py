@@ -132,7 +132,8 @@ def with_running_totals(
     suffix: str = "_cum",
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add inclusive running sums of ``values`` in ``order_by`` order.
+    """Add inclusive running sums of ``values`` in ``order_by`` order, and
+    each value's grand total as ``<value>_total``.
 
     Rows should be unique on ``order_by`` (aggregate ties first); tied rows
     would get running sums in an arbitrary order among themselves.
@@ -147,8 +148,11 @@ def with_running_totals(
 
     totals = frozen.groupBy("_pid").agg(*[F.sum(v).alias(f"_part_{v}") for v in values])
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = totals.select(
-        "_pid", *[F.coalesce(F.sum(f"_part_{v}").over(earlier), F.lit(0)).alias(f"_off_{v}") for v in values]
+        "_pid",
+        *[F.coalesce(F.sum(f"_part_{v}").over(earlier), F.lit(0)).alias(f"_off_{v}") for v in values],
+        *[F.sum(f"_part_{v}").over(everything).alias(f"{v}_total") for v in values],
     )
     # One row per partition: a proven bound.
     out = local.join(F.broadcast(offsets), "_pid")

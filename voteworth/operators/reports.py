@@ -296,30 +296,38 @@ def dataset_profile(
     """One row of table sizes and shares.
 
     ``joined`` is the left join of clean reviews to listings with
-    ``price_numeric``; priced rows are those with a parsed price. Each input
-    is reduced to a single row by a global aggregate, and the one-row
-    results are put side by side.
+    ``price_numeric``; priced rows are those with a parsed price. The four
+    inputs are tagged, unioned as narrow rows and reduced by one global
+    aggregate.
     """
-    raw_n = raw.agg(F.count(F.lit(1)).alias("raw_reviews"))
-    prod_n = products.agg(F.count(F.lit(1)).alias("products"))
-    clean_n = clean.agg(
-        F.count(F.lit(1)).alias("clean_reviews"),
-        F.count_if(F.col("verified_purchase")).alias("_verified"),
-        F.count_if(F.col("is_helpful") == 1).alias("_helpful"),
-    )
-    joined_n = joined.agg(
-        F.count(F.lit(1)).alias("joined_reviews"),
-        F.count_if(F.col("price_numeric").isNotNull()).alias("priced_reviews"),
-    )
-    one = F.lit(1)
-    row = (
-        raw_n.withColumn("_k", one)
-        .join(prod_n.withColumn("_k", one), "_k")
-        .join(clean_n.withColumn("_k", one), "_k")
-        .join(joined_n.withColumn("_k", one), "_k")
+    flag = "boolean"
+    parts = [
+        raw.select(F.lit("raw").alias("_t"), F.lit(None).cast(flag).alias("_a"), F.lit(None).cast(flag).alias("_b")),
+        products.select(F.lit("products").alias("_t"), F.lit(None).cast(flag).alias("_a"), F.lit(None).cast(flag).alias("_b")),
+        clean.select(
+            F.lit("clean").alias("_t"),
+            F.coalesce(F.col("verified_purchase"), F.lit(False)).alias("_a"),
+            (F.col("is_helpful") == 1).alias("_b"),
+        ),
+        joined.select(
+            F.lit("joined").alias("_t"), F.col("price_numeric").isNotNull().alias("_a"), F.lit(None).cast(flag).alias("_b")
+        ),
+    ]
+    tagged = parts[0]
+    for part in parts[1:]:
+        tagged = tagged.unionByName(part)
+    t = F.col("_t")
+    counts = tagged.agg(
+        F.count_if(t == "raw").alias("raw_reviews"),
+        F.count_if(t == "products").alias("products"),
+        F.count_if(t == "clean").alias("clean_reviews"),
+        F.count_if(t == "joined").alias("joined_reviews"),
+        F.count_if((t == "joined") & F.col("_a")).alias("priced_reviews"),
+        F.count_if((t == "clean") & F.col("_a")).alias("_verified"),
+        F.count_if((t == "clean") & F.col("_b")).alias("_helpful"),
     )
     clean_rows = F.col("clean_reviews")
-    return row.select(
+    return counts.select(
         "raw_reviews",
         "products",
         "clean_reviews",

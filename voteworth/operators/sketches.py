@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,28 +100,25 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float, k: int) -> DataFram
             T.StructField("rows", T.LongType()),
         ]
     )
+    spark = df.sparkSession
     summaries = df.where(F.col(key).isNotNull()).select(F.col(key).alias("key")).mapInPandas(
         _misra_gries(k, key_type), schema
     )
-    n_rows = summaries.agg(F.sum("rows").alias("_n"))
-    merged = summaries.where(F.col("key").isNotNull()).groupBy("key").agg(F.sum("counter").alias("c"))
-    # Keep the k largest merged counters, less the (k+1)-th largest.
-    order = Window.orderBy(F.col("c").desc(), F.col("key"))
-    ranked = merged.withColumn("_r", F.row_number().over(order)).where(F.col("_r") <= k + 1)
-    cut = ranked.where(F.col("_r") == k + 1).select(F.col("c").alias("_cut"))
-    kept = ranked.where(F.col("_r") <= k)
-    one = F.lit(1)
-    # One-row tables: the row total and the pruning cut.
-    kept = kept.withColumn("_one", one).join(F.broadcast(n_rows.withColumn("_one", one)), "_one")
-    kept = kept.join(F.broadcast(cut.withColumn("_one", one)), "_one", "left")
-    kept = kept.withColumn("c", F.col("c") - F.coalesce(F.col("_cut"), F.lit(0))).where(F.col("c") > 0)
-    totals = kept.groupBy().agg(F.sum("c").alias("_s"))
-    kept = kept.join(F.broadcast(totals.withColumn("_one", one)), "_one")
-    slack = F.floor((F.col("_n") - F.col("_s")) / F.lit(k + 1)).cast("bigint")
-    est = (F.col("c") + slack).cast("bigint")
-    return kept.where(est >= F.lit(min_share) * F.col("_n")).select(
-        F.col("key").alias(key), est.alias("estimated_count")
-    )
+    # Task summaries hold at most k + 1 rows per task; keep them for the two reads below.
+    summaries = summaries.persist()
+    try:
+        n_rows = summaries.agg(F.sum("rows")).first()[0] or 0
+        merged = summaries.where(F.col("key").isNotNull()).groupBy("key").agg(F.sum("counter").alias("c"))
+        top = merged.orderBy(F.col("c").desc(), F.col("key")).limit(k + 1).collect()
+    finally:
+        summaries.unpersist()
+    # Merge step on at most k + 1 counters: subtract the (k+1)-th largest.
+    cut = top[k]["c"] if len(top) > k else 0
+    kept = [(r["key"], r["c"] - cut) for r in top[:k] if r["c"] - cut > 0]
+    slack = (n_rows - sum(c for _, c in kept)) // (k + 1)
+    rows = [(key_value, c + slack) for key_value, c in kept if c + slack >= min_share * n_rows]
+    out_schema = T.StructType([T.StructField(key, key_type), T.StructField("estimated_count", T.LongType())])
+    return spark.createDataFrame(rows, out_schema)
 
 
 def summary_size(max_overcount_share: float) -> int:

@@ -21,10 +21,20 @@ from voteworth.operators.cleaning import ENRICHED_COLUMNS, clean_reviews, dedupe
 from voteworth.operators.joins import priced_reviews
 from voteworth.operators.quality import with_validation
 from voteworth.operators.ranking import equal_count_tiers
+from voteworth.operators.upsert import merge_latest
 from voteworth.sources.sinks import path_exists, write_json_row, write_reports_csv
 from voteworth.sources.tables import REVIEW_SCHEMA
 
 PRICE_ORDER = ["price_numeric", "review_id"]
+
+METRIC_COLUMNS = [
+    "train_rows", "test_rows", "tp", "tn", "fp", "fn", "accuracy",
+    "weighted_precision", "weighted_recall", "f1", "auc_roc", "auc_pr",
+]
+METRIC_SCHEMA = (
+    "train_rows bigint, test_rows bigint, tp bigint, tn bigint, fp bigint, fn bigint, accuracy double, "
+    "weighted_precision double, weighted_recall double, f1 double, auc_roc double, auc_pr double"
+)
 PRICED_ORDER = ["price_numeric", "review_id", "product_title", "price"]
 
 
@@ -161,8 +171,6 @@ def merge_review_batches(
     that stops before the log is written repeats its merge harmlessly on
     restart; a repeated batch changes nothing. Returns the table.
     """
-    from voteworth.operators.upsert import merge_latest
-
     spark = batches.sparkSession
     if table.latest() is None:
         if initial is None:
@@ -222,23 +230,15 @@ def train_evaluate_classifier(
         model = ML.train_classifier(train, extra_cols)
         scored = ML.score_reviews(model, test).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            counts = M.metrics_from_counts(M.confusion_counts(scored))
-            auc = M.auc_metrics(scored, score="probability")
+            counts = M.metrics_from_counts(M.confusion_counts(scored)).first().asDict()
+            auc = M.auc_metrics(scored, score="probability").first().asDict()
             sizes = rows.agg(
                 F.count_if(ML.split_part("review_id", seed) == "train").alias("train_rows"),
                 F.count_if(ML.split_part("review_id", seed) == "test").alias("test_rows"),
-            )
-            one = F.lit(1)
-            # Three one-row tables side by side.
-            row = (
-                sizes.withColumn("_one", one)
-                .join(counts.withColumn("_one", one), "_one")
-                .join(auc.withColumn("_one", one), "_one")
-                .select(
-                    "train_rows", "test_rows", "tp", "tn", "fp", "fn", "accuracy",
-                    "weighted_precision", "weighted_recall", "f1", "auc_roc", "auc_pr",
-                )
-            )
+            ).first().asDict()
+            # Three one-row results, put side by side.
+            values = {**sizes, **counts, **auc}
+            row = spark.createDataFrame([tuple(values[c] for c in METRIC_COLUMNS)], METRIC_SCHEMA)
             return write_json_row(row, metrics_target)
         finally:
             scored.unpersist()

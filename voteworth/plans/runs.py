@@ -21,8 +21,9 @@ from voteworth.operators import sketches as S
 from voteworth.operators import trends as TR
 from voteworth.operators.catalogue import apply_changes, catalogue_from_dump, product_prices as parse_prices
 from voteworth.operators.cleaning import clean_reviews, enrich_reviews, training_rows as fit_rows
-from voteworth.operators.joins import join_products
-from voteworth.operators.ranking import with_rank
+from voteworth.functions import columns as C
+from voteworth.operators.joins import join_products, priced_reviews
+from voteworth.operators.ranking import equal_count_tiers, with_rank
 from voteworth.plans import jobs as J
 from voteworth.sources import sinks
 from voteworth.sources.tables import read_changes, read_products, read_reviews, table_path
@@ -224,9 +225,6 @@ def helpfulness_by_current_price_tier(spark: SparkSession, folder: str) -> DataF
 
 def category_price_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Price quartiles cut within each main category."""
-    from voteworth.operators.joins import priced_reviews
-    from voteworth.operators.ranking import equal_count_tiers
-
     priced = priced_reviews(_clean(spark, folder), _products(spark, folder), extra=["main_category"])
     priced = priced.where(F.col("main_category").isNotNull()).select(
         "main_category", "price_numeric", "review_id", "is_helpful", "helpful_vote"
@@ -262,8 +260,6 @@ def sample_reviews(spark: SparkSession, folder: str, n: int = 100_000, seed: int
     over the narrow (id, hash) table, and the chosen ids select full rows
     with a semi-join, so no task gathers the sample.
     """
-    from voteworth.functions import columns as C
-
     reviews = _reviews(spark, folder)
     ids = reviews.select("review_id").distinct().withColumn("_u", C.unit_hash("review_id", seed, "sample"))
     ranked = with_rank(ids, ["_u", "review_id"], rank_col="_r", size_col="_n")
@@ -360,7 +356,6 @@ def helpfulness_model_metrics_by_segment(spark: SparkSession, folder: str) -> Da
 
 
 def approx_distinct_products_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    from voteworth.functions import columns as C
 
     rows = _enriched(spark, folder).withColumn("year_month", C.year_month("review_date"))
     return S.approx_distinct_by(rows, "year_month", "parent_asin", "distinct_products")
@@ -371,7 +366,6 @@ def approx_distinct_reviewers_by_year(spark: SparkSession, folder: str) -> DataF
 
 
 def approx_price_tier_cutpoints(spark: SparkSession, folder: str) -> DataFrame:
-    from voteworth.operators.joins import priced_reviews
 
     priced = priced_reviews(_clean(spark, folder), _products(spark, folder))
     return S.approx_quantiles(priced, "price_numeric", [0.25, 0.5, 0.75])
@@ -480,8 +474,6 @@ def price_quartile(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
     """Lower-cased whitespace tokens of each clean review, stop words kept."""
-    from voteworth.functions import columns as C
-
     return _clean(spark, folder).select("review_id", C.tokens("text").alias("words"))
 
 
