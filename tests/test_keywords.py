@@ -79,3 +79,17 @@ def test_keyword_report_shape(spark, sf0001):
     for scope in scopes:
         ranks = [r.rank for r in rows if r.scope == scope]
         assert ranks == list(range(1, len(ranks) + 1)) and len(ranks) <= 20
+
+
+def test_vocabulary_is_the_exact_top_k(spark):
+    # Term i appears (i % 37) + 1 times in one document; many counts tie.
+    words = []
+    for i in range(400):
+        words += [f"w{i:03d}"] * ((i % 37) + 1)
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, "w001 w002")], "review_id long, text string")
+    got = [r.term for r in K.idf_weights(docs, vocab_size=50).orderBy("term_index").collect()]
+    counts = {}
+    for w in words + ["w001", "w002"]:
+        counts[w] = counts.get(w, 0) + 1
+    expected = sorted(counts, key=lambda w: (-counts[w], w))[:50]
+    assert got == expected

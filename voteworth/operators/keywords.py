@@ -27,6 +27,9 @@ from voteworth.functions import columns as C
 
 VOCAB_SIZE = 5000
 ALL = "all"
+# Hash buckets for the first phase of the vocabulary top-k; the second phase
+# sorts at most TOP_K_BUCKETS * (vocab_size + 1) rows per scope.
+TOP_K_BUCKETS = 32
 
 
 def review_tokens(docs: DataFrame, text: str = "text", key: str = "review_id") -> DataFrame:
@@ -63,7 +66,14 @@ def scoped_statistics(
     document = F.array(_mark(F.lit(None).cast("string"), 0, 1))
     marks = tokens.select("_scopes", *extra, F.explode(F.concat(every, once, document)).alias("_m"))
     per_scope = marks.select(F.explode("_scopes").alias("scope"), *extra, "_m.term", "_m.n", "_m.d")
-    aggs = [F.sum("n").cast("bigint").alias("total_count"), F.sum("d").cast("bigint").alias("doc_freq")]
+    aggs = [
+        F.sum("n").cast("bigint").alias("total_count"),
+        F.sum("d").cast("bigint").alias("doc_freq"),
+        # Marks the per-scope document-count row. Being an aggregate, filters
+        # on it stay above the aggregation, so readers of the term rows and
+        # of the count rows share one shuffle.
+        F.max(F.col("term").isNull()).alias("_docs_row"),
+    ]
     if helpful:
         aggs.append(F.sum(F.col("d") * F.col(helpful)).cast("bigint").alias("helpful_docs"))
     return per_scope.groupBy("scope", "term").agg(*aggs)
@@ -73,25 +83,37 @@ def scoped_vocabulary(stats: DataFrame, vocab_size: int = VOCAB_SIZE) -> DataFra
     """Per scope, the ``vocab_size`` most frequent terms (ties by term) with
     their 0-based ``term_index``, ``n_docs`` and ``idf = ln((N+1)/(df+1))``.
 
-    The ranked window filtered to ``vocab_size`` becomes a per-task group
-    limit before the shuffle. Document counts (one row per scope) are joined
-    on the scope.
+    The document-count row is ranked first in each scope, so one ranking
+    yields both the vocabulary and the counts; N is then read with a window
+    over those few rows per scope.
     """
-    by_count = Window.partitionBy("scope").orderBy(F.col("total_count").desc(), F.col("term").asc())
-    ranked = stats.where(F.col("term").isNotNull()).withColumn("_pos", F.row_number().over(by_count))
-    vocab = ranked.where(F.col("_pos") <= vocab_size)
-    n_docs = stats.where(F.col("term").isNull()).select("scope", F.col("doc_freq").alias("n_docs"))
-    extra = [c for c in stats.columns if c not in ("scope", "term", "total_count", "doc_freq")]
-    # One row per scope: a bounded table.
-    return vocab.join(F.broadcast(n_docs), "scope").select(
+    order = [F.col("_docs_row").desc(), F.col("total_count").desc(), F.col("term").asc()]
+    # Two-phase top-k: the best terms of each hash bucket first (bucket-sized
+    # sorts in parallel), then the best of those per scope, so no task sorts
+    # a scope's whole term list.
+    bucketed = stats.withColumn("_bucket", F.pmod(F.xxhash64("term"), F.lit(TOP_K_BUCKETS)))
+    first = Window.partitionBy("scope", "_bucket").orderBy(*order)
+    candidates = bucketed.withColumn("_p1", F.row_number().over(first)).where(F.col("_p1") <= vocab_size + 1)
+    by_count = Window.partitionBy("scope").orderBy(*order)
+    ranked = candidates.drop("_bucket", "_p1").withColumn("_pos", F.row_number().over(by_count))
+    ranked = ranked.where(F.col("_pos") <= vocab_size + 1)
+    per_scope = Window.partitionBy("scope")
+    extra = [c for c in stats.columns if c not in ("scope", "term", "total_count", "doc_freq", "_docs_row")]
+    counted = ranked.select(
+        "*",
+        F.max(F.when(F.col("_docs_row"), F.col("doc_freq"))).over(per_scope).alias("n_docs"),
+        *[F.max(F.when(F.col("_docs_row"), F.col(c))).over(per_scope).alias(f"scope_{c}") for c in extra],
+    )
+    return counted.where(~F.col("_docs_row")).select(
         "scope",
-        (F.col("_pos") - 1).cast("int").alias("term_index"),
+        (F.col("_pos") - 2).cast("int").alias("term_index"),
         "term",
         "total_count",
         "doc_freq",
         "n_docs",
         F.log((F.col("n_docs") + 1.0) / (F.col("doc_freq") + 1.0)).alias("idf"),
         *extra,
+        *[f"scope_{c}" for c in extra],
     )
 
 
@@ -126,17 +148,14 @@ def term_helpfulness(docs: DataFrame, vocab_size: int = VOCAB_SIZE) -> DataFrame
     """
     stats = scoped_statistics(docs, F.array(F.lit(ALL)), helpful="is_helpful")
     vocab = scoped_vocabulary(stats, vocab_size)
-    overall = stats.where(F.col("term").isNull()).select(
-        "scope", (F.col("helpful_docs") / F.col("doc_freq")).alias("_share")
-    )
     rate = F.col("helpful_docs") / F.col("doc_freq")
-    # One row per scope: a bounded table.
-    return vocab.join(F.broadcast(overall), "scope").select(
+    share = F.col("scope_helpful_docs") / F.col("n_docs")
+    return vocab.select(
         "term",
         "doc_freq",
         "helpful_docs",
         rate.alias("helpful_rate"),
-        F.try_divide(rate, F.nullif(F.col("_share"), F.lit(0.0))).alias("lift"),
+        F.try_divide(rate, F.nullif(share, F.lit(0.0))).alias("lift"),
     )
 
 
@@ -161,7 +180,7 @@ def top_terms_by(docs: DataFrame, by: str, top_n: int = 20) -> DataFrame:
     The ranked window filtered to ``top_n`` becomes a per-task group limit
     before the shuffle, so no task sorts a group's whole term list.
     """
-    stats = scoped_statistics(docs, F.array(F.col(by))).where(F.col("term").isNotNull())
+    stats = scoped_statistics(docs, F.array(F.col(by))).where(~F.col("_docs_row"))
     w = Window.partitionBy("scope").orderBy(F.col("total_count").desc(), F.col("term").asc())
     ranked = stats.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top_n)
     return ranked.select(F.col("scope").alias(by), "rank", "term", "total_count", "doc_freq").orderBy(by, "rank")
