@@ -59,15 +59,20 @@ def skew_safe_join(
     spread: str,
     how: str = "left",
     hot_share: float = 0.002,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``left`` to ``right`` on ``key``, salting hot keys.
 
     ``spread`` is a left column that varies within a key (e.g. the review
     id); its hash picks the salt bucket, so the result is deterministic.
     NULL keys never match. Duplicate right keys multiply rows as usual.
+    Hot keys are counted on ``key_source`` (any table with the key column
+    whose key sizes resemble ``left``'s, such as the raw table ``left`` was
+    cleaned from, which is cheaper to read); by default on ``left``. Which
+    keys are salted only affects balance, never the result.
     """
     spark = left.sparkSession
-    hot = hot_keys(left, key, hot_share)
+    hot = hot_keys(key_source if key_source is not None else left, key, hot_share)
     if not hot:
         return left.join(right, key, how)
     schema = T.StructType(
@@ -109,21 +114,32 @@ def product_lookup(products: DataFrame, extra: list[str] | None = None) -> DataF
 
 
 def join_products(
-    reviews: DataFrame, products: DataFrame, how: str = "left", extra: list[str] | None = None
+    reviews: DataFrame,
+    products: DataFrame,
+    how: str = "left",
+    extra: list[str] | None = None,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join reviews to catalogue listings on ``parent_asin``.
 
     A key listed twice yields two rows; NULL keys never match; reviews
     without a listing keep NULL product columns.
     """
-    return skew_safe_join(reviews, product_lookup(products, extra), "parent_asin", "review_id", how)
+    return skew_safe_join(
+        reviews, product_lookup(products, extra), "parent_asin", "review_id", how, key_source=key_source
+    )
 
 
-def priced_reviews(clean: DataFrame, products: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def priced_reviews(
+    clean: DataFrame,
+    products: DataFrame,
+    extra: list[str] | None = None,
+    key_source: DataFrame | None = None,
+) -> DataFrame:
     """Clean reviews joined to listings whose price parses to a number.
 
     Equal to the left join followed by dropping rows without a price, but
     only priced listings are shuffled.
     """
     lookup = product_lookup(products, extra).where(F.col("price_numeric").isNotNull())
-    return skew_safe_join(clean, lookup, "parent_asin", "review_id", "inner")
+    return skew_safe_join(clean, lookup, "parent_asin", "review_id", "inner", key_source=key_source)

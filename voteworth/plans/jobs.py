@@ -45,13 +45,14 @@ def price_tiers(
     order=PRICED_ORDER,
     extra=None,
     tiers: int = 4,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Priced review rows cut into equal-count price tiers (``price_quartile``).
 
     Only the sort columns and ``keep`` are carried into the ranking step,
     which checkpoints its input: everything else is projected away first.
     """
-    priced = priced_reviews(clean, products, extra)
+    priced = priced_reviews(clean, products, extra, key_source)
     priced = priced.select(*dict.fromkeys([*order, *keep]))
     keys = [F.col(c).asc_nulls_first() for c in order]
     return equal_count_tiers(priced, keys, tiers, "price_quartile")
@@ -66,7 +67,9 @@ def build_enriched_reviews(reviews: DataFrame, target: str) -> DataFrame:
 
 def build_priced_reviews(reviews: DataFrame, products: DataFrame, target: str) -> DataFrame:
     """Write priced review rows with their price tier and return them read back."""
-    tiered = price_tiers(clean_reviews(reviews), products, keep=["parent_asin", "is_helpful", "helpful_vote"])
+    tiered = price_tiers(
+        clean_reviews(reviews), products, keep=["parent_asin", "is_helpful", "helpful_vote"], key_source=reviews
+    )
     tiered.select(
         "review_id", "parent_asin", "product_title", "price", "price_numeric",
         "price_quartile", "is_helpful", "helpful_vote",
@@ -199,7 +202,9 @@ def export_dashboard_reports(reviews: DataFrame, products: DataFrame, folder: st
     enriched = enrich_reviews(clean_reviews(reviews)).drop("text")
     enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        tiered = price_tiers(enriched, products, keep=["is_helpful", "helpful_vote"], order=PRICE_ORDER)
+        tiered = price_tiers(
+            enriched, products, keep=["is_helpful", "helpful_vote"], order=PRICE_ORDER, key_source=reviews
+        )
         reports = [
             ("rating_by_verified", R.rating_by_verified(enriched), ["verified_purchase", "rating"]),
             ("helpfulness_by_price_tier", R.helpfulness_by_price_tier(tiered), ["price_quartile"]),

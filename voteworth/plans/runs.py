@@ -115,7 +115,7 @@ def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
     raw = _reviews(spark, folder)
     products = _products(spark, folder)
     clean = clean_reviews(raw)
-    joined = join_products(clean, products)
+    joined = join_products(clean, products, key_source=raw)
     return R.dataset_profile(raw, products, clean, joined)
 
 
@@ -192,7 +192,9 @@ def monthly_trends_by_purchase_type(spark: SparkSession, folder: str) -> DataFra
 
 
 def yearly_helpfulness_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    joined = join_products(_enriched(spark, folder), _products(spark, folder), extra=["main_category"])
+    joined = join_products(
+        _enriched(spark, folder), _products(spark, folder), extra=["main_category"], key_source=_reviews(spark, folder)
+    )
     return R.yearly_helpfulness_by_category(joined)
 
 
@@ -201,7 +203,9 @@ def yearly_helpfulness_by_category(spark: SparkSession, folder: str) -> DataFram
 
 def _tiers(spark: SparkSession, folder: str, keep: list[str], products: DataFrame | None = None) -> DataFrame:
     products = products if products is not None else _products(spark, folder)
-    return J.price_tiers(_enriched(spark, folder), products, keep=keep, order=J.PRICE_ORDER)
+    return J.price_tiers(
+        _enriched(spark, folder), products, keep=keep, order=J.PRICE_ORDER, key_source=_reviews(spark, folder)
+    )
 
 
 def helpfulness_by_price_tier(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,7 +229,9 @@ def helpfulness_by_current_price_tier(spark: SparkSession, folder: str) -> DataF
 
 def category_price_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Price quartiles cut within each main category."""
-    priced = priced_reviews(_clean(spark, folder), _products(spark, folder), extra=["main_category"])
+    priced = priced_reviews(
+        _clean(spark, folder), _products(spark, folder), extra=["main_category"], key_source=_reviews(spark, folder)
+    )
     priced = priced.where(F.col("main_category").isNotNull()).select(
         "main_category", "price_numeric", "review_id", "is_helpful", "helpful_vote"
     )
@@ -303,7 +309,9 @@ def top_terms_by_rating(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_terms_by_price_tier(spark: SparkSession, folder: str) -> DataFrame:
-    tiered = J.price_tiers(_clean(spark, folder), _products(spark, folder), keep=["text"])
+    tiered = J.price_tiers(
+        _clean(spark, folder), _products(spark, folder), keep=["text"], key_source=_reviews(spark, folder)
+    )
     return K.top_terms_by(tiered, "price_quartile").drop("doc_freq")
 
 
@@ -367,7 +375,7 @@ def approx_distinct_reviewers_by_year(spark: SparkSession, folder: str) -> DataF
 
 def approx_price_tier_cutpoints(spark: SparkSession, folder: str) -> DataFrame:
 
-    priced = priced_reviews(_clean(spark, folder), _products(spark, folder))
+    priced = priced_reviews(_clean(spark, folder), _products(spark, folder), key_source=_reviews(spark, folder))
     return S.approx_quantiles(priced, "price_numeric", [0.25, 0.5, 0.75])
 
 
@@ -462,13 +470,15 @@ def photo_flag(spark: SparkSession, folder: str) -> DataFrame:
 
 def joined_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Clean reviews left-joined to catalogue listings, with parsed prices."""
-    joined = join_products(_clean(spark, folder), _products(spark, folder))
+    joined = join_products(_clean(spark, folder), _products(spark, folder), key_source=_reviews(spark, folder))
     return joined.select("review_id", "parent_asin", "product_title", "price", "price_numeric")
 
 
 def price_quartile(spark: SparkSession, folder: str) -> DataFrame:
     """Priced review rows with their equal-count price tier (not written)."""
-    tiered = J.price_tiers(_clean(spark, folder), _products(spark, folder), keep=["parent_asin"])
+    tiered = J.price_tiers(
+        _clean(spark, folder), _products(spark, folder), keep=["parent_asin"], key_source=_reviews(spark, folder)
+    )
     return tiered.select("review_id", "parent_asin", "price_numeric", "price_quartile")
 
 
