@@ -38,7 +38,7 @@ def land_table(df: DataFrame, target: str, required: dict | None = None, table:
     Returns the landed table read back.
     """
     if required:
-        check_columns(df, required, table)
+        check_columns(df, required, table, strict=True)
     spark = df.sparkSession
     if not _exists(spark, target):
         df.write.mode("ignore").parquet(target)

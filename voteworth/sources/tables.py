@@ -88,21 +88,25 @@ class SchemaMismatch(ValueError):
     """A table lacks a required column or carries it with the wrong type."""
 
 
-def _type_matches(actual: T.DataType, wanted: T.DataType) -> bool:
-    if isinstance(wanted, T.ArrayType):
-        # Image lists only need to be arrays; their elements are never read.
+def _type_matches(actual: T.DataType, wanted: T.DataType, strict: bool) -> bool:
+    if isinstance(wanted, T.ArrayType) and not strict:
+        # Analyses only count list elements, so any array will do.
         return isinstance(actual, T.ArrayType)
-    return actual == wanted
+    return actual.simpleString() == wanted.simpleString()
 
 
-def check_columns(df: DataFrame, required: dict[str, T.DataType], table: str) -> DataFrame:
-    """Fail fast when ``df`` lacks a required column or types it differently."""
+def check_columns(df: DataFrame, required: dict[str, T.DataType], table: str, strict: bool = False) -> DataFrame:
+    """Fail fast when ``df`` lacks a required column or types it differently.
+
+    ``strict`` also requires list columns to have their declared element
+    type, as landing a table does.
+    """
     fields = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for name, wanted in required.items():
         if name not in fields:
             problems.append(f"missing column {name}")
-        elif not _type_matches(fields[name], wanted):
+        elif not _type_matches(fields[name], wanted, strict):
             problems.append(f"{name} is {fields[name].simpleString()}, expected {wanted.simpleString()}")
     if problems:
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
