@@ -309,10 +309,17 @@ def top_terms_by_rating(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_terms_by_price_tier(spark: SparkSession, folder: str) -> DataFrame:
-    tiered = J.price_tiers(
-        _clean(spark, folder), _products(spark, folder), keep=["text"], key_source=_reviews(spark, folder)
-    )
-    return K.top_terms_by(tiered, "price_quartile").drop("doc_freq")
+    """The 20 most used terms in the reviews of each price tier.
+
+    Tiers are cut on the narrow (price, review id) rows; review text joins
+    back on the review id, where the clean reviews are already partitioned,
+    so only the narrow side moves. A review joined to two listings counts
+    twice.
+    """
+    clean = _clean(spark, folder)
+    tiers = J.price_tiers(clean, _products(spark, folder), keep=[], key_source=_reviews(spark, folder))
+    rows = tiers.select("review_id", "price_quartile").join(clean.select("review_id", "text"), "review_id")
+    return K.top_terms_by(rows, "price_quartile").drop("doc_freq")
 
 
 # Classifier
