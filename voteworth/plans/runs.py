@@ -112,6 +112,7 @@ def train_evaluate_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the raw, catalogue, clean, joined and priced tables with verified, helpful and priced shares."""
     raw = _reviews(spark, folder)
     products = _products(spark, folder)
     clean = clean_reviews(raw)
@@ -120,78 +121,97 @@ def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_by_verified(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean reviews per (verified flag, rating); a NULL flag is its own group."""
     return R.rating_by_verified(_clean(spark, folder))
 
 
 def rating_by_purchase_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean reviews per purchase-type label (Verified / Unverified) and rating."""
     return R.rating_by_purchase_type(_clean(spark, folder))
 
 
 def helpfulness_by_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Helpful rate, mean votes and count per star rating."""
     return R.helpfulness_by_rating(_clean(spark, folder))
 
 
 def helpfulness_by_verified(spark: SparkSession, folder: str) -> DataFrame:
+    """Helpful rate, mean votes, mean rating and count per purchase type."""
     return R.helpfulness_by_verified(_clean(spark, folder))
 
 
 def helpfulness_by_text_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Helpful rate, mean votes, mean length and count per text-length bin."""
     return R.helpfulness_by_text_length(_enriched(spark, folder))
 
 
 def helpfulness_by_rating_and_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Helpful rate, mean votes and count per (rating, text-length bin)."""
     return R.helpfulness_by_rating_and_length(_enriched(spark, folder))
 
 
 def photo_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Helpful rate, mean votes, mean length and count with photos against text only."""
     return R.photo_impact(_enriched(spark, folder))
 
 
 def yearly_satisfaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating, count and helpful rate per review year from 2013."""
     return R.yearly_satisfaction(_enriched(spark, folder))
 
 
 def photo_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per review year: share with photos and helpful rates with and without photos."""
     return R.photo_share_by_year(_enriched(spark, folder))
 
 
 def rating_distribution_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each rating within each (review year, purchase type)."""
     return R.rating_distribution_by_year(_enriched(spark, folder))
 
 
 def text_length_percentiles_by_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median, 90th percentile and maximum text length per rating."""
     return R.text_length_percentiles_by_rating(_enriched(spark, folder))
 
 
 def reviewer_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reviewer: volume, helpfulness, votes, mean rating, verified share and active dates."""
     return R.reviewer_activity(_enriched(spark, folder))
 
 
 def top_products_by_helpful_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 products whose clean reviews gathered the most helpful votes."""
     return R.top_products_by_helpful_votes(_clean(spark, folder))
 
 
 def product_review_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: volume, rating, helpfulness, photos, review dates and catalogue presence."""
     return R.product_review_summary(_enriched(spark, folder), _products(spark, folder))
 
 
 def unmatched_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products named by clean reviews but missing from the catalogue, with counts and dates."""
     return R.unmatched_products(_enriched(spark, folder), _products(spark, folder))
 
 
 def monthly_running_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly counts with the previous month's count and the cumulative mean."""
     return TR.monthly_running_trend(_enriched(spark, folder))
 
 
 def temporal_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly count and helpful rate, previous month's count and 3-month moving mean."""
     return TR.temporal_trends(_enriched(spark, folder))
 
 
 def monthly_trends_by_purchase_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly trends computed separately for verified and unverified reviews."""
     return TR.monthly_trends_by_purchase_type(_enriched(spark, folder))
 
 
 def yearly_helpfulness_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Helpful rate, mean votes and count per (main category, review year)."""
     joined = join_products(
         _enriched(spark, folder), _products(spark, folder), extra=["main_category"], key_source=_reviews(spark, folder)
     )
@@ -214,10 +234,12 @@ def helpfulness_by_price_tier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def helpfulness_by_tier_and_photos(spark: SparkSession, folder: str) -> DataFrame:
+    """Helpfulness measures per (price tier, photo flag)."""
     return R.helpfulness_by_tier_and_photos(_tiers(spark, folder, ["is_helpful", "helpful_vote", "has_images"]))
 
 
 def price_tier_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Price range, review rows and distinct products of each price tier."""
     return R.price_tier_bounds(_tiers(spark, folder, ["parent_asin"]))
 
 
@@ -240,6 +262,7 @@ def category_price_tiers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every catalogue listing with its free-form price parsed to a number."""
     return parse_prices(_products(spark, folder))
 
 
@@ -247,14 +270,17 @@ def product_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Review ids delivered more than once, with copies, row versions and delivery times."""
     return Q.duplicate_reviews(_reviews(spark, folder))
 
 
 def duplicate_product_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue keys listed more than once and how their listings differ."""
     return Q.duplicate_product_keys(_products(spark, folder))
 
 
 def late_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews that arrived more than 30 days after they were written, with the delay."""
     return Q.late_reviews(_reviews(spark, folder))
 
 
@@ -281,30 +307,37 @@ def _docs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop-word-free tokens of each clean review, order and repeats kept."""
     return K.review_tokens(_docs(spark, folder))
 
 
 def idf_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Vocabulary (5,000 most frequent terms) with total count, document frequency and IDF."""
     return K.idf_weights(_docs(spark, folder))
 
 
 def term_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per clean review, the count of each vocabulary term."""
     return K.term_counts(_docs(spark, folder))
 
 
 def tfidf(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw count times IDF for each (clean review, vocabulary term)."""
     return K.tfidf(_docs(spark, folder))
 
 
 def term_helpfulness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vocabulary term: documents using it, helpful share and lift."""
     return K.term_helpfulness(_docs(spark, folder))
 
 
 def keyword_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest-IDF vocabulary terms of all, helpful and unhelpful reviews."""
     return K.keyword_report(_docs(spark, folder))
 
 
 def top_terms_by_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most used terms per star rating, with document frequencies."""
     return K.top_terms_by(_docs(spark, folder), "rating")
 
 
@@ -326,14 +359,17 @@ def top_terms_by_price_tier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean reviews with text, labelled 0.0 / 1.0 for the classifier."""
     return fit_rows(_clean(spark, folder))
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Seeded 80/20 train/test assignment of each training row."""
     return ML.train_test_split(training_rows(spark, folder))
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-zero feature-vector entries: TF-IDF weights, then text length and word count."""
     return ML.feature_entries(training_rows(spark, folder))
 
 
@@ -354,14 +390,17 @@ def train_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out reviews scored by the keyword classifier: margin, probability, prediction."""
     return _scored(spark, folder)
 
 
 def score_reviews_with_extras(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out scores from a classifier that also uses text length and word count."""
     return _scored(spark, folder, ["text_length", "word_count"])
 
 
 def helpfulness_model_metrics_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion counts and accuracy of the held-out model per length bin and photo flag."""
     scored = _scored(spark, folder)
     segments = _enriched(spark, folder).select("review_id", "text_length_bin", "has_images")
     return M.confusion_by_segment(scored.join(segments, "review_id"), ["text_length_bin", "has_images"])
@@ -371,22 +410,26 @@ def helpfulness_model_metrics_by_segment(spark: SparkSession, folder: str) -> Da
 
 
 def approx_distinct_products_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: exact review count and approximate distinct products."""
 
     rows = _enriched(spark, folder).withColumn("year_month", C.year_month("review_date"))
     return S.approx_distinct_by(rows, "year_month", "parent_asin", "distinct_products")
 
 
 def approx_distinct_reviewers_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year: exact review count and approximate distinct reviewers."""
     return S.approx_distinct_by(_enriched(spark, folder), "review_year", "user_id", "distinct_reviewers")
 
 
 def approx_price_tier_cutpoints(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartile cut points of review-weighted prices."""
 
     priced = priced_reviews(_clean(spark, folder), _products(spark, folder), key_source=_reviews(spark, folder))
     return S.approx_quantiles(priced, "price_numeric", [0.25, 0.5, 0.75])
 
 
 def approx_text_length_quantiles_by_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rating: approximate median and 90th percentile text length."""
     return S.approx_quantiles_by(
         _enriched(spark, folder), "rating", "text_length", {"median_length": 0.5, "p90_length": 0.9}
     )
@@ -414,6 +457,7 @@ def stream_ingest_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_monthly_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming monthly counts and helpful rate; late rows set aside."""
     run = _stream_run(spark, "stream-monthly")
     stream = ST.review_stream(spark, table_path(folder, "reviews"))
     ST.monthly_counts(stream, f"{run}/partials", f"{run}/late", f"{run}/_checkpoint")
@@ -421,6 +465,7 @@ def stream_monthly_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming count of clean reviews per (verified flag, rating)."""
     run = _stream_run(spark, "stream-ratings")
     stream = ST.review_stream(spark, table_path(folder, "reviews"))
     ST.rating_counts(stream, f"{run}/partials", f"{run}/_checkpoint")
@@ -428,6 +473,7 @@ def stream_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_product_review_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming per-product counts, helpful votes and latest review time."""
     run = _stream_run(spark, "stream-products")
     stream = ST.review_stream(spark, table_path(folder, "reviews"))
     ST.product_counts(stream, f"{run}/partials", f"{run}/_checkpoint")
@@ -460,18 +506,22 @@ def review_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def text_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Text length in code points per clean review."""
     return _enriched(spark, folder).select("review_id", "text_length")
 
 
 def text_length_bin(spark: SparkSession, folder: str) -> DataFrame:
+    """Text-length bin per clean review."""
     return _enriched(spark, folder).select("review_id", "text_length", "text_length_bin")
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Whitespace-run word count per clean review."""
     return _enriched(spark, folder).select("review_id", "word_count")
 
 
 def photo_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """With Photos / Text Only per clean review."""
     return _enriched(spark, folder).select("review_id", "has_images")
 
 
