@@ -23,7 +23,11 @@ def con(sf001):
     return duck(sf001)
 
 
+# Analyses whose function name differs from the name of their result.
+FUNCTIONS = {"clean_reviews": runs.clean_reviews_table, "join_products": runs.join_products_table}
+
+
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_query_matches_reference_sql(spark, sf001, con, name):
-    df = getattr(runs, name)(spark, sf001)
+    df = FUNCTIONS.get(name, getattr(runs, name, None))(spark, sf001)
     assert_same_rows(df, con, SQL[name], ordered=name in ORDERED)

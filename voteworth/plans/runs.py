@@ -493,7 +493,7 @@ def scan_products(spark: SparkSession, folder: str) -> DataFrame:
     return _products(spark, folder)
 
 
-def clean_review_rows(spark: SparkSession, folder: str) -> DataFrame:
+def clean_reviews_table(spark: SparkSession, folder: str) -> DataFrame:
     """Clean reviews: one per id, NULL text or rating dropped, votes filled, label added."""
     return _clean(spark, folder).select(
         "review_id", "parent_asin", "rating", "text", "helpful_vote", "is_helpful", "verified_purchase", "timestamp"
@@ -525,7 +525,7 @@ def photo_flag(spark: SparkSession, folder: str) -> DataFrame:
     return _enriched(spark, folder).select("review_id", "has_images")
 
 
-def joined_reviews(spark: SparkSession, folder: str) -> DataFrame:
+def join_products_table(spark: SparkSession, folder: str) -> DataFrame:
     """Clean reviews left-joined to catalogue listings, with parsed prices."""
     joined = join_products(_clean(spark, folder), _products(spark, folder), key_source=_reviews(spark, folder))
     return joined.select("review_id", "parent_asin", "product_title", "price", "price_numeric")
