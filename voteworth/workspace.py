@@ -15,12 +15,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for sessions that do not expose one."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def _configured_root(spark: SparkSession) -> str | None:
-    sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
+    sc = _context(spark)
+    root = sc.getConf().get("spark.checkpoint.dir", None) if sc else spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    current = sc.getCheckpointDir()
+    current = sc.getCheckpointDir() if sc else None
     if current:
         return current.rstrip("/")
     return None
@@ -29,14 +37,15 @@ def _configured_root(spark: SparkSession) -> str | None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for this session's checkpoints and job tables."""
     root = _configured_root(spark)
+    sc = _context(spark)
     if root is None:
-        if not spark.sparkContext.master.startswith("local"):
+        if sc is None or not sc.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder every executor can reach"
             )
         root = tempfile.mkdtemp(prefix="voteworth-")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc is not None and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
