@@ -41,18 +41,6 @@ def clean_reviews(
     return once.withColumn(votes, C.votes_or_zero(votes)).withColumn("is_helpful", C.is_helpful(votes))
 
 
-def with_dates(df: DataFrame, millis: str = "timestamp") -> DataFrame:
-    """Add ``review_date``, ``review_year`` and ``review_month`` (UTC)."""
-    date = C.utc_date_from_millis(millis)
-    return df.withColumns(
-        {
-            "review_date": date,
-            "review_year": F.year(date),
-            "review_month": F.month(date),
-        }
-    )
-
-
 ENRICHED_COLUMNS = [
     "review_id",
     "parent_asin",

@@ -20,9 +20,6 @@ from pyspark.sql import types as T
 
 from voteworth.functions import columns as C
 
-PRODUCT_COLUMN_RENAMES = {"title": "product_title"}
-
-
 def hot_keys(
     df: DataFrame, key: str, hot_share: float = 0.002, partitions: int | None = None
 ) -> list[tuple[str, int]]:

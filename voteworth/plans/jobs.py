@@ -6,8 +6,6 @@ small DataFrame describing what it wrote, read back from the written files.
 
 from __future__ import annotations
 
-import json
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -249,21 +247,3 @@ def train_evaluate_classifier(
             scored.unpersist()
     finally:
         train.unpersist()
-
-
-def metrics_json(row: DataFrame) -> str:
-    """The one-row metrics table as a JSON object string."""
-    return json.dumps(row.first().asDict())
-
-
-__all__ = [
-    "build_enriched_reviews",
-    "build_priced_reviews",
-    "export_dashboard_reports",
-    "path_exists",
-    "price_tiers",
-    "train_evaluate_classifier",
-    "upsert_product_catalogue",
-    "validate_reviews",
-    "write_deduplicated_reviews",
-]
