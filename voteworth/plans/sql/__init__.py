@@ -10,10 +10,19 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
-    """Map of query name to its reference SQL text."""
+# Analyses whose results hold arrays or structs (token lists, image lists).
+NESTED_RESULTS = frozenset(
+    {"land_reviews", "scan_reviews", "dedupe_reviews", "sample_reviews", "stream_ingest_reviews",
+     "review_tokens", "tokenize"}
+)
+
+
+def reference_sql(flat_only: bool = False) -> dict[str, str]:
+    """Map of query name to its reference SQL text; ``flat_only`` leaves out
+    results with nested columns, for comparers that expect flat rows."""
     out = {}
     for entry in resources.files(__package__).iterdir():
-        if entry.name.endswith(".sql"):
-            out[entry.name[:-4]] = entry.read_text()
+        name = entry.name[:-4]
+        if entry.name.endswith(".sql") and not (flat_only and name in NESTED_RESULTS):
+            out[name] = entry.read_text()
     return out
