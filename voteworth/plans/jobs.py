@@ -227,18 +227,19 @@ def train_evaluate_classifier(
     rows = training_rows(clean_reviews(reviews))
     if extra_cols:
         rows = ML.with_extra_features(rows)
-    train, test = ML.split(rows, seed)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    # Each review's part is a hash of its id; tag once and keep the tagged
+    # rows, so cleaning runs once for training, scoring and the part sizes.
+    tagged = rows.withColumn("_part", ML.split_part("review_id", seed)).persist(StorageLevel.MEMORY_AND_DISK)
+    train = tagged.where(F.col("_part") == "train").drop("_part")
+    test = tagged.where(F.col("_part") == "test").drop("_part")
     try:
         model = ML.train_classifier(train, extra_cols)
         scored = ML.score_reviews(model, test).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             counts = M.metrics_from_counts(M.confusion_counts(scored)).first().asDict()
             auc = M.auc_metrics(scored, score="probability").first().asDict()
-            sizes = rows.agg(
-                F.count_if(ML.split_part("review_id", seed) == "train").alias("train_rows"),
-                F.count_if(ML.split_part("review_id", seed) == "test").alias("test_rows"),
-            ).first().asDict()
+            test_rows = counts["tp"] + counts["tn"] + counts["fp"] + counts["fn"]
+            sizes = {"train_rows": train.count(), "test_rows": test_rows}
             # Three one-row results, put side by side.
             values = {**sizes, **counts, **auc}
             row = spark.createDataFrame([tuple(values[c] for c in METRIC_COLUMNS)], METRIC_SCHEMA)
@@ -246,4 +247,4 @@ def train_evaluate_classifier(
         finally:
             scored.unpersist()
     finally:
-        train.unpersist()
+        tagged.unpersist()
