@@ -17,10 +17,14 @@ from voteworth.functions import columns as C
 def dedupe_reviews(reviews: DataFrame, key: str = "review_id") -> DataFrame:
     """One row per review id; all other columns unchanged.
 
-    A hash shuffle on the id, with a map-side pre-aggregation that already
-    removes copies landing in the same input split.
+    Rows are hash-shuffled on the id first and de-duplicated after the
+    shuffle. Keeping any one of a review's columns is a sort-based aggregate
+    (its text is variable-length), and doing it only after the shuffle
+    sorts every row once instead of twice; copies are rare, so a map-side
+    pass would barely shrink the shuffle. The output stays partitioned by
+    the id, which later per-review groupings reuse.
     """
-    return reviews.dropDuplicates([key])
+    return reviews.repartition(key).dropDuplicates([key])
 
 
 def clean_reviews(
