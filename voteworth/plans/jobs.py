@@ -196,21 +196,24 @@ def export_dashboard_reports(reviews: DataFrame, products: DataFrame, folder: st
     report reads that narrow table. Returns one row per report with the data
     rows written.
     """
-    spark = reviews.sparkSession
     enriched = enrich_reviews(clean_reviews(reviews)).drop("text")
     enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        tiered = price_tiers(
-            enriched, products, keep=["is_helpful", "helpful_vote"], order=PRICE_ORDER, key_source=reviews
-        )
+
+        def tiers():
+            tiered = price_tiers(
+                enriched, products, keep=["is_helpful", "helpful_vote"], order=PRICE_ORDER, key_source=reviews
+            )
+            return R.helpfulness_by_price_tier(tiered)
+
         reports = [
-            ("rating_by_verified", R.rating_by_verified(enriched), ["verified_purchase", "rating"]),
-            ("helpfulness_by_price_tier", R.helpfulness_by_price_tier(tiered), ["price_quartile"]),
-            ("temporal_trends", TR.temporal_trends(enriched), ["year_month"]),
-            ("helpfulness_by_text_length", R.helpfulness_by_text_length(enriched), ["avg_text_length"]),
-            ("helpfulness_by_rating", R.helpfulness_by_rating(enriched), ["rating"]),
-            ("photo_impact", R.photo_impact(enriched).drop("avg_text_length"), ["has_images"]),
-            ("yearly_satisfaction", R.yearly_satisfaction(enriched).drop("helpful_rate"), ["review_year"]),
+            ("rating_by_verified", lambda: R.rating_by_verified(enriched), ["verified_purchase", "rating"]),
+            ("helpfulness_by_price_tier", tiers, ["price_quartile"]),
+            ("temporal_trends", lambda: TR.temporal_trends(enriched), ["year_month"]),
+            ("helpfulness_by_text_length", lambda: R.helpfulness_by_text_length(enriched), ["avg_text_length"]),
+            ("helpfulness_by_rating", lambda: R.helpfulness_by_rating(enriched), ["rating"]),
+            ("photo_impact", lambda: R.photo_impact(enriched).drop("avg_text_length"), ["has_images"]),
+            ("yearly_satisfaction", lambda: R.yearly_satisfaction(enriched).drop("helpful_rate"), ["review_year"]),
         ]
         written = write_reports_csv(reports, folder)
     finally:

@@ -69,25 +69,27 @@ def write_report_csv(report: DataFrame, target: str, order_by: list | None = Non
     return spark.read.option("header", True).csv(target).count()
 
 
-def write_reports_csv(reports: list[tuple[str, DataFrame, list]], folder: str, parallel: int = 4) -> DataFrame:
+def write_reports_csv(reports: list[tuple[str, object, list]], folder: str, parallel: int = 4) -> DataFrame:
     """Write several small reports as headed CSV files under ``folder``.
 
-    The writes are independent Spark jobs, submitted from a few driver
-    threads so that small jobs overlap instead of queueing. Data rows per
-    report are then counted from all written files in one job. Returns
-    (report, row_count) rows.
+    Each report is ``(name, build, order)`` where ``build()`` returns its
+    DataFrame. Reports are built and written from a few driver threads, so
+    their small Spark jobs (and any eager steps inside ``build``) overlap
+    instead of queueing. Data rows per report are then counted from all
+    written files in one job. Returns (report, row_count) rows.
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    spark = reports[0][1].sparkSession
-
     def write(item):
-        name, df, order = item
+        name, build, order = item
+        df = build()
         ordered = df.orderBy(*order) if order else df
         ordered.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{folder}/{name}")
+        return df.sparkSession
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        list(pool.map(write, reports))
+        sessions = list(pool.map(write, reports))
+    spark = sessions[0]
     names = [name for name, _, _ in reports]
     lines = spark.read.text([f"{folder}/{n}" for n in names]).select(
         F.regexp_extract(F.input_file_name(), r"/([^/]+)/[^/]+$", 1).alias("report")
