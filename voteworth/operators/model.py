@@ -1,11 +1,12 @@
 """Helpfulness classifier: split, features, training and scoring.
 
 The split hashes each review id with a seed, so a row's part never depends
-on partitioning, row order or the other rows present. The vocabulary is
-computed relationally on the training part (deterministic ties) and handed
-to MLlib as a fixed ``CountVectorizerModel``; IDF, feature assembly and
-logistic regression are MLlib stages fitted on the training part only, so
-the result is an ordinary ``PipelineModel`` that scores raw review text.
+on partitioning, row order or the other rows present. The vocabulary and its
+IDF weights are computed relationally on the training part in one pass
+(deterministic ties) and handed to MLlib as a fixed ``CountVectorizerModel``
+and an ``ElementwiseProduct``; logistic regression is fitted on the training
+part only, so the result is an ordinary ``PipelineModel`` that scores raw
+review text.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
-    IDF,
     CountVectorizerModel,
+    ElementwiseProduct,
     StopWordsRemover,
     Tokenizer,
     VectorAssembler,
 )
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,22 +64,28 @@ def with_extra_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def fit_vocabulary(train: DataFrame, vocab_size: int = VOCAB_SIZE) -> list[str]:
-    """The training part's vocabulary in index order (at most ``vocab_size`` terms)."""
-    return [r["term"] for r in fitted_vocabulary(train, vocab_size)]
+def fit_vocabulary(train: DataFrame, vocab_size: int = VOCAB_SIZE) -> tuple[list[str], list[float]]:
+    """The training part's vocabulary in index order (at most ``vocab_size``
+    terms) and each term's IDF, ``ln((N + 1) / (df + 1))`` over ``train``."""
+    rows = fitted_vocabulary(train, vocab_size)
+    return [r["term"] for r in rows], [float(r["idf"]) for r in rows]
 
 
-def feature_stages(vocab: list[str], extra_cols: list[str] | None = None) -> list:
-    """Tokenise, drop stop words, count vocabulary terms, weight by IDF and
-    append any numeric columns."""
-    stages = [
+def feature_stages(vocab: list[str], idf: list[float], extra_cols: list[str] | None = None) -> list:
+    """Tokenise, drop stop words, count vocabulary terms, weight each count
+    by its term's IDF and append any numeric columns.
+
+    The IDF weights come with the vocabulary (one relational pass over the
+    training text), so no separate IDF fitting pass is needed; the stages
+    form an ordinary pipeline that scores raw text.
+    """
+    return [
         Tokenizer(inputCol="text", outputCol="_words"),
         StopWordsRemover(inputCol="_words", outputCol="_filtered", stopWords=list(ENGLISH_STOP_WORDS)),
         CountVectorizerModel.from_vocabulary(vocab, inputCol="_filtered", outputCol="_tf"),
-        IDF(inputCol="_tf", outputCol="tfidf_features"),
+        ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="_tf", outputCol="tfidf_features"),
         VectorAssembler(inputCols=["tfidf_features"] + list(extra_cols or []), outputCol="features"),
     ]
-    return stages
 
 
 def train_classifier(
@@ -93,11 +101,11 @@ def train_classifier(
     MLlib's defaults. ``train`` needs ``text`` and ``label`` plus any extra
     numeric columns.
     """
-    vocab = fit_vocabulary(train, vocab_size)
+    vocab, idf = fit_vocabulary(train, vocab_size)
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param
     )
-    return Pipeline(stages=feature_stages(vocab, extra_cols) + [lr]).fit(train)
+    return Pipeline(stages=feature_stages(vocab, idf, extra_cols) + [lr]).fit(train)
 
 
 def score_reviews(model: PipelineModel, rows: DataFrame, key: str = "review_id") -> DataFrame:
