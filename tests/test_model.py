@@ -57,3 +57,11 @@ def test_feature_entries_put_extras_after_vocabulary(spark, sf0001):
     assert top == 51
     lengths = entries.where(F.col("feature_index") == 50).count()
     assert lengths == rows.where(F.col("text_length") > 0).count()
+
+
+def test_top_coefficients_split_by_sign(spark):
+    coefs = spark.createDataFrame(
+        [("a", 0.5), ("b", -0.7), ("c", 0.5), ("d", 0.0), ("e", -0.1), ("f", 0.9)], "term string, coefficient double"
+    )
+    got = [tuple(r) for r in ML.top_coefficients(coefs, 2).collect()]
+    assert got == [("helpful", 1, "f", 0.9), ("helpful", 2, "a", 0.5), ("unhelpful", 1, "b", -0.7), ("unhelpful", 2, "e", -0.1)]

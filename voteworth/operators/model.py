@@ -22,7 +22,7 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voteworth.functions import columns as C
@@ -161,3 +161,15 @@ def feature_entries(train_rows: DataFrame, vocab_size: int = VOCAB_SIZE) -> Data
         ).alias("e"),
     ).select("review_id", "e.feature_index", "e.value")
     return term_part.unionByName(extra_part).where(F.col("value") != 0.0)
+
+
+def top_coefficients(coefs: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` largest positive and ``n`` most negative coefficients
+    (ties by term), as (direction, rank, term, coefficient)."""
+    ranked = coefs.withColumn(
+        "direction", F.when(F.col("coefficient") > 0, "helpful").when(F.col("coefficient") < 0, "unhelpful")
+    ).where(F.col("direction").isNotNull())
+    strength = F.abs(F.col("coefficient"))
+    w = Window.partitionBy("direction").orderBy(strength.desc(), F.col("term"))
+    out = ranked.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    return out.select("direction", "rank", "term", "coefficient").orderBy("direction", "rank")

@@ -337,3 +337,8 @@ def dataset_profile(
         F.try_divide(F.col("_helpful"), clean_rows).alias("helpful_share"),
         F.try_divide(F.col("priced_reviews"), clean_rows).alias("priced_share"),
     )
+
+
+def helpfulness_by_store(joined: DataFrame) -> DataFrame:
+    """Helpfulness measures per catalogue store of joined review rows."""
+    return _rate_votes_count(joined, ["store"]).orderBy(F.col("store").asc_nulls_first())

@@ -556,3 +556,25 @@ def top_terms_by_label(spark: SparkSession, folder: str) -> DataFrame:
     report = K.keyword_report(_docs(spark, folder)).where(F.col("scope") != "all")
     label = F.when(F.col("scope") == "helpful", 1).otherwise(0)
     return report.select(label.alias("label"), "rank", "term", "idf").orderBy("label", "rank")
+
+
+def helpfulness_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Helpful rate, mean votes and count per catalogue store (brand or shop).
+
+    Reviews join their listings as in the other catalogue reports (a key
+    listed twice counts twice); reviews without a listing or store form the
+    NULL store.
+    """
+    joined = join_products(
+        _clean(spark, folder), _products(spark, folder), extra=["store"], key_source=_reviews(spark, folder)
+    )
+    return R.helpfulness_by_store(joined)
+
+
+def model_coefficients_top_terms(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """The ``n`` vocabulary terms that push the classifier hardest towards
+    helpful and towards unhelpful, with their coefficients."""
+    train, _ = ML.split(training_rows(spark, folder))
+    model = ML.train_classifier(train)
+    coefs = spark.createDataFrame(ML.coefficients(model)[:-1], "term string, coefficient double")
+    return ML.top_coefficients(coefs, n)
