@@ -32,10 +32,15 @@ def _as_cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _range_partitioned(df: DataFrame, keys: list[Column], partitions: int | None) -> DataFrame:
+    """Range-partition and sort ``df`` on ``keys``.
+
+    Without an explicit count the session's shuffle partitions apply and
+    adaptive execution may merge neighbouring small ranges, which keeps
+    each partition a contiguous, sorted key range.
+    """
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    return ranged.sortWithinPartitions(*keys)
 
 
 def with_rank(
@@ -54,8 +59,7 @@ def with_rank(
     column are ranked in an arbitrary order, as ``row_number`` does.
     """
     keys = _as_cols(list(group_by)) + _as_cols(order_by)
-    n = _partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = _range_partitioned(df, keys, partitions)
     frozen = freeze(ranged.withColumn("_rowpos", F.monotonically_increasing_id()))
 
     pid = F.shiftright(F.col("_rowpos"), _POSITION_BITS)
@@ -139,8 +143,7 @@ def with_running_totals(
     would get running sums in an arbitrary order among themselves.
     """
     keys = _as_cols(order_by)
-    n = _partitions(df, partitions)
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = _range_partitioned(df, keys, partitions)
     frozen = freeze(ranged.withColumn("_pid", F.spark_partition_id()))
 
     within = Window.partitionBy("_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
