@@ -22,6 +22,7 @@ from voteworth.operators.ranking import equal_count_tiers
 from voteworth.operators.upsert import merge_latest
 from voteworth.sources.sinks import path_exists, write_json_row, write_reports_csv
 from voteworth.sources.tables import REVIEW_SCHEMA
+from voteworth.workspace import freeze
 
 PRICE_ORDER = ["price_numeric", "review_id"]
 
@@ -88,15 +89,12 @@ def validate_reviews(reviews: DataFrame, clean_target: str, quarantine_target: s
     restarted run writes every review once and never into both.
     """
     spark = reviews.sparkSession
-    checked = with_validation(reviews).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        cols = [f.name for f in REVIEW_SCHEMA.fields if f.name in reviews.columns]
-        checked.where(F.col("reason").isNull()).select(*cols).write.mode("overwrite").parquet(clean_target)
-        checked.where(F.col("reason").isNotNull()).select("review_id", "reason").write.mode("overwrite").parquet(
-            quarantine_target
-        )
-    finally:
-        checked.unpersist()
+    checked = freeze(with_validation(reviews))
+    cols = [f.name for f in REVIEW_SCHEMA.fields if f.name in reviews.columns]
+    checked.where(F.col("reason").isNull()).select(*cols).write.mode("overwrite").parquet(clean_target)
+    checked.where(F.col("reason").isNotNull()).select("review_id", "reason").write.mode("overwrite").parquet(
+        quarantine_target
+    )
     return spark.read.parquet(quarantine_target)
 
 
@@ -192,33 +190,28 @@ def merge_review_batches(
 def export_dashboard_reports(reviews: DataFrame, products: DataFrame, folder: str) -> DataFrame:
     """Write the seven dashboard reports as headed CSV files.
 
-    Reviews are enriched once and persisted without their text; every
-    report reads that narrow table. Returns one row per report with the data
-    rows written.
+    Reviews are cleaned and enriched once, without their text, and written
+    to the shared checkpoint folder; every report reads that narrow table.
+    Returns one row per report with the data rows written.
     """
-    enriched = enrich_reviews(clean_reviews(reviews)).drop("text")
-    enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    enriched = freeze(enrich_reviews(clean_reviews(reviews)).drop("text"))
 
-        def tiers():
-            tiered = price_tiers(
-                enriched, products, keep=["is_helpful", "helpful_vote"], order=PRICE_ORDER, key_source=reviews
-            )
-            return R.helpfulness_by_price_tier(tiered)
-
-        reports = [
-            ("rating_by_verified", lambda: R.rating_by_verified(enriched), ["verified_purchase", "rating"]),
-            ("helpfulness_by_price_tier", tiers, ["price_quartile"]),
-            ("temporal_trends", lambda: TR.temporal_trends(enriched), ["year_month"]),
-            ("helpfulness_by_text_length", lambda: R.helpfulness_by_text_length(enriched), ["avg_text_length"]),
-            ("helpfulness_by_rating", lambda: R.helpfulness_by_rating(enriched), ["rating"]),
-            ("photo_impact", lambda: R.photo_impact(enriched).drop("avg_text_length"), ["has_images"]),
-            ("yearly_satisfaction", lambda: R.yearly_satisfaction(enriched).drop("helpful_rate"), ["review_year"]),
-        ]
-        written = write_reports_csv(reports, folder)
-    finally:
-        enriched.unpersist()
-    return written
+    def tiers():
+        tiered = price_tiers(
+            enriched, products, keep=["is_helpful", "helpful_vote"], order=PRICE_ORDER, key_source=reviews
+        )
+        return R.helpfulness_by_price_tier(tiered)
+
+    reports = [
+        ("rating_by_verified", lambda: R.rating_by_verified(enriched), ["verified_purchase", "rating"]),
+        ("helpfulness_by_price_tier", tiers, ["price_quartile"]),
+        ("temporal_trends", lambda: TR.temporal_trends(enriched), ["year_month"]),
+        ("helpfulness_by_text_length", lambda: R.helpfulness_by_text_length(enriched), ["avg_text_length"]),
+        ("helpfulness_by_rating", lambda: R.helpfulness_by_rating(enriched), ["rating"]),
+        ("photo_impact", lambda: R.photo_impact(enriched).drop("avg_text_length"), ["has_images"]),
+        ("yearly_satisfaction", lambda: R.yearly_satisfaction(enriched).drop("helpful_rate"), ["review_year"]),
+    ]
+    return write_reports_csv(reports, folder)
 
 
 def train_evaluate_classifier(
@@ -230,24 +223,24 @@ def train_evaluate_classifier(
     rows = training_rows(clean_reviews(reviews))
     if extra_cols:
         rows = ML.with_extra_features(rows)
-    # Each review's part is a hash of its id; tag once and keep the tagged
-    # rows, so cleaning runs once for training, scoring and the part sizes.
-    tagged = rows.withColumn("_part", ML.split_part("review_id", seed)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Each review's part is a hash of its id. The tagged rows are written to
+    # the shared checkpoint folder once: cleaning then runs once for the
+    # vocabulary, the model and scoring, the passes of the fit read
+    # partitions sized by adaptive execution, and a lost executor costs a
+    # re-read rather than a re-clean.
+    tagged = freeze(rows.withColumn("_part", ML.split_part("review_id", seed)))
     train = tagged.where(F.col("_part") == "train").drop("_part")
     test = tagged.where(F.col("_part") == "test").drop("_part")
+    model = ML.train_classifier(train, extra_cols)
+    scored = ML.score_reviews(model, test).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = ML.train_classifier(train, extra_cols)
-        scored = ML.score_reviews(model, test).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            counts = M.metrics_from_counts(M.confusion_counts(scored)).first().asDict()
-            auc = M.auc_metrics(scored, score="probability").first().asDict()
-            test_rows = counts["tp"] + counts["tn"] + counts["fp"] + counts["fn"]
-            sizes = {"train_rows": train.count(), "test_rows": test_rows}
-            # Three one-row results, put side by side.
-            values = {**sizes, **counts, **auc}
-            row = spark.createDataFrame([tuple(values[c] for c in METRIC_COLUMNS)], METRIC_SCHEMA)
-            return write_json_row(row, metrics_target)
-        finally:
-            scored.unpersist()
+        counts = M.metrics_from_counts(M.confusion_counts(scored)).first().asDict()
+        auc = M.auc_metrics(scored, score="probability").first().asDict()
+        test_rows = counts["tp"] + counts["tn"] + counts["fp"] + counts["fn"]
+        sizes = {"train_rows": train.count(), "test_rows": test_rows}
+        # Three one-row results, put side by side.
+        values = {**sizes, **counts, **auc}
+        row = spark.createDataFrame([tuple(values[c] for c in METRIC_COLUMNS)], METRIC_SCHEMA)
+        return write_json_row(row, metrics_target)
     finally:
-        tagged.unpersist()
+        scored.unpersist()
