@@ -28,7 +28,7 @@ from voteworth.plans import jobs as J
 from voteworth.sources import sinks
 from voteworth.sources.tables import read_changes, read_products, read_reviews, table_path
 from voteworth.streaming import reviews as ST
-from voteworth.workspace import new_run_folder
+from voteworth.workspace import freeze, new_run_folder
 
 
 def _reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,18 +373,28 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     return ML.feature_entries(training_rows(spark, folder))
 
 
-def _scored(spark: SparkSession, folder: str, extra_cols: list[str] | None = None) -> DataFrame:
+def _parts(spark: SparkSession, folder: str, extra_cols: list[str] | None = None):
+    """Train and test parts of the training rows, read from one checkpoint
+    so the fit's passes neither re-clean the reviews nor depend on how the
+    cleaning shuffle was partitioned."""
     rows = training_rows(spark, folder)
     if extra_cols:
         rows = ML.with_extra_features(rows)
-    train, test = ML.split(rows)
+    tagged = freeze(rows.withColumn("_part", ML.split_part("review_id")))
+    train = tagged.where(F.col("_part") == "train").drop("_part")
+    test = tagged.where(F.col("_part") == "test").drop("_part")
+    return train, test
+
+
+def _scored(spark: SparkSession, folder: str, extra_cols: list[str] | None = None) -> DataFrame:
+    train, test = _parts(spark, folder, extra_cols)
     model = ML.train_classifier(train, extra_cols)
     return ML.score_reviews(model, test)
 
 
 def train_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of the keyword-weight classifier fitted on the training part."""
-    train, _ = ML.split(training_rows(spark, folder))
+    train, _ = _parts(spark, folder)
     model = ML.train_classifier(train)
     return spark.createDataFrame(ML.coefficients(model), "feature string, coefficient double")
 
@@ -574,7 +584,7 @@ def helpfulness_by_store(spark: SparkSession, folder: str) -> DataFrame:
 def model_coefficients_top_terms(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The ``n`` vocabulary terms that push the classifier hardest towards
     helpful and towards unhelpful, with their coefficients."""
-    train, _ = ML.split(training_rows(spark, folder))
+    train, _ = _parts(spark, folder)
     model = ML.train_classifier(train)
     coefs = spark.createDataFrame(ML.coefficients(model)[:-1], "term string, coefficient double")
     return ML.top_coefficients(coefs, n)
