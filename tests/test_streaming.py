@@ -42,7 +42,7 @@ def test_ingest_in_small_batches_equals_batch_validation(spark, arrivals):
     out = tempfile.mkdtemp(prefix="ingest-")
     stream = ST.review_stream(spark, src, files_per_batch=1)
     ST.ingest_reviews(stream, f"{out}/clean", f"{out}/quarantine", f"{out}/ckpt")
-    clean = spark.read.parquet(f"{out}/clean").select(*ST.REVIEW_COLUMNS)
+    clean = ST.ingested_table(spark, f"{out}/clean")
     expected = with_validation(reviews).where(F.col("reason").isNull()).drop("reason")
     assert clean.count() == expected.count() == clean.select("review_id").distinct().count()
     assert clean.exceptAll(expected).count() == 0
@@ -72,3 +72,15 @@ def test_product_counts_include_the_hot_product(spark, arrivals):
     exact = clean_reviews(reviews).where(F.col("parent_asin").isNotNull()).groupBy("parent_asin").count()
     assert got == {r.parent_asin: r["count"] for r in exact.collect()}
     assert max(got.values()) >= 0.05 * sum(got.values())
+
+
+def test_replayed_batch_is_not_written_twice(spark):
+    from voteworth.sources.versions import read_batches, write_batch_once
+
+    root = tempfile.mkdtemp(prefix="batches-")
+    df = spark.range(5)
+    write_batch_once(df, root, 0)
+    write_batch_once(df, root, 0)
+    write_batch_once(spark.range(2), root, 1)
+    os.makedirs(os.path.join(root, "batch=2", "attempt=unfinished"))  # made up: a write that never completed
+    assert read_batches(spark, root).count() == 7

@@ -31,7 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="voteworth", description="Run one review analysis on Spark.")
     parser.add_argument("analysis", nargs="?")
     parser.add_argument("folder", nargs="?", help="folder holding reviews.parquet, product_meta.parquet, ...")
-    parser.add_argument("--out", help="write the result here instead of printing it")
+    parser.add_argument("--out", help="write the result to this new folder instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--list", action="store_true", help="list the analyses and exit")
     args = parser.parse_args(argv)
@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"voteworth {args.analysis}").getOrCreate()
     result = known[args.analysis](spark, args.folder)
     if args.out:
-        writer = result.write.mode("overwrite")
+        writer = result.write
         if args.format == "csv":
             writer = writer.option("header", True)
         getattr(writer, args.format)(args.out)

@@ -22,6 +22,7 @@ from voteworth.operators.ranking import equal_count_tiers
 from voteworth.operators.upsert import merge_latest
 from voteworth.sources.sinks import path_exists, write_json_row, write_reports_csv
 from voteworth.sources.tables import REVIEW_SCHEMA
+from voteworth.sources.versions import read_latest, versions, write_parquet_version
 from voteworth.workspace import freeze
 
 PRICE_ORDER = ["price_numeric", "review_id"]
@@ -60,8 +61,7 @@ def price_tiers(
 def build_enriched_reviews(reviews: DataFrame, target: str) -> DataFrame:
     """Write the cleaned, enriched review table and return it read back."""
     enriched = enrich_reviews(clean_reviews(reviews)).select(*ENRICHED_COLUMNS)
-    enriched.write.mode("overwrite").parquet(target)
-    return reviews.sparkSession.read.parquet(target)
+    return write_parquet_version(enriched, target)
 
 
 def build_priced_reviews(reviews: DataFrame, products: DataFrame, target: str) -> DataFrame:
@@ -69,79 +69,52 @@ def build_priced_reviews(reviews: DataFrame, products: DataFrame, target: str) -
     tiered = price_tiers(
         clean_reviews(reviews), products, keep=["parent_asin", "is_helpful", "helpful_vote"], key_source=reviews
     )
-    tiered.select(
+    rows = tiered.select(
         "review_id", "parent_asin", "product_title", "price", "price_numeric",
         "price_quartile", "is_helpful", "helpful_vote",
-    ).write.mode("overwrite").parquet(target)
-    return reviews.sparkSession.read.parquet(target)
+    )
+    return write_parquet_version(rows, target)
 
 
 def write_deduplicated_reviews(reviews: DataFrame, target: str) -> DataFrame:
     """Write one row per review id and return the table read back."""
-    dedupe_reviews(reviews).write.mode("overwrite").parquet(target)
-    return reviews.sparkSession.read.parquet(target)
+    return write_parquet_version(dedupe_reviews(reviews), target)
 
 
 def validate_reviews(reviews: DataFrame, clean_target: str, quarantine_target: str) -> DataFrame:
     """Split reviews into a clean table and a quarantine with reasons.
 
-    Each run overwrites both tables from the same frozen split, so a
-    restarted run writes every review once and never into both.
+    Both tables are written from the same checkpointed split, each as a new
+    version, so every review lands in exactly one of them; a restarted run
+    writes a complete new pair and readers take the newest completed one.
     """
-    spark = reviews.sparkSession
     checked = freeze(with_validation(reviews))
     cols = [f.name for f in REVIEW_SCHEMA.fields if f.name in reviews.columns]
-    checked.where(F.col("reason").isNull()).select(*cols).write.mode("overwrite").parquet(clean_target)
-    checked.where(F.col("reason").isNotNull()).select("review_id", "reason").write.mode("overwrite").parquet(
-        quarantine_target
-    )
-    return spark.read.parquet(quarantine_target)
+    write_parquet_version(checked.where(F.col("reason").isNull()).select(*cols), clean_target)
+    return write_parquet_version(checked.where(F.col("reason").isNotNull()).select("review_id", "reason"), quarantine_target)
 
 
 class VersionedTable:
     """A Parquet table updated by writing whole new versions.
 
     Version ``n`` lives in ``<path>/v=<n>``; readers take the newest version
-    whose write completed (Spark's ``_SUCCESS`` marker). Writing a new
-    version never touches the one being read, so an update that stops
-    half-way leaves the table as it was.
+    whose write completed. Writing a new version never touches the one being
+    read, so an update that stops half-way leaves the table as it was.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-    def versions(self) -> list[int]:
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[2:]))
-        return sorted(found)
-
     def latest(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
+        done = [n for n, _, ok in versions(self.spark, self.path) if ok]
+        return done[-1] if done else None
 
     def read(self) -> DataFrame:
-        v = self.latest()
-        if v is None:
-            raise FileNotFoundError(f"no committed version under {self.path}")
-        return self.spark.read.parquet(f"{self.path}/v={v}")
-
-    def write(self, df: DataFrame) -> int:
-        v = (self.latest() or 0) + 1
-        df.write.mode("overwrite").parquet(f"{self.path}/v={v}")
-        return v
+        return read_latest(self.spark, self.path)
+
+    def write(self, df: DataFrame) -> None:
+        write_parquet_version(df, self.path)
 
 
 def upsert_product_catalogue(products: DataFrame, changes: DataFrame, catalogue_path: str) -> DataFrame:

@@ -463,7 +463,7 @@ def stream_ingest_reviews(spark: SparkSession, folder: str) -> DataFrame:
     run = _stream_run(spark, "stream-ingest")
     stream = ST.review_stream(spark, table_path(folder, "reviews"))
     ST.ingest_reviews(stream, f"{run}/clean", f"{run}/quarantine", f"{run}/_checkpoint")
-    return spark.read.parquet(f"{run}/clean").select(*ST.REVIEW_COLUMNS)
+    return ST.ingested_table(spark, f"{run}/clean")
 
 
 def stream_monthly_trends(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 Writers return a small DataFrame describing what they wrote, counted from
 the written files rather than by re-running the plan that produced them.
+Nothing is overwritten: a re-run writes a new version folder (see
+``voteworth.sources.versions``).
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voteworth.sources.versions import exists, write_version
 from voteworth.sources.tables import (
     REQUIRED_PRODUCT_COLUMNS,
     REQUIRED_REVIEW_COLUMNS,
@@ -17,16 +20,9 @@ from voteworth.sources.tables import (
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the session's file system."""
-    return _exists(spark, path)
+    return exists(spark, path)
 
 
 def land_table(df: DataFrame, target: str, required: dict | None = None, table: str = "table") -> DataFrame:
@@ -40,7 +36,7 @@ def land_table(df: DataFrame, target: str, required: dict | None = None, table:
     if required:
         check_columns(df, required, table, strict=True)
     spark = df.sparkSession
-    if not _exists(spark, target):
+    if not exists(spark, target):
         df.write.mode("ignore").parquet(target)
     return spark.read.parquet(target)
 
@@ -55,25 +51,30 @@ def land_products(products: DataFrame, target: str) -> DataFrame:
     return land_table(products, target, REQUIRED_PRODUCT_COLUMNS, "product_meta")
 
 
+def _write_csv(df: DataFrame, order_by: list | None, path: str) -> None:
+    ordered = df.orderBy(*order_by) if order_by else df
+    # Summary reports hold a handful of rows: one sorted file each.
+    ordered.coalesce(1).write.option("header", True).csv(path)
+
+
 def write_report_csv(report: DataFrame, target: str, order_by: list | None = None) -> int:
     """Write a small summary report as one CSV file with a header.
 
-    Summary reports hold a handful of rows, so they are sorted and gathered
-    into one partition for a single readable file. Booleans are written as
-    true/false and counts as integers. Returns the data rows written, read
-    back from the file.
+    The file goes to a new version folder under ``target``. Booleans are
+    written as true/false and counts as integers. Returns the data rows
+    written, read back from the file.
     """
     spark = report.sparkSession
-    ordered = report.orderBy(*order_by) if order_by else report
-    ordered.coalesce(1).write.mode("overwrite").option("header", True).csv(target)
-    return spark.read.option("header", True).csv(target).count()
+    path = write_version(spark, target, lambda p: _write_csv(report, order_by, p))
+    return spark.read.option("header", True).csv(path).count()
 
 
 def write_reports_csv(reports: list[tuple[str, object, list]], folder: str, parallel: int = 4) -> DataFrame:
     """Write several small reports as headed CSV files under ``folder``.
 
     Each report is ``(name, build, order)`` where ``build()`` returns its
-    DataFrame. Reports are built and written from a few driver threads, so
+    DataFrame; it is written to a new version folder under
+    ``<folder>/<name>``. Reports are built and written from a few driver threads, so
     their small Spark jobs (and any eager steps inside ``build``) overlap
     instead of queueing. Data rows per report are then counted from all
     written files in one job. Returns (report, row_count) rows.
@@ -83,26 +84,25 @@ def write_reports_csv(reports: list[tuple[str, object, list]], folder: str, para
     def write(item):
         name, build, order = item
         df = build()
-        ordered = df.orderBy(*order) if order else df
-        ordered.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{folder}/{name}")
-        return df.sparkSession
+        return name, write_version(df.sparkSession, f"{folder}/{name}", lambda p: _write_csv(df, order, p)), df
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        sessions = list(pool.map(write, reports))
-    spark = sessions[0]
-    names = [name for name, _, _ in reports]
-    lines = spark.read.text([f"{folder}/{n}" for n in names]).select(
-        F.regexp_extract(F.input_file_name(), r"/([^/]+)/[^/]+$", 1).alias("report")
+        written = list(pool.map(write, reports))
+    spark = written[0][2].sparkSession
+    lines = spark.read.text([path for _, path, _ in written]).select(
+        F.regexp_extract(F.input_file_name(), r"/([^/]+)/(v=[0-9]+)/[^/]+$", 1).alias("report")
     )
     counts = {r["report"]: r["n"] - 1 for r in lines.groupBy("report").agg(F.count(F.lit(1)).alias("n")).collect()}
+    names = [name for name, _, _ in written]
     return spark.createDataFrame([(n, counts.get(n, 0)) for n in names], REPORT_ROW_SCHEMA)
 
 
 def write_json_row(row_df: DataFrame, target: str) -> DataFrame:
-    """Write a one-row DataFrame as one JSON object and read it back."""
+    """Write a one-row DataFrame as one JSON object (a new version under
+    ``target``) and read it back."""
     spark = row_df.sparkSession
-    row_df.coalesce(1).write.mode("overwrite").json(target)
-    return spark.read.schema(row_df.schema).json(target)
+    path = write_version(spark, target, lambda p: row_df.coalesce(1).write.json(p))
+    return spark.read.schema(row_df.schema).json(path)
 
 
 REPORT_ROW_SCHEMA = T.StructType(

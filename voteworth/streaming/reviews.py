@@ -4,10 +4,11 @@ Each job reads review files as a Structured Streaming source with the
 declared schema and drops re-delivered review ids with Spark's stateful
 ``dropDuplicates`` (copies are identical, and a copy may arrive years
 later, so the state has no watermark; a cluster should use the RocksDB
-state store). Every micro-batch is written with ``foreachBatch`` into a
-folder named after its batch id with overwrite semantics: if the job stops
-after writing but before committing, the restarted job replays the same
-batch into the same folder, so no row is lost or written twice.
+state store). Every micro-batch is written with ``foreachBatch`` once per
+batch id: if the job stops after writing but before committing, the
+restarted job replays the same batch, finds it already written and skips
+it, so no row is lost or written twice; readers only see completed batch
+folders. Nothing is overwritten or deleted.
 
 Counting jobs write per-batch partial aggregates; the current result is
 the merge of all partials (sums and maxima), which does not depend on how
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from voteworth.functions import columns as C
 from voteworth.operators.quality import invalid_reason, is_late
 from voteworth.sources.tables import REVIEW_SCHEMA
+from voteworth.sources.versions import read_batches, write_batch_once
 
 REVIEW_COLUMNS = [f.name for f in REVIEW_SCHEMA.fields]
 
@@ -54,7 +56,7 @@ def _run(df: DataFrame, on_batch, checkpoint: str) -> None:
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    write_batch_once(df, folder, batch_id)
 
 
 def unique_reviews(stream: DataFrame) -> DataFrame:
@@ -106,7 +108,7 @@ def monthly_counts(stream: DataFrame, partials: str, late_table: str, checkpoint
 
 def merged_monthly_counts(spark: SparkSession, partials: str) -> DataFrame:
     """Current monthly counts from all written partials."""
-    merged = spark.read.parquet(partials).groupBy("year_month").agg(
+    merged = read_batches(spark, partials).groupBy("year_month").agg(
         F.sum("monthly_count").cast("bigint").alias("monthly_count"),
         F.sum("helpful_count").cast("bigint").alias("helpful_count"),
     )
@@ -126,9 +128,14 @@ def rating_counts(stream: DataFrame, partials: str, checkpoint: str) -> None:
     _run(rows, on_batch, checkpoint)
 
 
+def ingested_table(spark: SparkSession, table: str) -> DataFrame:
+    """The rows an ingestion job has written to ``table`` so far."""
+    return read_batches(spark, table).select(*REVIEW_COLUMNS)
+
+
 def merged_rating_counts(spark: SparkSession, partials: str) -> DataFrame:
     return (
-        spark.read.parquet(partials)
+        read_batches(spark, partials)
         .groupBy("verified_purchase", "rating")
         .agg(F.sum("review_count").cast("bigint").alias("review_count"))
         .orderBy(F.col("verified_purchase").asc_nulls_first(), "rating")
@@ -157,7 +164,7 @@ def product_counts(stream: DataFrame, partials: str, checkpoint: str) -> None:
 
 def merged_product_counts(spark: SparkSession, partials: str) -> DataFrame:
     return (
-        spark.read.parquet(partials)
+        read_batches(spark, partials)
         .groupBy("parent_asin")
         .agg(
             F.sum("review_count").cast("bigint").alias("review_count"),
