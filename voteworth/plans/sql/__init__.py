@@ -10,10 +10,11 @@ from __future__ import annotations
 from importlib import resources
 
 
-# Analyses whose results hold arrays or structs (token lists, image lists).
+# Analyses whose results hold arrays or structs (token, image, feature and
+# category lists).
 NESTED_RESULTS = frozenset(
     {"land_reviews", "scan_reviews", "dedupe_reviews", "sample_reviews", "stream_ingest_reviews",
-     "review_tokens", "tokenize"}
+     "review_tokens", "tokenize", "land_products", "scan_products"}
 )
 
 
