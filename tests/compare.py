@@ -47,9 +47,24 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(_norm(x) for x in r) for r in rel.fetchall()]
 
 
+DUCK_TO_SPARK = {
+    "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "BOOLEAN": "boolean",
+    "DATE": "date", "TIMESTAMP WITH TIME ZONE": "timestamp",
+}
+
+
+def assert_same_types(spark_df, con, sql: str) -> None:
+    """Flat columns carry the same types in both engines."""
+    rel = con.sql(sql)
+    for (name, spark_type), duck_type in zip(spark_df.dtypes, [str(t) for t in rel.types]):
+        if duck_type in DUCK_TO_SPARK:
+            assert DUCK_TO_SPARK[duck_type] == spark_type, (name, spark_type, duck_type)
+
+
 def assert_same_rows(spark_df, con, sql: str, ordered: bool = False) -> None:
     cols, expected = rows_of_duck(con, sql)
     assert spark_df.columns == cols, (spark_df.columns, cols)
+    assert_same_types(spark_df, con, sql)
     got = rows_of_spark(spark_df)
     if ordered:
         assert got == expected
