@@ -117,3 +117,26 @@ def test_export_writes_seven_headed_reports(spark, sf0001):
     assert header == "has_images,helpful_rate,avg_helpful_votes,review_count"
     again = {r.report: r.row_count for r in J.export_dashboard_reports(reviews, products, folder).collect()}
     assert again == counts
+
+
+@pytest.mark.parametrize(
+    "name,column",
+    [
+        ("rating_by_verified", "review_count"),
+        ("rating_by_purchase_type", "review_count"),
+        ("helpfulness_by_text_length", "review_count"),
+        ("helpfulness_by_rating", "review_count"),
+        ("helpfulness_by_rating_and_length", "review_count"),
+        ("photo_impact", "review_count"),
+        ("temporal_trends", "monthly_count"),
+        ("monthly_running_trend", "monthly_count"),
+        ("photo_share_by_year", "review_count"),
+    ],
+)
+def test_report_counts_add_up_to_the_clean_reviews(spark, sf001, name, column):
+    from voteworth.plans import runs
+    from voteworth.sources.tables import read_reviews, table_path
+
+    clean = clean_reviews(read_reviews(spark, table_path(sf001, "reviews"))).count()
+    report = getattr(runs, name)(spark, sf001)
+    assert report.agg(F.sum(column)).first()[0] == clean
