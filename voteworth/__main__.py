@@ -17,6 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from voteworth.plans import runs
+from voteworth.sources.versions import exists
 
 
 def analyses() -> dict:
@@ -44,6 +45,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.analysis not in known or not args.folder:
         parser.error("give an analysis name (see --list) and a table folder")
     spark = SparkSession.builder.appName(f"voteworth {args.analysis}").getOrCreate()
+    if args.out and exists(spark, args.out):
+        parser.error(f"{args.out} already exists; results are never written over existing files")
     result = known[args.analysis](spark, args.folder)
     if args.out:
         writer = result.write
