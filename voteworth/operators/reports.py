@@ -290,27 +290,41 @@ def unmatched_products(enriched: DataFrame, products: DataFrame) -> DataFrame:
     return per_product.join(listed, "parent_asin", "left_anti")
 
 
-def dataset_profile(
-    raw: DataFrame, products: DataFrame, clean: DataFrame, joined: DataFrame
-) -> DataFrame:
+def dataset_profile(raw: DataFrame, products: DataFrame, clean: DataFrame) -> DataFrame:
     """One row of table sizes and shares.
 
-    ``joined`` is the left join of clean reviews to listings with
-    ``price_numeric``; priced rows are those with a parsed price. The four
-    inputs are tagged, unioned as narrow rows and reduced by one global
-    aggregate.
+    Joined and priced row counts are those of the left join of clean
+    reviews to listings (a key listed twice counts twice), computed from
+    per-product counts on both sides: reviews and listings are each reduced
+    to one row per product first, so no review-level join is needed and a
+    hot product is just one row. Everything is then tagged, unioned and
+    reduced by one global aggregate.
     """
-    flag = "boolean"
+    per_product = clean.groupBy("parent_asin").agg(F.count(F.lit(1)).alias("_n"))
+    listings = products.groupBy("parent_asin").agg(
+        F.count(F.lit(1)).alias("_listings"),
+        F.count_if(C.parse_price("price").isNotNull()).alias("_priced"),
+    )
+    joined = per_product.join(listings, "parent_asin", "left")
+    none = F.lit(None)
     parts = [
-        raw.select(F.lit("raw").alias("_t"), F.lit(None).cast(flag).alias("_a"), F.lit(None).cast(flag).alias("_b")),
-        products.select(F.lit("products").alias("_t"), F.lit(None).cast(flag).alias("_a"), F.lit(None).cast(flag).alias("_b")),
+        raw.select(F.lit("raw").alias("_t"), none.cast("boolean").alias("_a"), none.cast("boolean").alias("_b"),
+                   none.cast("bigint").alias("_w"), none.cast("bigint").alias("_pw")),
+        products.select(F.lit("products").alias("_t"), none.cast("boolean").alias("_a"), none.cast("boolean").alias("_b"),
+                        none.cast("bigint").alias("_w"), none.cast("bigint").alias("_pw")),
         clean.select(
             F.lit("clean").alias("_t"),
             F.coalesce(F.col("verified_purchase"), F.lit(False)).alias("_a"),
             (F.col("is_helpful") == 1).alias("_b"),
+            none.cast("bigint").alias("_w"),
+            none.cast("bigint").alias("_pw"),
         ),
         joined.select(
-            F.lit("joined").alias("_t"), F.col("price_numeric").isNotNull().alias("_a"), F.lit(None).cast(flag).alias("_b")
+            F.lit("joined").alias("_t"),
+            none.cast("boolean").alias("_a"),
+            none.cast("boolean").alias("_b"),
+            (F.col("_n") * F.greatest(F.coalesce(F.col("_listings"), F.lit(0)), F.lit(1))).alias("_w"),
+            (F.col("_n") * F.coalesce(F.col("_priced"), F.lit(0))).alias("_pw"),
         ),
     ]
     tagged = parts[0]
@@ -321,8 +335,8 @@ def dataset_profile(
         F.count_if(t == "raw").alias("raw_reviews"),
         F.count_if(t == "products").alias("products"),
         F.count_if(t == "clean").alias("clean_reviews"),
-        F.count_if(t == "joined").alias("joined_reviews"),
-        F.count_if((t == "joined") & F.col("_a")).alias("priced_reviews"),
+        F.coalesce(F.sum("_w"), F.lit(0)).cast("bigint").alias("joined_reviews"),
+        F.coalesce(F.sum("_pw"), F.lit(0)).cast("bigint").alias("priced_reviews"),
         F.count_if((t == "clean") & F.col("_a")).alias("_verified"),
         F.count_if((t == "clean") & F.col("_b")).alias("_helpful"),
     )

@@ -114,10 +114,7 @@ def train_evaluate_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the raw, catalogue, clean, joined and priced tables with verified, helpful and priced shares."""
     raw = _reviews(spark, folder)
-    products = _products(spark, folder)
-    clean = clean_reviews(raw)
-    joined = join_products(clean, products, key_source=raw)
-    return R.dataset_profile(raw, products, clean, joined)
+    return R.dataset_profile(raw, _products(spark, folder), clean_reviews(raw))
 
 
 def rating_by_verified(spark: SparkSession, folder: str) -> DataFrame:
