@@ -165,11 +165,40 @@ def rating_distribution_by_year(enriched: DataFrame) -> DataFrame:
     ).orderBy(F.col("review_year").asc_nulls_first(), "purchase_type", "rating")
 
 
-def yearly_helpfulness_by_category(joined: DataFrame) -> DataFrame:
-    """Helpfulness measures per (main category, review year) of joined rows."""
-    return _rate_votes_count(joined, ["main_category", "review_year"]).orderBy(
-        F.col("main_category").asc_nulls_first(), F.col("review_year").asc_nulls_first()
+def helpfulness_by_listing_attribute(reviews: DataFrame, products: DataFrame, attribute: str, by: list[str]) -> DataFrame:
+    """Helpfulness measures per (listing ``attribute``, *review ``by``*) of
+    reviews left-joined to their listings (a key listed twice counts twice;
+    unmatched reviews and listings without the attribute share NULL).
+
+    Reviews are first reduced to one row per (product, *by*) and listings to
+    one row per (product, attribute) with their multiplicity; the two small
+    tables are joined and the review sums weighted by that multiplicity, so
+    no review-level row is joined and a hot product is a handful of rows.
+    """
+    per_product = reviews.groupBy("parent_asin", *by).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("is_helpful").alias("_h"),
+        F.sum("helpful_vote").alias("_v"),
     )
+    listed = products.groupBy("parent_asin", attribute).agg(F.count(F.lit(1)).alias("_m"))
+    joined = per_product.join(listed, "parent_asin", "left")
+    weight = F.coalesce(F.col("_m"), F.lit(1))
+    rows = F.sum(F.col("_n") * weight)
+    keys = [attribute, *by]
+    return (
+        joined.groupBy(*keys)
+        .agg(
+            (F.sum(F.col("_h") * weight) / rows).alias("helpful_rate"),
+            (F.sum(F.col("_v") * weight) / rows).alias("avg_helpful_votes"),
+            rows.cast("bigint").alias("review_count"),
+        )
+        .orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+    )
+
+
+def yearly_helpfulness_by_category(enriched: DataFrame, products: DataFrame) -> DataFrame:
+    """Helpfulness measures per (main category, review year)."""
+    return helpfulness_by_listing_attribute(enriched, products, "main_category", ["review_year"])
 
 
 def text_length_percentiles_by_rating(enriched: DataFrame) -> DataFrame:
@@ -353,6 +382,6 @@ def dataset_profile(raw: DataFrame, products: DataFrame, clean: DataFrame) -> Da
     )
 
 
-def helpfulness_by_store(joined: DataFrame) -> DataFrame:
-    """Helpfulness measures per catalogue store of joined review rows."""
-    return _rate_votes_count(joined, ["store"]).orderBy(F.col("store").asc_nulls_first())
+def helpfulness_by_store(clean: DataFrame, products: DataFrame) -> DataFrame:
+    """Helpfulness measures per catalogue store."""
+    return helpfulness_by_listing_attribute(clean, products, "store", [])

@@ -209,10 +209,7 @@ def monthly_trends_by_purchase_type(spark: SparkSession, folder: str) -> DataFra
 
 def yearly_helpfulness_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Helpful rate, mean votes and count per (main category, review year)."""
-    joined = join_products(
-        _enriched(spark, folder), _products(spark, folder), extra=["main_category"], key_source=_reviews(spark, folder)
-    )
-    return R.yearly_helpfulness_by_category(joined)
+    return R.yearly_helpfulness_by_category(_enriched(spark, folder), _products(spark, folder))
 
 
 # Price tiers
@@ -568,14 +565,11 @@ def top_terms_by_label(spark: SparkSession, folder: str) -> DataFrame:
 def helpfulness_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Helpful rate, mean votes and count per catalogue store (brand or shop).
 
-    Reviews join their listings as in the other catalogue reports (a key
-    listed twice counts twice); reviews without a listing or store form the
-    NULL store.
+    Reviews count once per listing of their product, as in the other
+    catalogue reports; reviews without a listing or store form the NULL
+    store.
     """
-    joined = join_products(
-        _clean(spark, folder), _products(spark, folder), extra=["store"], key_source=_reviews(spark, folder)
-    )
-    return R.helpfulness_by_store(joined)
+    return R.helpfulness_by_store(_clean(spark, folder), _products(spark, folder))
 
 
 def model_coefficients_top_terms(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
