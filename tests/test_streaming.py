@@ -84,3 +84,18 @@ def test_replayed_batch_is_not_written_twice(spark):
     write_batch_once(spark.range(2), root, 1)
     os.makedirs(os.path.join(root, "batch=2", "attempt=unfinished"))  # made up: a write that never completed
     assert read_batches(spark, root).count() == 7
+
+
+def test_monthly_trends_set_late_rows_aside(spark, arrivals):
+    from voteworth.operators.quality import is_late
+    from voteworth.sources.versions import read_batches
+
+    reviews, folder = arrivals
+    src = _stage(folder, [f"batch{i}" for i in range(6)])
+    out = tempfile.mkdtemp(prefix="monthly-")
+    ST.monthly_counts(ST.review_stream(spark, src, files_per_batch=2), f"{out}/partials", f"{out}/late", f"{out}/ckpt")
+    clean = clean_reviews(reviews)
+    late = read_batches(spark, f"{out}/late")
+    assert late.count() == clean.where(is_late()).count()
+    counted = ST.merged_monthly_counts(spark, f"{out}/partials").agg(F.sum("monthly_count")).first()[0]
+    assert counted == clean.where(~is_late() & F.col("timestamp").isNotNull()).count()
