@@ -86,3 +86,9 @@ def test_unit_hash_is_stable_and_uniform(spark):
     again = spark.range(0, 20000).repartition(7).select("id", C.unit_hash("id", 42, "split").alias("u"))
     first = dict(spark.range(0, 20000).select("id", C.unit_hash("id", 42, "split").alias("u")).collect())
     assert all(first[r.id] == r.u for r in again.collect())
+
+
+def test_no_break_space_is_not_whitespace(spark):
+    df = spark.createDataFrame([("two words",), ("two words",)], "text string")
+    rows = df.select(C.word_count("text").alias("n"), C.tokens("text").alias("t")).collect()
+    assert [(r.n, r.t) for r in rows] == [(1, ["two words"]), (2, ["two", "words"])]
