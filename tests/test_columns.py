@@ -89,6 +89,7 @@ def test_unit_hash_is_stable_and_uniform(spark):
 
 
 def test_no_break_space_is_not_whitespace(spark):
-    df = spark.createDataFrame([("two words",), ("two words",)], "text string")
+    nbsp = "two\u00a0words"
+    df = spark.createDataFrame([(nbsp,), ("two words",)], "text string")
     rows = df.select(C.word_count("text").alias("n"), C.tokens("text").alias("t")).collect()
-    assert [(r.n, r.t) for r in rows] == [(1, ["two words"]), (2, ["two", "words"])]
+    assert [(r.n, r.t) for r in rows] == [(1, [nbsp]), (2, ["two", "words"])]
