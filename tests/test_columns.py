@@ -40,7 +40,7 @@ def test_length_bins_edges_and_null(spark):
 
 
 def test_word_count_counts_empty_end_pieces(spark):
-    texts = ["", " ", " a b ", "a b", "three word text", "one", "a\tb\nc"]
+    texts = ["", " ", " a b ", "a\u00a0b", "three word text", "one", "a\tb\nc"]
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     got = [r[0] for r in df.select(C.word_count("text")).collect()]
     assert got == [1, 2, 4, 1, 3, 1, 3]
