@@ -21,10 +21,10 @@ def test_stop_words_equal_mllib_defaults(spark):
 
 
 def test_token_examples(spark):
-    texts = ["A  b", " a b ", "", " ", "Hi, there!", "x y", "The cat and THE hat"]
+    texts = ["A  b", " a b ", "", " ", "Hi, there!", "x\u00a0y", "The cat and THE hat"]
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     got = [r[0] for r in df.select(C.tokens("text")).collect()]
-    assert got == [["a", "", "b"], ["", "a", "b"], [""], [], ["hi,", "there!"], ["x y"], ["the", "cat", "and", "the", "hat"]]
+    assert got == [["a", "", "b"], ["", "a", "b"], [""], [], ["hi,", "there!"], ["x\u00a0y"], ["the", "cat", "and", "the", "hat"]]
     kept = [r[0] for r in df.select(C.keyword_tokens("text")).collect()]
     assert kept[0] == ["", "b"] and kept[6] == ["cat", "hat"]
 
