@@ -53,3 +53,15 @@ def test_versioned_table_reads_last_complete_version(spark):
     table.write(spark.range(5).where(F.col("id") > 2))
     os.makedirs(os.path.join(table.path, "v=3"))  # an unfinished write: no _SUCCESS marker
     assert table.latest() == 2 and table.read().count() == 2
+
+
+def test_sample_ids_match_a_full_sort(spark):
+    from voteworth.functions import columns as C
+    from voteworth.operators.sampling import SAMPLE_SALT, sample_ids
+
+    # Ids with repeats, as re-delivered rows would have.
+    rows = spark.range(0, 3000).select((F.col("id") % 2500).alias("review_id"))
+    got = {r.review_id for r in sample_ids(rows, 40, seed=9).collect()}
+    hashed = rows.distinct().select("review_id", C.unit_hash("review_id", 9, SAMPLE_SALT).alias("u")).collect()
+    expected = {r.review_id for r in sorted(hashed, key=lambda r: (r.u, r.review_id))[:40]}
+    assert got == expected

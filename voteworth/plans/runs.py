@@ -23,7 +23,8 @@ from voteworth.operators import trends as TR
 from voteworth.operators.catalogue import apply_changes, catalogue_from_dump, product_prices as parse_prices
 from voteworth.operators.cleaning import clean_reviews, enrich_reviews, training_rows as fit_rows
 from voteworth.operators.joins import join_products, priced_reviews
-from voteworth.operators.ranking import equal_count_tiers, with_rank
+from voteworth.operators.ranking import equal_count_tiers
+from voteworth.operators.sampling import sample_rows
 from voteworth.plans import jobs as J
 from voteworth.sources import sinks
 from voteworth.sources.tables import read_changes, read_products, read_reviews, table_path
@@ -279,18 +280,9 @@ def late_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_reviews(spark: SparkSession, folder: str, n: int = 100_000, seed: int = 42) -> DataFrame:
-    """Exact seeded sample of ``n`` distinct reviews.
-
-    Each review id gets a hash of (seed, id); the sample is the ``n`` ids
-    with the smallest hashes. Ranks come from the distributed rank operator
-    over the narrow (id, hash) table, and the chosen ids select full rows
-    with a semi-join, so no task gathers the sample.
-    """
-    reviews = _reviews(spark, folder)
-    ids = reviews.select("review_id").distinct().withColumn("_u", C.unit_hash("review_id", seed, "sample"))
-    ranked = with_rank(ids, ["_u", "review_id"], rank_col="_r", size_col="_n")
-    chosen = ranked.where(F.col("_r") <= n).select("review_id")
-    return reviews.join(chosen, "review_id", "left_semi").dropDuplicates(["review_id"])
+    """Exact seeded sample of ``n`` distinct reviews: the ids with the
+    smallest hash of (seed, id), each with one of its rows."""
+    return sample_rows(_reviews(spark, folder), n, seed)
 
 
 # Keywords
