@@ -100,3 +100,15 @@ def test_metrics_json_is_one_object(spark, sf0001):
     lines = open(os.path.join(folder, parts[0])).read().splitlines()
     assert len(parts) == 1 and len(lines) == 1
     assert json.loads(lines[0])["test_rows"] == row["test_rows"]
+
+
+def test_held_out_scores_rank_helpful_reviews_higher(spark, data_root):
+    from voteworth.operators.metrics import auc_metrics
+
+    folder = os.path.join(data_root, "sf0.1")
+    for name in ("score_reviews", "score_reviews_with_extras"):
+        scored = getattr(runs, name)(spark, folder)
+        rows = scored.count()
+        assert rows >= 1000
+        assert auc_metrics(scored, score="probability").first().auc_roc > 0.6, name
+        assert scored.where((F.col("probability") > 0.5) != (F.col("prediction") == 1.0)).count() == 0
