@@ -163,11 +163,20 @@ def keyword_report(docs: DataFrame, top_n: int = 20, vocab_size: int = VOCAB_SIZ
     """Per scope (all, helpful, unhelpful reviews): the ``top_n`` vocabulary
     terms with the highest IDF, i.e. the rarest kept terms.
 
-    Each scope fits its own vocabulary and document count, all from one pass
-    over the documents. Ties in IDF keep vocabulary order.
+    Each scope fits its own vocabulary and document count. Documents are
+    counted once, per label; the "all" statistics are the sums of the two
+    label rows of each term, so no token is counted twice. Ties in IDF keep
+    vocabulary order.
     """
-    scopes = F.array(F.lit(ALL), F.when(F.col("is_helpful") == 1, "helpful").otherwise("unhelpful"))
-    vocab = scoped_vocabulary(scoped_statistics(docs, scopes), vocab_size)
+    label = F.when(F.col("is_helpful") == 1, "helpful").otherwise("unhelpful")
+    by_label = scoped_statistics(docs, F.array(label))
+    overall = by_label.groupBy("term").agg(
+        F.sum("total_count").cast("bigint").alias("total_count"),
+        F.sum("doc_freq").cast("bigint").alias("doc_freq"),
+        F.max("_docs_row").alias("_docs_row"),
+    ).select(F.lit(ALL).alias("scope"), "term", "total_count", "doc_freq", "_docs_row")
+    stats = by_label.unionByName(overall)
+    vocab = scoped_vocabulary(stats, vocab_size)
     by_idf = Window.partitionBy("scope").orderBy(F.col("idf").desc(), F.col("term_index").asc())
     ranked = vocab.withColumn("rank", F.row_number().over(by_idf).cast("int"))
     return ranked.where(F.col("rank") <= top_n).select("scope", "rank", "term", "idf").orderBy("scope", "rank")
