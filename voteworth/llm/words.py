@@ -21,6 +21,10 @@ CHUNK_BYTES = 1 << 20
 NON_BLANK = np.ones(256, bool)
 NON_BLANK[[0x20, *range(0x09, 0x0E)]] = False
 
+#: ASCII digits, letters and every byte of other scripts' characters.
+PLAIN = np.zeros(256, bool)
+PLAIN[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
+
 _RANDOM = np.random.default_rng(20_240_607)
 _BYTE_VALUES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]  # capital letters A-Z count as small ones
