@@ -16,6 +16,11 @@ PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BROADCAST_ROWS = 100_000
 
 
+def held_out(doc_id: Column | str, folds: int = 4, fold: int = 2) -> Column:
+    """Whether a document is kept from training; decided by its id alone, and false without one."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often the body uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
