@@ -37,8 +37,10 @@ STEPS = 600
 BATCH = 128
 LEARNING_RATE = 0.01
 DECAY = 0.002
-#: Standard errors by which log odds must differ from zero; only what is beyond counts.
-SURE = 2.0
+#: Documents that a word must be met in before its odds count half.
+ODDS_PRIOR = 4.0
+#: The most suspicious windows of a clean training document that the network is shown.
+CLEAN_WINDOWS = 4
 
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
@@ -96,12 +98,12 @@ class Odds:
         self.documents[label] += 1
 
     def values(self, found: np.ndarray | slice = slice(None), own: int | None = None) -> np.ndarray:
-        """Log odds as far as they are certain; ``own`` leaves one document of that label out."""
+        """Shrunken log odds; ``own`` leaves one document of that label out."""
         clean, toxic = (np.maximum(self.counts[k, found] - (own == k), 0) for k in (0, 1))
         documents = [self.documents[k] - (own == k) for k in (0, 1)]
         odds = np.log((toxic + 0.5) / (documents[1] + 1)) - np.log((clean + 0.5) / (documents[0] + 1))
-        doubt = SURE * np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5))
-        return (np.sign(odds) * np.maximum(np.abs(odds) - doubt, 0)).astype(np.float32)
+        met = toxic + clean
+        return (odds * met / (met + ODDS_PRIOR)).astype(np.float32)
 
 
 def inputs(found: Buckets, words: np.ndarray, grams: list[np.ndarray]) -> np.ndarray:
@@ -239,7 +241,7 @@ def train(texts: list[str], labels: list[int]) -> Model:
     """Learns from whole documents.
 
     Each one trains the network with the window whose inputs point most to its
-    being toxic, and with one more window if it is clean. Its own words are left
+    being toxic, and with a few more windows if it is clean. Its own words are left
     out of the odds it is shown.
     """
     found = [buckets(next(text_chunks(pa.array([text]), len(text) * 4 + 1))) for text in texts]
@@ -258,7 +260,8 @@ def train(texts: list[str], labels: list[int]) -> Model:
         x = inputs(one, words.values(one.words, label), [grams.values(g, label) for g in one.grams])
         starts = window_starts(len(x))
         heat = [float(x[s : s + WINDOW].max() + x[s : s + WINDOW].mean()) for s in starts]
-        picks = {int(np.argmax(heat))} | (set() if label else {int(draw.integers(len(heat)))})
+        hottest = np.argsort(heat)[::-1].tolist()
+        picks = set(hottest[:1]) if label else {*hottest[:CLEAN_WINDOWS], int(draw.integers(len(heat)))}
         chosen += [(x[starts[k] : starts[k] + WINDOW], label) for k in sorted(picks)]
     x, mask = np.zeros((WINDOW, len(chosen), INPUTS), np.float32), np.zeros((WINDOW, len(chosen), 1), np.float32)
     for k, (window, _) in enumerate(chosen):
