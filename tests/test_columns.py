@@ -93,3 +93,9 @@ def test_no_break_space_is_not_whitespace(spark):
     df = spark.createDataFrame([(nbsp,), ("two words",)], "text string")
     rows = df.select(C.word_count("text").alias("n"), C.tokens("text").alias("t")).collect()
     assert [(r.n, r.t) for r in rows] == [(1, [nbsp]), (2, ["two", "words"])]
+
+
+def test_blanks_before_a_final_line_separator_still_split(spark):
+    """U+2028 ends a line for a pattern's $, but is no white space to split at."""
+    row = spark.createDataFrame([("abc \u2028",), ("abc \t",)], "text string").select(C.tokens("text").alias("t")).collect()
+    assert [r.t for r in row] == [["abc", "\u2028"], ["abc"]]

@@ -53,3 +53,11 @@ def test_report_csv_has_header_and_counts_rows(spark):
     # A re-run writes a new version and leaves the first one in place.
     assert sinks.write_report_csv(df, target, ["verified_purchase", "rating"]) == 3
     assert sorted(os.listdir(target)) == ["v=1", "v=2"]
+
+
+def test_half_written_target_is_landed_again(spark, sf0001):
+    reviews = read_reviews(spark, table_path(sf0001, "reviews"))
+    target = os.path.join(tempfile.mkdtemp(prefix="landing-"), "reviews")
+    reviews.limit(10).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(target)
+    assert not os.path.exists(os.path.join(target, "_SUCCESS"))
+    assert sinks.land_reviews(reviews, target).count() == reviews.count()

@@ -127,7 +127,7 @@ def tokens(text: str | Column = "text") -> Column:
     []. Punctuation stays attached to words. NULL text gives NULL.
     """
     t = _col(text)
-    trimmed = F.regexp_replace(F.lower(t), WHITESPACE_CLASS + "+$", "")
+    trimmed = F.regexp_replace(F.lower(t), WHITESPACE_CLASS + r"+\z", "")
     return (
         F.when(t.isNull(), F.lit(None).cast("array<string>"))
         .when(t == "", F.array(F.lit("")))

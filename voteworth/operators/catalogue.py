@@ -27,17 +27,30 @@ def catalogue_from_dump(products: DataFrame) -> DataFrame:
     )
 
 
+def current_rows(state: DataFrame) -> DataFrame:
+    """The listings of a catalogue state, without its records of deleted products."""
+    return state.where(~F.col("is_deleted")).select(*CATALOGUE_COLUMNS)
+
+
 def apply_changes(catalogue: DataFrame, changes: DataFrame) -> DataFrame:
+    """The catalogue's listings after a change feed."""
+    return current_rows(merge_changes(catalogue, changes))
+
+
+def merge_changes(catalogue: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge a change feed into a catalogue state.
 
     Per product the latest change wins (greatest ``changed_at``, then
-    greatest ``change_id``); a winning deletion removes the product; new
-    products are inserted. Rows already produced by an earlier change take
+    greatest ``change_id``); new products are inserted. A winning deletion
+    stays in the state, marked ``is_deleted``, so that an older change that
+    arrives later does not bring the product back. Rows already produced by an earlier change take
     part in the contest with their own time and id, so applying the same
     feed again changes nothing. Products with no timed row keep their
     listings. The winner is found with a ``max`` over a struct, a partial
     aggregate, so a product that changes very often is no hot spot.
     """
+    if "is_deleted" not in catalogue.columns:
+        catalogue = catalogue.withColumn("is_deleted", F.lit(False))
     timed_changes = changes.dropDuplicates(["change_id"]).select(
         "parent_asin",
         F.struct(
@@ -53,20 +66,21 @@ def apply_changes(catalogue: DataFrame, changes: DataFrame) -> DataFrame:
         F.struct(
             F.col("updated_at").alias("at"),
             F.col("change_id").alias("id"),
-            F.lit(False).alias("deleted"),
+            F.col("is_deleted").alias("deleted"),
             F.col("title").alias("title"),
             F.col("price").alias("price"),
         ).alias("v"),
     )
     latest = timed_changes.unionByName(timed_rows).groupBy("parent_asin").agg(F.max("v").alias("v"))
-    winners = latest.where(~F.col("v.deleted")).select(
+    winners = latest.select(
         "parent_asin",
         F.col("v.title").alias("title"),
         F.col("v.price").alias("price"),
         F.col("v.at").alias("updated_at"),
         F.col("v.id").alias("change_id"),
+        F.coalesce("v.deleted", F.lit(False)).alias("is_deleted"),
     )
     untouched = catalogue.where(F.col("updated_at").isNull()).join(
         latest.select("parent_asin"), "parent_asin", "left_anti"
     )
-    return untouched.select(*CATALOGUE_COLUMNS).unionByName(winners.select(*CATALOGUE_COLUMNS))
+    return untouched.select(*CATALOGUE_COLUMNS, "is_deleted").unionByName(winners)

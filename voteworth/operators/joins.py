@@ -20,6 +20,10 @@ from pyspark.sql import types as T
 
 from voteworth.functions import columns as C
 
+#: Buckets that rows without a key are spread over.
+NULL_BUCKETS = 1 << 20
+
+
 def hot_keys(
     df: DataFrame, key: str, hot_share: float = 0.002, partitions: int | None = None
 ) -> list[tuple[str, int]]:
@@ -79,9 +83,10 @@ def skew_safe_join(
     hot_df = F.broadcast(spark.createDataFrame(hot, schema))
     salted_left = left.join(hot_df, key, "left").withColumn(
         "_salt",
-        F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(F.col(spread)), F.col("_salts")).cast("int")
-        ),
+        # Rows without a key match nothing, so any bucket is right for them.
+        F.when(F.col(key).isNull(), F.pmod(F.xxhash64(F.col(spread)), F.lit(NULL_BUCKETS)).cast("int"))
+        .when(F.col("_salts").isNull(), F.lit(0))
+        .otherwise(F.pmod(F.xxhash64(F.col(spread)), F.col("_salts")).cast("int")),
     ).drop("_salts")
     salted_right = right.join(hot_df, key, "left").withColumn(
         "_salt",

@@ -14,7 +14,7 @@ from voteworth.operators import metrics as M
 from voteworth.operators import model as ML
 from voteworth.operators import reports as R
 from voteworth.operators import trends as TR
-from voteworth.operators.catalogue import apply_changes, catalogue_from_dump
+from voteworth.operators.catalogue import catalogue_from_dump, current_rows, merge_changes
 from voteworth.operators.cleaning import ENRICHED_COLUMNS, clean_reviews, dedupe_reviews, enrich_reviews, training_rows
 from voteworth.operators.joins import priced_reviews
 from voteworth.operators.quality import with_validation
@@ -35,6 +35,11 @@ METRIC_SCHEMA = (
     "train_rows bigint, test_rows bigint, tp bigint, tn bigint, fp bigint, fn bigint, accuracy double, "
     "weighted_precision double, weighted_recall double, f1 double, auc_roc double, auc_pr double"
 )
+#: What the dashboard reports read of an enriched review.
+REPORT_COLUMNS = [
+    "review_id", "parent_asin", "rating", "helpful_vote", "is_helpful", "verified_purchase",
+    "review_date", "review_year", "review_month", "text_length", "text_length_bin", "has_images",
+]
 PRICED_ORDER = ["price_numeric", "review_id", "product_title", "price"]
 
 
@@ -126,9 +131,8 @@ def upsert_product_catalogue(products: DataFrame, changes: DataFrame, catalogue_
     table = VersionedTable(products.sparkSession, catalogue_path)
     if table.latest() is None:
         table.write(catalogue_from_dump(products))
-    merged = apply_changes(table.read(), changes)
-    table.write(merged)
-    return table.read()
+    table.write(merge_changes(table.read(), changes))
+    return current_rows(table.read())
 
 
 def merge_review_batches(
@@ -148,12 +152,14 @@ def merge_review_batches(
         if initial is None:
             raise ValueError("an empty table needs its initial rows")
         table.write(dedupe_reviews(initial))
-    log_exists = path_exists(spark, log_path)
     pending = batches
-    if log_exists:
-        done = spark.read.parquet(log_path)
+    if path_exists(spark, log_path):
+        # With a given schema, a log whose first write was interrupted reads as empty.
+        done = spark.read.schema(batches.select(batch_col).schema).parquet(log_path)
         pending = batches.join(done, batch_col, "left_anti")
     pending_ids = pending.select(batch_col).distinct()
+    if pending_ids.isEmpty():
+        return table.read()
     merged = merge_latest(table.read(), pending.drop(batch_col))
     table.write(merged)
     pending_ids.write.mode("append").parquet(log_path)
@@ -163,11 +169,11 @@ def merge_review_batches(
 def export_dashboard_reports(reviews: DataFrame, products: DataFrame, folder: str) -> DataFrame:
     """Write the seven dashboard reports as headed CSV files.
 
-    Reviews are cleaned and enriched once, without their text, and written
-    to the shared checkpoint folder; every report reads that narrow table.
+    Reviews are cleaned and enriched once and written to the shared checkpoint
+    folder with the columns that the reports use.
     Returns one row per report with the data rows written.
     """
-    enriched = freeze(enrich_reviews(clean_reviews(reviews)).drop("text"))
+    enriched = freeze(enrich_reviews(clean_reviews(reviews)).select(*REPORT_COLUMNS))
 
     def tiers():
         tiered = price_tiers(

@@ -8,6 +8,8 @@ Nothing is overwritten: a re-run writes a new version folder (see
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +19,7 @@ from voteworth.sources.tables import (
     REQUIRED_REVIEW_COLUMNS,
     check_columns,
 )
-from voteworth.sources.versions import exists, write_version
+from voteworth.sources.versions import SUCCESS, exists, rename, write_version
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -28,16 +30,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def land_table(df: DataFrame, target: str, required: dict | None = None, table: str = "table") -> DataFrame:
     """Write a raw table to Parquet once, keeping every row and value.
 
-    Required columns are checked before anything is written. When the target
-    already exists nothing is written, so a restarted landing job is safe;
-    Spark's output committer makes a finished write appear all at once.
-    Returns the landed table read back.
+    Required columns are checked before anything is written. Rows are written
+    to a folder beside the target, which takes the target's name once it is
+    complete. A complete target is left as it is; one that an interrupted write
+    left half-finished is renamed and kept. Returns the landed table read back.
     """
     if required:
         check_columns(df, required, table, strict=True)
     spark = df.sparkSession
-    if not exists(spark, target):
-        df.write.mode("ignore").parquet(target)
+    target = target.rstrip("/")
+    if not exists(spark, f"{target}/{SUCCESS}"):
+        run = uuid.uuid4().hex
+        df.write.parquet(f"{target}.landing-{run}")
+        if exists(spark, target):
+            rename(spark, target, f"{target}.unfinished-{run}")
+        rename(spark, f"{target}.landing-{run}", target)
     return spark.read.parquet(target)
 
 

@@ -30,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(path))
 
 
+def rename(spark: SparkSession, path: str, to: str) -> None:
+    fs, jvm = _fs(spark, path)
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(to)):
+        raise OSError(f"could not rename {path} to {to}")
+
+
 def _children(spark: SparkSession, path: str, prefix: str) -> list[tuple[str, str, bool]]:
     """(name, full path, completed) of the sub-folders named ``prefix...``."""
     fs, jvm = _fs(spark, path)
