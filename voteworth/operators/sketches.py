@@ -4,23 +4,20 @@ Distinct counts use Spark's HyperLogLog++ aggregate and quantiles its
 Greenwald-Khanna summaries; both are mergeable partial aggregates, so each
 task keeps a small fixed-size sketch per group whatever the group's size.
 
-Heavy hitters use a Misra-Gries summary: each task folds its rows, one
-Arrow batch at a time, into at most ``k`` counters; task summaries are then
-merged by a grouped sum and pruned back to ``k`` counters (Agarwal et al.,
-"Mergeable Summaries", 2012). For every item the merged counter c satisfies
-``f - (N - S) / (k + 1) <= c <= f`` where S is the sum of counters, so
-``c + (N - S) / (k + 1)`` never undercounts and overcounts by at most
-``N / (k + 1)``.
+Heavy hitters use Spark's frequent-items sketch (``approx_top_k``), which is a
+mergeable aggregate too. It never undercounts a listed item, and overcounts by
+at most ``3.5 / tracked items`` of all rows.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+#: Overcount of the frequent-items sketch, as a share of all rows, times its tracked items.
+SKETCH_ERROR = 3.5
 
 
 def approx_distinct_by(df: DataFrame, group: str, value: str, out: str, rsd: float = 0.01) -> DataFrame:
@@ -64,61 +61,23 @@ def approx_quantiles_by(
     ).orderBy(group)
 
 
-def _misra_gries(k: int, key_type: T.DataType):
-    def fold(batches):
-        counters = pd.Series(dtype="int64")
-        seen = 0
-        for pdf in batches:
-            keys = pdf["key"]
-            seen += len(keys)
-            counts = keys.value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        rows = pd.DataFrame({"key": counters.index, "counter": counters.values.astype("int64")})
-        rows["rows"] = 0
-        total = pd.DataFrame({"key": [None], "counter": [0], "rows": [seen]})
-        yield pd.concat([rows, total], ignore_index=True)
-
-    return fold
-
-
 def heavy_hitters(df: DataFrame, key: str, min_share: float, k: int) -> DataFrame:
     """Keys whose estimated count is at least ``min_share`` of the non-NULL
     rows, each with an upper-bound estimate.
 
     The estimate is never below the true count and at most ``N / (k + 1)``
-    above it. Every key whose true count reaches
-    ``min_share * N + N / (k + 1)`` is guaranteed to be listed.
+    above it. Every key whose true count reaches ``min_share * N`` is listed.
     """
-    key_type = df.schema[key].dataType
-    schema = T.StructType(
-        [
-            T.StructField("key", key_type),
-            T.StructField("counter", T.LongType()),
-            T.StructField("rows", T.LongType()),
-        ]
+    tracked = 1 << math.ceil(math.log2(SKETCH_ERROR * (k + 1)))
+    # No more keys than this can have an estimate of min_share.
+    listed = min(tracked, math.ceil(2 / min_share))
+    found = df.where(F.col(key).isNotNull()).agg(
+        F.count(F.lit(1)).alias("_n"), F.call_function("approx_top_k", F.col(key), F.lit(listed), F.lit(tracked)).alias("_top")
     )
-    spark = df.sparkSession
-    summaries = df.where(F.col(key).isNotNull()).select(F.col(key).alias("key")).mapInPandas(
-        _misra_gries(k, key_type), schema
+    items = found.select("_n", F.explode("_top").alias("_item"))
+    return items.where(F.col("_item.count") >= min_share * F.col("_n")).select(
+        F.col("_item.item").alias(key), F.col("_item.count").alias("estimated_count")
     )
-    # Task summaries hold at most k + 1 rows per task; keep them for the two reads below.
-    summaries = summaries.persist()
-    try:
-        n_rows = summaries.agg(F.sum("rows")).first()[0] or 0
-        merged = summaries.where(F.col("key").isNotNull()).groupBy("key").agg(F.sum("counter").alias("c"))
-        top = merged.orderBy(F.col("c").desc(), F.col("key")).limit(k + 1).collect()
-    finally:
-        summaries.unpersist()
-    # Merge step on at most k + 1 counters: subtract the (k+1)-th largest.
-    cut = top[k]["c"] if len(top) > k else 0
-    kept = [(r["key"], r["c"] - cut) for r in top[:k] if r["c"] - cut > 0]
-    slack = (n_rows - sum(c for _, c in kept)) // (k + 1)
-    rows = [(key_value, c + slack) for key_value, c in kept if c + slack >= min_share * n_rows]
-    out_schema = T.StructType([T.StructField(key, key_type), T.StructField("estimated_count", T.LongType())])
-    return spark.createDataFrame(rows, out_schema)
 
 
 def summary_size(max_overcount_share: float) -> int:

@@ -433,7 +433,7 @@ def approx_text_length_quantiles_by_rating(spark: SparkSession, folder: str) ->
 
 def approx_top_products_by_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Products with at least 0.5% of clean reviews, counts overstated by at
-    most 0.1% of them, from a bounded Misra-Gries summary."""
+    most 0.1% of them, from a bounded frequent-items sketch."""
     return S.heavy_hitters(_clean(spark, folder), "parent_asin", 0.005, S.summary_size(0.001) - 1)
 
 
