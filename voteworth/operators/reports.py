@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voteworth.functions import columns as C
+from voteworth.operators.ranking import equal_count_tiers, with_rank
 
 
 def helpfulness_measures() -> list[Column]:
@@ -385,3 +386,57 @@ def dataset_profile(raw: DataFrame, products: DataFrame, clean: DataFrame) -> Da
 def helpfulness_by_store(clean: DataFrame, products: DataFrame) -> DataFrame:
     """Helpfulness measures per catalogue store."""
     return helpfulness_by_listing_attribute(clean, products, "store", [])
+
+
+def reviewer_helpfulness_deciles(clean: DataFrame) -> DataFrame:
+    """Reviewers in ten equal-count groups by review volume, with each group's helpful rate."""
+    volumes = clean.groupBy("user_id").agg(F.count(F.lit(1)).alias("reviews"), F.sum("is_helpful").alias("helpful"))
+    placed = equal_count_tiers(volumes, ["reviews", "user_id"], 10, "decile")
+    return placed.groupBy(F.col("decile").cast("int").alias("decile")).agg(
+        F.count(F.lit(1)).alias("reviewer_count"),
+        F.min("reviews").alias("min_reviews"),
+        F.max("reviews").alias("max_reviews"),
+        F.sum("reviews").alias("review_count"),
+        (F.sum("helpful") / F.sum("reviews")).alias("helpful_rate"),
+    )
+
+
+def top_reviews_per_product(clean: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` helpful reviews of every product with the most votes, ties by review id.
+
+    Each task keeps its own best ``n`` of a product before the shuffle.
+    """
+    best = Window.partitionBy("parent_asin").orderBy(F.desc("helpful_vote"), "review_id")
+    candidates = clean.where((F.col("is_helpful") == 1) & F.col("parent_asin").isNotNull())
+    ranked = candidates.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+    return ranked.select("parent_asin", "rank", "review_id", "helpful_vote", "rating", "title", "text")
+
+
+def helpfulness_by_review_order(clean: DataFrame) -> DataFrame:
+    """Helpfulness by a review's place in its product's history: the first, up to the 10th, up to the 100th, ..."""
+    kept = clean.where(F.col("parent_asin").isNotNull() & F.col("timestamp").isNotNull())
+    rows = kept.select("parent_asin", "timestamp", "review_id", "is_helpful", "helpful_vote")
+    placed = with_rank(rows, ["timestamp", "review_id"], ["parent_asin"], "position")
+    digits = F.length((F.col("position") - 1).cast("string"))
+    up_to = F.when(F.col("position") == 1, F.lit(1)).otherwise(F.pow(F.lit(10), digits)).cast("bigint")
+    return _rate_votes_count(placed, [up_to.alias("position_up_to")])
+
+
+def helpfulness_by_rating_deviation(clean: DataFrame) -> DataFrame:
+    """Helpfulness by how many stars a review lies from the mean of its product's other reviews.
+
+    Reviews of one product and rating deviate alike, so they are added up first
+    and a product with very many reviews is a few rows.
+    """
+    sums = clean.where(F.col("parent_asin").isNotNull()).groupBy("parent_asin", "rating").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("is_helpful").alias("helpful"), F.sum("helpful_vote").alias("votes")
+    )
+    product = Window.partitionBy("parent_asin")
+    whole = sums.withColumns({"all": F.sum("n").over(product), "stars": F.sum(F.col("n") * F.col("rating")).over(product)})
+    others = (F.col("stars") - F.col("rating")) / (F.col("all") - 1)
+    deviation = F.round(F.col("rating") - others).cast("int")
+    return whole.where(F.col("all") > 1).groupBy(deviation.alias("deviation")).agg(
+        (F.sum("helpful") / F.sum("n")).alias("helpful_rate"),
+        (F.sum("votes") / F.sum("n")).alias("avg_helpful_votes"),
+        F.sum("n").alias("review_count"),
+    )

@@ -178,6 +178,26 @@ def reviewer_activity(spark: SparkSession, folder: str) -> DataFrame:
     return R.reviewer_activity(_enriched(spark, folder))
 
 
+def reviewer_helpfulness_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether frequent reviewers write more helpful reviews: ten groups of reviewers by volume."""
+    return R.reviewer_helpfulness_deciles(_clean(spark, folder))
+
+
+def top_reviews_per_product(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most helpful reviews of every product."""
+    return R.top_reviews_per_product(_clean(spark, folder))
+
+
+def helpfulness_by_review_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a product's early reviews collect the helpful votes."""
+    return R.helpfulness_by_review_order(_clean(spark, folder))
+
+
+def helpfulness_by_rating_deviation(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether reviews that disagree with a product's other reviews are more helpful."""
+    return R.helpfulness_by_rating_deviation(_clean(spark, folder))
+
+
 def top_products_by_helpful_votes(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 products whose clean reviews gathered the most helpful votes."""
     return R.top_products_by_helpful_votes(_clean(spark, folder))
