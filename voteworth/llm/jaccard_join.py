@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voteworth.llm.components import components
+from voteworth.llm.groups import rows_with_company
 from voteworth.llm.native import sent_if_small
 from voteworth.llm.words import mixed, shingle_hashes, text_chunks, word_bounds, word_hashes
 from voteworth.workspace import freeze
@@ -34,6 +35,10 @@ LEAST_SHARED, OF_UNION = 80, 100
 BAND_RATIO = 2
 #: Partitions beyond the k // 2 + 1 that the bound needs, for those with two empty parts.
 SPARE = 0.08
+#: Partitions whose signatures are used. At 80 % similarity each one agrees with a
+#: chance of 0.46, so all of them fail in fewer than 1 of a million cases. Sets of
+#: up to about 200 shingles need no more partitions and are never missed.
+MOST_PARTITIONS = 24
 #: Groups of up to so many nodes are compared completely.
 SMALL_GROUP = 4
 
@@ -72,10 +77,10 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
         cell = (mixed_up % np.uint64(3 * partitions)).astype(np.int64)
         part = np.zeros(3 * partitions, np.uint64)
         np.add.at(part, cell, mixed(mixed_up))
-        part = part.reshape(-1, 3)
+        part = part.reshape(-1, 3)[:MOST_PARTITIONS]
         for left_out in range(3):
             a, b = part[:, (left_out + 1) % 3], part[:, (left_out + 2) % 3]
-            place = np.arange(partitions, dtype=np.uint64) * np.uint64(3) + np.uint64(left_out)
+            place = np.arange(len(part), dtype=np.uint64) * np.uint64(3) + np.uint64(left_out)
             named = mixed(a + mixed(b + mixed(place + np.uint64(band << 40))))
             found.append(named[(a != 0) | (b != 0)])
     return np.concatenate(found).astype(np.int64) if found else np.zeros(0, np.int64)
@@ -136,26 +141,9 @@ def _sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.mapInArrow(find, "node bigint, shingles array<bigint>").dropDuplicates(["node"])
 
 
-def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by signature, those whose signature stands beside an equal one."""
-    signature, node, held = np.zeros(0, np.int64), np.zeros(0, np.int64), False
-    for batch in batches:
-        signature = np.append(signature, batch.column(0).to_numpy())
-        node = np.append(node, batch.column(1).to_numpy())
-        if len(node) < 2:
-            continue
-        same = signature[1:] == signature[:-1]
-        keep = same | np.append(held, same[:-1])
-        yield _pair_batch([signature[:-1][keep]], [node[:-1][keep]])
-        signature, node, held = signature[-1:], node[-1:], bool(same[-1])
-    if held:
-        yield _pair_batch([signature], [node])
-
-
 def candidate_pairs(rows: DataFrame) -> DataFrame:
     """a, b: pairs of nodes with a common signature; linear in the size of every group."""
-    sorted_rows = rows.repartition("signature").sortWithinPartitions("signature")
-    shared = freeze(sorted_rows.mapInArrow(_shared_only, rows.schema).distinct())
+    shared = freeze(rows_with_company(rows, "signature").distinct())
     common = shared.groupBy("node").agg(F.count("*").alias("common"))
     by_signature = Window.partitionBy("signature")
     ranked = by_signature.orderBy(F.desc("common"), "node")
@@ -170,7 +158,12 @@ def candidate_pairs(rows: DataFrame) -> DataFrame:
 
 def linked_nodes(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     """a, b: candidates whose exact Jaccard similarity reaches the bound."""
-    pairs = freeze(candidate_pairs(_signature_rows(documents)))
+    sizes = nodes.groupBy("node").agg(F.min("n_shingles").alias("size"))
+    small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    pairs = candidate_pairs(_signature_rows(documents))
+    for k in "ab":
+        pairs = pairs.join(sizes.select(F.col("node").alias(k), F.col("size").alias(f"size_{k}")), k)
+    pairs = freeze(pairs.where(OF_UNION * small >= LEAST_SHARED * large).select("a", "b"))
     named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = freeze(nodes.join(named, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
     sets = freeze(_sets(documents, wanted))
