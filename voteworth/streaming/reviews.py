@@ -30,14 +30,16 @@ from voteworth.sources.versions import read_batches, write_batch_once
 REVIEW_COLUMNS = [f.name for f in REVIEW_SCHEMA.fields]
 
 
-def review_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+#: Files that one micro-batch takes, so that a long backlog is read in parts.
+FILES_PER_BATCH = 1000
+
+
+def review_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Review rows arriving as Parquet files under ``path``.
 
     ``path`` may be a folder that receives files or a single Parquet file.
     """
-    reader = spark.readStream.schema(REVIEW_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(REVIEW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     local = path[len("file:"):] if path.startswith("file:") else path
     if os.path.isfile(local):
         folder, name = os.path.split(local)
