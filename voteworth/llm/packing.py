@@ -193,7 +193,11 @@ def pack(documents: DataFrame, ranks: dict[bytes, int], capacity: int = CAPACITY
     return texts.mapInArrow(place, PIECES)
 
 
+def default_vocabulary() -> dict[bytes, int]:
+    """The 50k byte-level vocabulary of the folder that TOKENIZER_DIR names."""
+    return load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Packs every document for training with the 50k byte-level vocabulary in TOKENIZER_DIR."""
-    ranks = load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return pack(spark.read.parquet(f"{folder}/documents.parquet"), ranks)
+    """Packs every document for training."""
+    return pack(spark.read.parquet(f"{folder}/documents.parquet"), default_vocabulary())
