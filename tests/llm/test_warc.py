@@ -35,6 +35,14 @@ def test_payloads_come_back(spark, tmp_path):
     assert back == {i: bytes(p) for i, _, p, _, _ in rows}
 
 
+def test_pages_beyond_one_archive_are_kept(spark, tmp_path):
+    rows = [(i, "u", bytearray(b"%d " % i * 100_000), None, False) for i in range(30)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, payload binary, refers_to bigint, revisit boolean")
+    archives = warc.write_warc(pages.coalesce(1), f"file://{tmp_path}/archives", limit=1).cache()
+    assert archives.count() > 2
+    assert sorted(r.page_id for r in warc.read_warc(archives, payloads=False).collect()) == list(range(30))
+
+
 def archive(records):
     out = io.BytesIO()
     warc.write_archive(out, iter(records))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import posixpath
 import struct
 import uuid
@@ -172,12 +173,13 @@ def read_archive(source: BinaryIO) -> Iterator[bytes]:
         yield b"".join(parts)
 
 
-def write_warc(pages: DataFrame, folder: str) -> DataFrame:
+def write_warc(pages: DataFrame, folder: str, limit: int = ARCHIVE_BYTES) -> DataFrame:
     """Writes pages to archives under ``folder``; returns the archives' paths and record counts.
 
     ``pages`` has page_id, url, payload (binary), refers_to and revisit. Each
     task writes archives under names of its own, so a repeated task leaves
-    unlisted files, not repeated records.
+    unlisted files, not repeated records. It starts a new archive when one holds
+    ``limit`` bytes.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,18 +189,13 @@ def write_warc(pages: DataFrame, folder: str) -> DataFrame:
         for record in records:
             name = f"{uuid.uuid4().hex}.warc.zst"
             with store.open_output_stream(posixpath.join(root, name)) as out:
-                count = write_archive(out, _led(record, records))
+                count = write_archive(out, itertools.chain([record], records), limit)
             yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "records": [count]})
 
     columns = pages.select("page_id", "url", "payload", "refers_to", "revisit")
     return columns.mapInArrow(write, "path string, records bigint")
 
 
-def _led(first: bytes, rest: Iterator[bytes]) -> Iterator[bytes]:
-    yield first
-    yield from rest
-
-
 def read_warc(archives: DataFrame, payloads: bool = True) -> DataFrame:
     """Records of the archives named in column ``path``; a broken archive raises ArchiveError.
 
