@@ -18,6 +18,8 @@ TEXTS = {
     6: "a" * 5000,
     7: "\n",
     8: "x  y \n\n z",
+    9: "one <|endoftext|> two<|endoftext|>three <|endoftext|>\nfour  <|endoftext|>",
+    10: "<|endoftext|> <|endoftext|><|endoftext|> five <|endoftext|",
 }
 
 

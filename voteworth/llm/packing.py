@@ -11,9 +11,11 @@ sequences in one streaming pass and holds only the ones still open.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,10 +42,19 @@ PIECES = (
 )
 
 
-def load_vocabulary(path: str) -> dict[bytes, int]:
-    """Token ranks from a rank file: one base64 token and its id per line."""
+class Vocabulary(NamedTuple):
+    """Ranks of the merged tokens, and ids of the added ones, which are never split."""
+
+    ranks: dict[bytes, int]
+    added: dict[str, int]
+
+
+def load_vocabulary(path: str) -> Vocabulary:
+    """Reads a rank file, one base64 token and its id per line, and the added tokens of the JSON file beside it."""
     with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as file:
+        return Vocabulary(ranks, {token["content"]: token["id"] for token in json.load(file)["added_tokens"]})
 
 
 class WordIds(dict):
@@ -55,13 +66,14 @@ class WordIds(dict):
     than many short ones.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.encoding = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.space_led = np.zeros(max(ranks.values()) + 1, bool)
+    def __init__(self, vocabulary: Vocabulary):
+        ranks, added = vocabulary
+        self.encoding = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+        self.space_led = np.zeros(max(*ranks.values(), *added.values()) + 1, bool)
         self.space_led[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
 
     def whole(self, text: str) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4")
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4")
 
     def learn(self, words: list[str]) -> None:
         ids = self.whole(" " + " ".join(words))
@@ -157,14 +169,14 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]
     yield docs, texts
 
 
-def pack(documents: DataFrame, ranks: dict[bytes, int], capacity: int = CAPACITY) -> DataFrame:
+def pack(documents: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY) -> DataFrame:
     """One row per piece of every document, with its place in a packed sequence.
 
     Each document is its token ids followed by the end id. A null or empty
     text is the end id alone; a null ``doc_id`` is carried as it is, repeated
     rows are packed as often as they occur, and an empty table gives no rows.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(ranks)
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
     schema = pa.schema([(name, pa.int64()) for name in [c.split()[0] for c in PIECES.split(", ")]])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +205,7 @@ def pack(documents: DataFrame, ranks: dict[bytes, int], capacity: int = CAPACITY
     return texts.mapInArrow(place, PIECES)
 
 
-def default_vocabulary() -> dict[bytes, int]:
+def default_vocabulary() -> Vocabulary:
     """The 50k byte-level vocabulary of the folder that TOKENIZER_DIR names."""
     return load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
