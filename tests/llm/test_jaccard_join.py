@@ -51,6 +51,20 @@ def test_groups_match_brute_force(documents):
     assert got == brute_force(texts)
 
 
+def test_copies_that_resemble_only_the_original_are_linked(documents):
+    short, long = [[f"{kind}{i}" for i in range(n)] for kind, n in (("s", 9), ("l", 104))]
+    texts = [short, long]
+    for copy in range(60):
+        texts.append([*short, *(f"more{copy}_{i}" for i in range(1 if copy < 10 else 2))])
+        edited = list(long)
+        if copy < 20:
+            edited[10 + copy], edited[60 + copy] = f"edit{copy}", f"edit{copy}"
+        texts.append(edited if copy < 20 else [*long, *(f"end{copy}_{i}" for i in range(4 + copy % 12))])
+    texts = {i: " ".join(words) for i, words in enumerate(texts)}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(documents(list(texts.items()))).collect()}
+    assert got == brute_force(texts)
+
+
 def test_rows_without_id_and_repeated_rows(documents):
     text = " ".join(map(str, range(50)))
     rows = near_duplicates(documents([(5, text), (5, text), (None, text), (9, text), (None, "else")])).collect()

@@ -10,8 +10,10 @@ partition and every choice of two parts.
 Documents with equal sets are one node. Documents that share a signature are
 candidates. Few members are all compared; in a larger group each member is
 compared with the one that shares the most signatures, the centre of a cloud of
-copies. Two copies that are alike without being like the centre have changes in
-common, and meet in the smaller groups of those changes.
+copies. That links most of a cloud. Where members of a group are still in
+different components, every such pair is then judged by sketches that bound its
+similarity from above, and the pairs that may be similar are compared, nearest
+first, until none is left unchecked between two components.
 """
 
 from __future__ import annotations
@@ -39,8 +41,17 @@ SPARE = 0.08
 #: chance of 0.46, so all of them fail in fewer than 1 of a million cases. Sets of
 #: up to about 200 shingles need no more partitions and are never missed.
 MOST_PARTITIONS = 24
-#: Groups of up to so many nodes are compared completely.
+#: Groups of up to so many nodes are compared completely at once.
 SMALL_GROUP = 4
+#: Bits of a sketch. Each tells whether a set has an odd number of shingles there, so
+#: two sets differ in at least as many shingles as their sketches differ in bits.
+SKETCH_BITS = 1024
+#: Partners that a node is compared with in the first round after the centres, and the growth with each round.
+FIRST_PARTNERS, MORE_PARTNERS = 4, 16
+#: Members of a group that one task compares with the whole group.
+BLOCK = 20_000
+#: Pairs of sketches that are compared at a time.
+SKETCH_PAIRS = 1 << 16
 
 
 def shingle_sets(column: pa.Array, width: int = WIDTH) -> Iterator[tuple[int, np.ndarray]]:
@@ -58,6 +69,11 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mixed(shingles ^ mixed(order)).sum().astype(np.int64))
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    odd = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
 def band_of(size: int) -> int:
     return int(np.log2(size) / np.log2(BAND_RATIO) + 1e-9)
 
@@ -87,16 +103,16 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
 
 
 def _nodes(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and node of every document; node is null for texts without words."""
+    """doc_id, n_shingles, node and sketch of every document; node is null for texts without words."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(len(s), set_key(s) if len(s) else None) for _, s in shingle_sets(batch.column(1))]
-            sizes, keys = zip(*sets) if sets else ((), ())
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "node"])
+            sets = [(len(s), set_key(s) if len(s) else None, sketch(s)) for _, s in shingle_sets(batch.column(1))]
+            sizes, keys, sketches = zip(*sets) if sets else ((), (), ())
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(sketches, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "node", "sketch"])
 
-    return documents.select("doc_id", "text").mapInArrow(find, "doc_id bigint, n_shingles bigint, node bigint")
+    return documents.select("doc_id", "text").mapInArrow(find, "doc_id bigint, n_shingles bigint, node bigint, sketch binary")
 
 
 def _signature_rows(documents: DataFrame) -> DataFrame:
@@ -141,9 +157,8 @@ def _sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.mapInArrow(find, "node bigint, shingles array<bigint>").dropDuplicates(["node"])
 
 
-def candidate_pairs(rows: DataFrame) -> DataFrame:
-    """a, b: pairs of nodes with a common signature; linear in the size of every group."""
-    shared = freeze(rows_with_company(rows, "signature").distinct())
+def first_pairs(shared: DataFrame) -> DataFrame:
+    """a, b: all pairs of small groups, and every member of a larger one with its centre."""
     common = shared.groupBy("node").agg(F.count("*").alias("common"))
     by_signature = Window.partitionBy("signature")
     ranked = by_signature.orderBy(F.desc("common"), "node")
@@ -156,14 +171,65 @@ def candidate_pairs(rows: DataFrame) -> DataFrame:
     return partners.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def linked_nodes(documents: DataFrame, nodes: DataFrame) -> DataFrame:
-    """a, b: candidates whose exact Jaccard similarity reaches the bound."""
-    sizes = nodes.groupBy("node").agg(F.min("n_shingles").alias("size"))
-    small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    pairs = candidate_pairs(_signature_rows(documents))
-    for k in "ab":
-        pairs = pairs.join(sizes.select(F.col("node").alias(k), F.col("size").alias(f"size_{k}")), k)
-    pairs = freeze(pairs.where(OF_UNION * small >= LEAST_SHARED * large).select("a", "b"))
+def near_members(
+    roots: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, own: np.ndarray, most: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Positions of members in different components that may be similar, and whether the first has more such partners.
+
+    Members of the largest component are only partners, as each pair has a
+    member outside it. Each of the others in ``own`` gets its ``most`` nearest.
+    """
+    _, component, members = np.unique(roots, return_inverse=True, return_counts=True)
+    outside = np.flatnonzero(own & (component != members.argmax()))
+    step = max(1, SKETCH_PAIRS // len(roots))
+    for at in range(0, len(outside), step):
+        rows = outside[at : at + step]
+        apart = np.zeros((len(rows), len(roots)), np.int64)
+        for part in sketches.T:
+            apart += np.bitwise_count(part[rows, None] ^ part[None, :])
+        size, other = sizes[rows, None], sizes[None, :]
+        near = (OF_UNION + LEAST_SHARED) * apart <= (OF_UNION - LEAST_SHARED) * (size + other)
+        near &= OF_UNION * np.minimum(size, other) >= LEAST_SHARED * np.maximum(size, other)
+        near &= component[rows, None] != component[None, :]
+        more = near.sum(axis=1) > most
+        if more.any():
+            nearest = np.argpartition(np.where(near, apart, 1 << 40), most - 1, axis=1)[:, :most]
+            chosen = np.zeros_like(near)
+            np.put_along_axis(chosen, nearest, True, axis=1)
+            near &= chosen
+        row, partner = np.nonzero(near)
+        yield rows[row], partner, more[row]
+
+
+def open_pairs(shared: DataFrame, described: DataFrame, roots: DataFrame, most: int) -> DataFrame:
+    """a, b, more: pairs of larger groups that may be similar and lie in different components."""
+    members = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    size = F.count("*").alias("members")
+    groups = members.groupBy("signature").agg(size, F.min("root").alias("low"), F.max("root").alias("high"))
+    unsettled = groups.where((F.col("members") > SMALL_GROUP) & (F.col("low") != F.col("high")))
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    placed = members.join(unsettled.select("signature", blocks.alias("blocks")), "signature").join(described, "node")
+    dealt = placed.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    own = F.pmod(F.xxhash64("node"), "blocks") == F.col("block")
+    member = F.struct("node", "root", "size", "sketch", own.alias("own"))
+    gathered = dealt.groupBy("signature", "block").agg(F.collect_list(member).alias("members")).select("members")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group in batch.column(0):
+                node, root, size, sketches, own = (group.values.field(k) for k in range(5))
+                bits = np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(len(node), -1)
+                nodes, own = node.to_numpy(), own.to_numpy(zero_copy_only=False)
+                for a, b, more in near_members(root.to_numpy(), size.to_numpy(), bits, own, most):
+                    columns = [pa.array(np.minimum(nodes[a], nodes[b])), pa.array(np.maximum(nodes[a], nodes[b])), pa.array(more)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "more"])
+
+    pairs = gathered.mapInArrow(compare, "a bigint, b bigint, more boolean")
+    return pairs.groupBy("a", "b").agg(F.max("more").alias("more"))
+
+
+def similar_pairs(documents: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """a, b: the pairs whose exact Jaccard similarity reaches the bound."""
     named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = freeze(nodes.join(named, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
     sets = freeze(_sets(documents, wanted))
@@ -174,6 +240,28 @@ def linked_nodes(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     return both.withColumn("shared", shared).where(OF_UNION * F.col("shared") >= LEAST_SHARED * union).select("a", "b")
 
 
+def linked_nodes(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """node, root: the component of every node that is similar to another."""
+    described = nodes.groupBy("node").agg(F.min("n_shingles").alias("size"), F.first("sketch").alias("sketch"))
+    small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    shared = freeze(rows_with_company(_signature_rows(documents), "signature").distinct())
+    pairs = first_pairs(shared)
+    for k in "ab":
+        pairs = pairs.join(described.select(F.col("node").alias(k), F.col("size").alias(f"size_{k}")), k)
+    pairs = freeze(pairs.where(OF_UNION * small >= LEAST_SHARED * large).select("a", "b"))
+    links = freeze(similar_pairs(documents, nodes, pairs))
+    most, more = FIRST_PARTNERS, True
+    while more:
+        roots = components(links)
+        pairs = freeze(open_pairs(shared, described, roots, most))
+        more = not pairs.where("more").isEmpty()
+        if pairs.isEmpty():
+            return roots
+        links = freeze(links.unionByName(similar_pairs(documents, nodes, pairs.select("a", "b"))))
+        most *= MORE_PARTNERS
+    return components(links)
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id of every row; component_id is the smallest doc_id reachable by links.
 
@@ -184,7 +272,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """
     nodes = freeze(_nodes(documents))
     filled = nodes.where(F.col("node").isNotNull())
-    roots = components(linked_nodes(documents, filled))
+    roots = linked_nodes(documents, filled)
     first = filled.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     tied = first.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = tied.groupBy("root").agg(F.min("first_id").alias("component_id"), F.sum("copies").alias("members")).where("members > 1")
