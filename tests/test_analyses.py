@@ -13,7 +13,6 @@ from voteworth.operators.cleaning import clean_reviews, enrich_reviews, training
 from voteworth.operators.joins import priced_reviews
 from voteworth.plans import runs
 from voteworth.sources.tables import read_products, read_reviews, table_path
-from voteworth.sources.versions import latest_version
 
 
 def _clean(spark, folder):
@@ -95,9 +94,8 @@ def test_metrics_json_is_one_object(spark, sf0001):
     target = os.path.join(tempfile.mkdtemp(prefix="metrics-"), "metrics")
     reviews = read_reviews(spark, table_path(sf0001, "reviews"))
     row = train_evaluate_classifier(reviews, target).first().asDict()
-    folder = latest_version(spark, target).replace("file:", "")
-    parts = [p for p in os.listdir(folder) if p.startswith("part-")]
-    lines = open(os.path.join(folder, parts[0])).read().splitlines()
+    parts = [p for p in os.listdir(target) if p.startswith("part-")]
+    lines = open(os.path.join(target, parts[0])).read().splitlines()
     assert len(parts) == 1 and len(lines) == 1
     assert json.loads(lines[0])["test_rows"] == row["test_rows"]
 

@@ -8,7 +8,6 @@ import tempfile
 
 from voteworth.operators.quality import late_reviews, with_validation
 from voteworth.plans.jobs import validate_reviews
-from voteworth.sources.versions import read_latest
 
 SCHEMA = "review_id long, text string, rating double, timestamp long, ingested_at timestamp"
 T0 = 1_600_000_000_000
@@ -35,8 +34,8 @@ def test_validation_job_puts_each_review_in_one_table(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     folder = tempfile.mkdtemp(prefix="validate-")
     for _ in range(2):
-        quarantine = validate_reviews(df, os.path.join(folder, "clean"), os.path.join(folder, "q"))
-    clean = read_latest(spark, os.path.join(folder, "clean"))
+        quarantine = validate_reviews(df, folder)
+    clean = spark.read.parquet(os.path.join(folder, "clean"))
     assert [r.review_id for r in clean.collect()] == [1]
     assert [(r.review_id, r.reason) for r in quarantine.collect()] == [(2, "missing_text")]
 

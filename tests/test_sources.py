@@ -45,19 +45,18 @@ def test_report_csv_has_header_and_counts_rows(spark):
     df = spark.createDataFrame([(True, 5.0, 3), (None, 1.0, 2), (False, 4.0, 1)], "verified_purchase boolean, rating double, review_count long")
     target = os.path.join(tempfile.mkdtemp(prefix="csv-"), "report")
     assert sinks.write_report_csv(df, target, ["verified_purchase", "rating"]) == 3
-    version = os.path.join(target, "v=1")
-    part = [p for p in os.listdir(version) if p.startswith("part-")][0]
-    lines = open(os.path.join(version, part)).read().splitlines()
+    part = [p for p in os.listdir(target) if p.startswith("part-")][0]
+    lines = open(os.path.join(target, part)).read().splitlines()
     assert lines[0] == "verified_purchase,rating,review_count"
     assert lines[1:] == [",1.0,2", "false,4.0,1", "true,5.0,3"]
-    # A re-run writes a new version and leaves the first one in place.
-    assert sinks.write_report_csv(df, target, ["verified_purchase", "rating"]) == 3
-    assert sorted(os.listdir(target)) == ["v=1", "v=2"]
+    assert sinks.write_report_csv(df.limit(1), target, ["verified_purchase", "rating"]) == 1
+    assert spark.read.option("header", True).csv(target).count() == 1
 
 
-def test_half_written_target_is_landed_again(spark, sf0001):
+def test_existing_table_without_a_marker_stays_unless_overwritten(spark, sf0001):
     reviews = read_reviews(spark, table_path(sf0001, "reviews"))
     target = os.path.join(tempfile.mkdtemp(prefix="landing-"), "reviews")
     reviews.limit(10).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(target)
     assert not os.path.exists(os.path.join(target, "_SUCCESS"))
-    assert sinks.land_reviews(reviews, target).count() == reviews.count()
+    assert sinks.land_reviews(reviews, target).count() == 10
+    assert sinks.land_reviews(reviews, target, overwrite=True).count() == reviews.count()

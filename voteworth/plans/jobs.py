@@ -17,12 +17,13 @@ from voteworth.operators import trends as TR
 from voteworth.operators.catalogue import catalogue_from_dump, current_rows, merge_changes
 from voteworth.operators.cleaning import ENRICHED_COLUMNS, clean_reviews, dedupe_reviews, enrich_reviews, training_rows
 from voteworth.operators.joins import priced_reviews
-from voteworth.operators.quality import with_validation
+from voteworth.operators.quality import invalid_reason
 from voteworth.operators.ranking import equal_count_tiers
 from voteworth.operators.upsert import merge_latest
-from voteworth.sources.sinks import path_exists, write_json_row, write_reports_csv
+from voteworth.sources.outputs import OutputFolder, replace, replace_parquet
+from voteworth.sources.sinks import REPORT_ROW_SCHEMA, csv_row_counts, stage_reports_csv, write_json_row
 from voteworth.sources.tables import REVIEW_SCHEMA
-from voteworth.sources.versions import read_latest, versions, write_parquet_version
+from voteworth.sources.versions import exists, read_latest, versions, write_parquet_version
 from voteworth.workspace import freeze
 
 PRICE_ORDER = ["price_numeric", "review_id"]
@@ -66,7 +67,7 @@ def price_tiers(
 def build_enriched_reviews(reviews: DataFrame, target: str) -> DataFrame:
     """Write the cleaned, enriched review table and return it read back."""
     enriched = enrich_reviews(clean_reviews(reviews)).select(*ENRICHED_COLUMNS)
-    return write_parquet_version(enriched, target)
+    return replace_parquet(enriched, target)
 
 
 def build_priced_reviews(reviews: DataFrame, products: DataFrame, target: str) -> DataFrame:
@@ -78,25 +79,29 @@ def build_priced_reviews(reviews: DataFrame, products: DataFrame, target: str) -
         "review_id", "parent_asin", "product_title", "price", "price_numeric",
         "price_quartile", "is_helpful", "helpful_vote",
     )
-    return write_parquet_version(rows, target)
+    return replace_parquet(rows, target)
 
 
 def write_deduplicated_reviews(reviews: DataFrame, target: str) -> DataFrame:
     """Write one row per review id and return the table read back."""
-    return write_parquet_version(dedupe_reviews(reviews), target)
+    return replace_parquet(dedupe_reviews(reviews), target)
 
 
-def validate_reviews(reviews: DataFrame, clean_target: str, quarantine_target: str) -> DataFrame:
-    """Split reviews into a clean table and a quarantine with reasons.
+def validate_reviews(reviews: DataFrame, folder: str) -> DataFrame:
+    """Split reviews into ``<folder>/clean`` and ``<folder>/quarantine`` with reasons.
 
-    Both tables are written from the same checkpointed split, each as a new
-    version, so every review lands in exactly one of them; a restarted run
-    writes a complete new pair and readers take the newest completed one.
+    Copies of a review are equal, so each has one reason and lands in exactly
+    one of the tables. Both are replaced together: a run that stops and is
+    repeated leaves each review once. Returns the quarantine.
     """
-    checked = freeze(with_validation(reviews))
-    cols = [f.name for f in REVIEW_SCHEMA.fields if f.name in reviews.columns]
-    write_parquet_version(checked.where(F.col("reason").isNull()).select(*cols), clean_target)
-    return write_parquet_version(checked.where(F.col("reason").isNotNull()).select("review_id", "reason"), quarantine_target)
+    out = OutputFolder(reviews.sparkSession, folder)
+    known = F.coalesce(invalid_reason(), F.lit("valid"))
+    valid = reviews.where(known == "valid").select(*[f.name for f in REVIEW_SCHEMA.fields if f.name in reviews.columns])
+    dedupe_reviews(valid).write.parquet(out.staged("clean"))
+    invalid = reviews.select("review_id", known.alias("reason")).where("reason != 'valid'")
+    dedupe_reviews(invalid).write.parquet(out.staged("quarantine"))
+    out.publish()
+    return reviews.sparkSession.read.parquet(out.path("quarantine"))
 
 
 class VersionedTable:
@@ -123,16 +128,22 @@ class VersionedTable:
 
 
 def upsert_product_catalogue(products: DataFrame, changes: DataFrame, catalogue_path: str) -> DataFrame:
-    """Merge a change feed into the catalogue table and return the new state.
+    """Merge a change feed into the catalogue table and return its new rows.
 
-    The table starts from the dump the first time. Re-applying a feed
-    produces an equal new version.
+    The table at ``catalogue_path`` holds the current listings alone. The state
+    they come from, with records of deleted products, lies beside it as
+    ``<catalogue_path>_state``, and both are replaced together. The state starts
+    from the dump the first time; a feed that is applied again changes nothing.
     """
-    table = VersionedTable(products.sparkSession, catalogue_path)
-    if table.latest() is None:
-        table.write(catalogue_from_dump(products))
-    table.write(merge_changes(table.read(), changes))
-    return current_rows(table.read())
+    spark = products.sparkSession
+    folder, _, name = catalogue_path.rstrip("/").rpartition("/")
+    out, state = OutputFolder(spark, folder), f"{name}_state"
+    known = exists(spark, out.path(state))
+    before = spark.read.parquet(out.path(state)) if known else catalogue_from_dump(products)
+    merge_changes(before, changes).write.parquet(out.staged(state))
+    current_rows(spark.read.parquet(out.staged(state))).write.parquet(out.staged(name))
+    out.publish()
+    return spark.read.parquet(out.path(name))
 
 
 def merge_review_batches(
@@ -153,7 +164,7 @@ def merge_review_batches(
             raise ValueError("an empty table needs its initial rows")
         table.write(dedupe_reviews(initial))
     pending = batches
-    if path_exists(spark, log_path):
+    if exists(spark, log_path):
         # With a given schema, a log whose first write was interrupted reads as empty.
         done = spark.read.schema(batches.select(batch_col).schema).parquet(log_path)
         pending = batches.join(done, batch_col, "left_anti")
@@ -166,14 +177,8 @@ def merge_review_batches(
     return table.read()
 
 
-def export_dashboard_reports(reviews: DataFrame, products: DataFrame, folder: str) -> DataFrame:
-    """Write the seven dashboard reports as headed CSV files.
-
-    Reviews are cleaned and enriched once and written to the shared checkpoint
-    folder with the columns that the reports use.
-    Returns one row per report with the data rows written.
-    """
-    enriched = freeze(enrich_reviews(clean_reviews(reviews)).select(*REPORT_COLUMNS))
+def dashboard_reports(enriched: DataFrame, products: DataFrame, reviews: DataFrame) -> list[tuple]:
+    """Name, builder and row order of each of the seven dashboard reports."""
 
     def tiers():
         tiered = price_tiers(
@@ -181,7 +186,7 @@ def export_dashboard_reports(reviews: DataFrame, products: DataFrame, folder: st
         )
         return R.helpfulness_by_price_tier(tiered)
 
-    reports = [
+    return [
         ("rating_by_verified", lambda: R.rating_by_verified(enriched), ["verified_purchase", "rating"]),
         ("helpfulness_by_price_tier", tiers, ["price_quartile"]),
         ("temporal_trends", lambda: TR.temporal_trends(enriched), ["year_month"]),
@@ -190,16 +195,25 @@ def export_dashboard_reports(reviews: DataFrame, products: DataFrame, folder: st
         ("photo_impact", lambda: R.photo_impact(enriched).drop("avg_text_length"), ["has_images"]),
         ("yearly_satisfaction", lambda: R.yearly_satisfaction(enriched).drop("helpful_rate"), ["review_year"]),
     ]
-    return write_reports_csv(reports, folder)
 
 
-def train_evaluate_classifier(
-    reviews: DataFrame, metrics_target: str, seed: int = ML.SPLIT_SEED, extra_cols: list[str] | None = None
-) -> DataFrame:
-    """Train on 80% of reviews, score the held-out 20%, evaluate and save
-    the metrics as one JSON object. Returns that object as a one-row table."""
-    spark = reviews.sparkSession
-    rows = training_rows(clean_reviews(reviews))
+def export_dashboard_reports(reviews: DataFrame, products: DataFrame, folder: str) -> DataFrame:
+    """Write the seven dashboard reports as headed CSV files ``<folder>/<report>``.
+
+    Reviews are cleaned and enriched once and written to the shared checkpoint
+    folder with the columns that the reports use. A further run replaces the
+    reports. Returns one row per report with the data rows written.
+    """
+    spark, out = reviews.sparkSession, OutputFolder(reviews.sparkSession, folder)
+    enriched = freeze(enrich_reviews(clean_reviews(reviews)).select(*REPORT_COLUMNS))
+    names = stage_reports_csv(dashboard_reports(enriched, products, reviews), out)
+    out.publish()
+    return spark.createDataFrame(list(csv_row_counts(spark, folder, names).items()), REPORT_ROW_SCHEMA)
+
+
+def evaluate_classifier(clean: DataFrame, seed: int = ML.SPLIT_SEED, extra_cols: list[str] | None = None) -> DataFrame:
+    """Train on 80% of clean reviews and score the held-out 20%: one row of metrics."""
+    rows = training_rows(clean)
     if extra_cols:
         rows = ML.with_extra_features(rows)
     # Each review's part is a hash of its id. The tagged rows are written to
@@ -216,10 +230,47 @@ def train_evaluate_classifier(
         counts = M.metrics_from_counts(M.confusion_counts(scored)).first().asDict()
         auc = M.auc_metrics(scored, score="probability").first().asDict()
         test_rows = counts["tp"] + counts["tn"] + counts["fp"] + counts["fn"]
-        sizes = {"train_rows": train.count(), "test_rows": test_rows}
         # Three one-row results, put side by side.
-        values = {**sizes, **counts, **auc}
-        row = spark.createDataFrame([tuple(values[c] for c in METRIC_COLUMNS)], METRIC_SCHEMA)
-        return write_json_row(row, metrics_target)
+        values = {"train_rows": train.count(), "test_rows": test_rows, **counts, **auc}
+        return clean.sparkSession.createDataFrame([tuple(values[c] for c in METRIC_COLUMNS)], METRIC_SCHEMA)
     finally:
         scored.unpersist()
+
+
+def train_evaluate_classifier(
+    reviews: DataFrame, metrics_target: str, seed: int = ML.SPLIT_SEED, extra_cols: list[str] | None = None
+) -> DataFrame:
+    """Evaluate the classifier and save the metrics as one JSON object.
+
+    Returns that object, read back, as a one-row table.
+    """
+    spark = reviews.sparkSession
+    metrics = evaluate_classifier(clean_reviews(reviews), seed, extra_cols)
+    return spark.read.schema(METRIC_SCHEMA).json(replace(spark, metrics_target, lambda path: write_json_row(metrics, path)))
+
+
+def refresh_output_folder(reviews: DataFrame, products: DataFrame, folder: str) -> DataFrame:
+    """Everything a dashboard reads, written below one folder in one run.
+
+    Writes the tables ``reviews``, ``metadata`` and ``reviews_clean`` as Parquet,
+    the seven dashboard reports as CSV files with headers, and the classifier's
+    ``classification_metrics`` as one JSON object. All of them replace those of the
+    last run together, once all are complete; other files in the folder stay. The
+    clean table is written first, and reports and classifier read it back.
+
+    Returns ``output``, ``path`` relative to the folder, and ``row_count`` read
+    back from there.
+    """
+    spark, out = reviews.sparkSession, OutputFolder(reviews.sparkSession, folder)
+    reviews.write.parquet(out.staged("reviews"))
+    products.write.parquet(out.staged("metadata"))
+    raw, listed = (spark.read.parquet(out.staged(name)) for name in ("reviews", "metadata"))
+    enrich_reviews(clean_reviews(raw)).select(*ENRICHED_COLUMNS).write.parquet(out.staged("reviews_clean"))
+    clean = spark.read.parquet(out.staged("reviews_clean"))
+    reports = stage_reports_csv(dashboard_reports(clean, listed, raw), out)
+    write_json_row(evaluate_classifier(clean), out.staged("classification_metrics"))
+    out.publish()
+    counts = {name: spark.read.parquet(out.path(name)).count() for name in ("reviews", "metadata", "reviews_clean")}
+    counts |= csv_row_counts(spark, folder, reports)
+    counts["classification_metrics"] = spark.read.schema(METRIC_SCHEMA).json(out.path("classification_metrics")).count()
+    return spark.createDataFrame([(name, name, n) for name, n in counts.items()], "output string, path string, row_count long")

@@ -2,9 +2,10 @@
 
 Each function takes a session and the folder holding ``reviews.parquet``,
 ``product_meta.parquet`` and ``product_changes.parquet`` and returns the
-analysis as a DataFrame. Jobs that write tables put them in a fresh folder
-under the session's shared checkpoint folder and return what they wrote,
-read back.
+analysis as a DataFrame. Jobs that write tables or reports put them below
+``output``, where a further run replaces them, and return what they wrote, read
+back. Without ``output`` they use a fresh folder under the session's shared
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -55,58 +56,62 @@ def _enriched(spark: SparkSession, folder: str) -> DataFrame:
 # Landing, cleaning and building tables
 
 
-def land_reviews(spark: SparkSession, folder: str) -> DataFrame:
+def _output(spark: SparkSession, output: str | None, job: str) -> str:
+    return output or new_run_folder(spark, job)
+
+
+def land_reviews(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Land the raw review dump as a Parquet table, once."""
-    return sinks.land_reviews(_reviews(spark, folder), f"{new_run_folder(spark, 'land')}/reviews")
+    return sinks.land_reviews(_reviews(spark, folder), f"{_output(spark, output, 'land')}/reviews")
 
 
-def land_products(spark: SparkSession, folder: str) -> DataFrame:
+def land_products(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Land the catalogue dump as a Parquet table, once."""
-    return sinks.land_products(_products(spark, folder), f"{new_run_folder(spark, 'land')}/product_meta")
+    return sinks.land_products(_products(spark, folder), f"{_output(spark, output, 'land')}/product_meta")
 
 
-def dedupe_reviews(spark: SparkSession, folder: str) -> DataFrame:
+def dedupe_reviews(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the review table with one row per review id."""
-    return J.write_deduplicated_reviews(_reviews(spark, folder), f"{new_run_folder(spark, 'dedupe')}/reviews")
+    return J.write_deduplicated_reviews(_reviews(spark, folder), f"{_output(spark, output, 'dedupe')}/reviews")
 
 
-def build_enriched_reviews(spark: SparkSession, folder: str) -> DataFrame:
+def build_enriched_reviews(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the clean, enriched review table."""
-    return J.build_enriched_reviews(_reviews(spark, folder), f"{new_run_folder(spark, 'enriched')}/reviews")
+    return J.build_enriched_reviews(_reviews(spark, folder), f"{_output(spark, output, 'enriched')}/reviews")
 
 
-def build_priced_reviews(spark: SparkSession, folder: str) -> DataFrame:
+def build_priced_reviews(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write priced review rows with equal-count price tiers."""
     return J.build_priced_reviews(
-        _reviews(spark, folder), _products(spark, folder), f"{new_run_folder(spark, 'priced')}/reviews"
+        _reviews(spark, folder), _products(spark, folder), f"{_output(spark, output, 'priced')}/reviews"
     )
 
 
-def validate_reviews(spark: SparkSession, folder: str) -> DataFrame:
+def validate_reviews(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Split reviews into clean and quarantined tables; return the quarantine."""
-    run = new_run_folder(spark, "validate")
-    return J.validate_reviews(_reviews(spark, folder), f"{run}/clean", f"{run}/quarantine")
+    return J.validate_reviews(_reviews(spark, folder), _output(spark, output, "validate"))
 
 
-def upsert_product_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_product_catalogue(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Apply the change feed to the catalogue; return the merged catalogue."""
-    run = new_run_folder(spark, "catalogue")
-    merged = J.upsert_product_catalogue(_products(spark, folder), _changes(spark, folder), f"{run}/catalogue")
+    target = f"{_output(spark, output, 'catalogue')}/catalogue"
+    merged = J.upsert_product_catalogue(_products(spark, folder), _changes(spark, folder), target)
     return merged.select("parent_asin", "title", "price", "updated_at")
 
 
-def export_dashboard_reports(spark: SparkSession, folder: str) -> DataFrame:
+def export_dashboard_reports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the seven dashboard CSV reports; one row per report."""
-    return J.export_dashboard_reports(
-        _reviews(spark, folder), _products(spark, folder), new_run_folder(spark, "dashboard")
-    )
+    return J.export_dashboard_reports(_reviews(spark, folder), _products(spark, folder), _output(spark, output, "dashboard"))
 
 
-def train_evaluate_classifier(spark: SparkSession, folder: str) -> DataFrame:
+def train_evaluate_classifier(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Train, score and evaluate the text classifier; save the metrics as JSON."""
-    return J.train_evaluate_classifier(
-        _reviews(spark, folder), f"{new_run_folder(spark, 'classifier')}/metrics"
-    )
+    return J.train_evaluate_classifier(_reviews(spark, folder), f"{_output(spark, output, 'classifier')}/metrics")
+
+
+def refresh_output_folder(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write tables, dashboard reports and model metrics below one folder; list where each lies."""
+    return J.refresh_output_folder(_reviews(spark, folder), _products(spark, folder), _output(spark, output, "refresh"))
 
 
 # Reports over clean reviews

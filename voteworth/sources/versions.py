@@ -36,6 +36,18 @@ def rename(spark: SparkSession, path: str, to: str) -> None:
         raise OSError(f"could not rename {path} to {to}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, jvm = _fs(spark, path)
+    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(path))
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly under ``path``, sorted; none if it does not exist."""
+    fs, jvm = _fs(spark, path)
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(root)) if fs.exists(root) else []
+
+
 def _children(spark: SparkSession, path: str, prefix: str) -> list[tuple[str, str, bool]]:
     """(name, full path, completed) of the sub-folders named ``prefix...``."""
     fs, jvm = _fs(spark, path)
