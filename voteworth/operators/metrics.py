@@ -121,6 +121,25 @@ def auc_metrics(scored: DataFrame, score: str = "score", label: str = "label") -
     )
 
 
+def roc_area_by(scored: DataFrame, groups: list[str], score: str = "score", label: str = "label") -> DataFrame:
+    """Exact area under the ROC curve per group, for any number of groups in one sort.
+
+    Running totals go over all groups in order; what earlier groups added is taken
+    off again. The area is NULL where the labels hold only one class.
+    """
+    per_score = scored.groupBy(*groups, F.col(score).alias("threshold")).agg(
+        F.count_if(_pos(label)).alias("pos"), F.count_if(~_pos(label)).alias("neg")
+    )
+    points = with_running_totals(per_score, [*groups, F.col("threshold").desc()], ["pos", "neg"])
+    twice = F.sum((F.col("neg") * (2 * F.col("pos_cum") - F.col("pos"))).cast("decimal(38,0)"))
+    sums = points.groupBy(*groups).agg(
+        twice.alias("_twice"), F.sum("pos").alias("_p"), F.sum("neg").alias("_n"), F.min(F.col("pos_cum") - F.col("pos")).alias("_earlier")
+    )
+    own = F.col("_twice") - (2 * F.col("_earlier") * F.col("_n")).cast("decimal(38,0)")
+    area = F.try_divide(own.cast("double"), 2.0 * F.col("_p") * F.col("_n"))
+    return sums.select(*groups, area.alias("auc_roc"))
+
+
 def confusion_by_segment(pred: DataFrame, segments: list[str], label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Confusion counts, row count and accuracy per segment."""
     lab = F.col(label).cast("int")

@@ -31,6 +31,7 @@ from voteworth.operators.keywords import VOCAB_SIZE, fitted_vocabulary, term_fre
 
 SPLIT_SALT = "split"
 SPLIT_SEED = 42
+MAX_ITER = 20
 
 
 def split_part(
@@ -92,7 +93,7 @@ def train_classifier(
     train: DataFrame,
     extra_cols: list[str] | None = None,
     vocab_size: int = VOCAB_SIZE,
-    max_iter: int = 20,
+    max_iter: int = MAX_ITER,
     reg_param: float = 0.01,
 ) -> PipelineModel:
     """Fit keyword weights and a binomial logistic regression on ``train``.

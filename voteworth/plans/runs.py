@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voteworth.functions import columns as C
+from voteworth.operators import drivers as D
 from voteworth.operators import keywords as K
 from voteworth.operators import metrics as M
 from voteworth.operators import model as ML
@@ -21,6 +22,7 @@ from voteworth.operators import quality as Q
 from voteworth.operators import reports as R
 from voteworth.operators import sketches as S
 from voteworth.operators import trends as TR
+from voteworth.operators import tuning as TU
 from voteworth.operators.catalogue import apply_changes, catalogue_from_dump, product_prices as parse_prices
 from voteworth.operators.cleaning import clean_reviews, enrich_reviews, training_rows as fit_rows
 from voteworth.operators.joins import join_products, priced_reviews
@@ -28,8 +30,10 @@ from voteworth.operators.ranking import equal_count_tiers
 from voteworth.operators.sampling import sample_rows
 from voteworth.plans import jobs as J
 from voteworth.sources import sinks
+from voteworth.sources.outputs import replace
 from voteworth.sources.tables import read_changes, read_products, read_reviews, table_path
 from voteworth.streaming import reviews as ST
+from voteworth.streaming import scoring as SC
 from voteworth.workspace import freeze, new_run_folder
 
 
@@ -420,6 +424,33 @@ def score_reviews_with_extras(spark: SparkSession, folder: str) -> DataFrame:
     return _scored(spark, folder, ["text_length", "word_count"])
 
 
+def tune_classifier(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Choose the classifier's penalty and features on the training part, save it, and measure it on the rest."""
+    train, test = _parts(spark, folder)
+    choice = TU.choose_classifier(train)
+    replace(spark, f"{_output(spark, output, 'tuning')}/model", choice.model.save)
+    return TU.tuning_report(choice, test)
+
+
+#: Reviews that arrived before this moment train the model that scores the later ones.
+SCORED_FROM = "2023-01-01 00:00:00 UTC"
+
+
+def score_arriving_reviews(spark: SparkSession, folder: str, output: str | None = None, scored_from: str = SCORED_FROM) -> DataFrame:
+    """Train on the reviews at hand, save the model, and score later arrivals with it as they come in."""
+    run = _output(spark, output, "arrival-scores")
+    later = F.col("ingested_at") >= F.lit(scored_from).cast("timestamp")
+    model = SC.saved_classifier(clean_reviews(_reviews(spark, folder).where(~later)), f"{run}/model")
+    stream = ST.review_stream(spark, table_path(folder, "reviews")).where(later)
+    SC.score_arrivals(stream, model, f"{run}/scores", f"{run}/_checkpoint")
+    return SC.arrival_scores(spark, f"{run}/scores")
+
+
+def helpfulness_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """What makes a review helpful: the separate effect of length, rating, photos and verified purchase."""
+    return D.helpfulness_drivers(_clean(spark, folder))
+
+
 def helpfulness_model_metrics_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Confusion counts and accuracy of the held-out model per length bin and photo flag."""
     scored = _scored(spark, folder)

@@ -47,7 +47,8 @@ def review_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_P
     return reader.parquet(path)
 
 
-def _run(df: DataFrame, on_batch, checkpoint: str) -> None:
+def run_batches(df: DataFrame, on_batch, checkpoint: str) -> None:
+    """Hands everything that has arrived to ``on_batch``, from where the checkpoint left off."""
     query = (
         df.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint)
@@ -79,10 +80,11 @@ def ingest_reviews(stream: DataFrame, clean_table: str, quarantine_table: str, c
         finally:
             batch.unpersist()
 
-    _run(tagged, on_batch, checkpoint)
+    run_batches(tagged, on_batch, checkpoint)
 
 
-def _clean_unique(stream: DataFrame) -> DataFrame:
+def clean_unique(stream: DataFrame) -> DataFrame:
+    """Arriving clean reviews, each once."""
     kept = stream.where(F.col("text").isNotNull() & F.col("rating").isNotNull())
     return unique_reviews(kept).withColumns(
         {"helpful_vote": C.votes_or_zero(), "is_helpful": C.is_helpful()}
@@ -91,7 +93,7 @@ def _clean_unique(stream: DataFrame) -> DataFrame:
 
 def monthly_counts(stream: DataFrame, partials: str, late_table: str, checkpoint: str) -> None:
     """Per-batch monthly counts of on-time clean reviews; late rows set aside."""
-    rows = _clean_unique(stream).withColumn("_late", is_late())
+    rows = clean_unique(stream).withColumn("_late", is_late())
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -105,7 +107,7 @@ def monthly_counts(stream: DataFrame, partials: str, late_table: str, checkpoint
         finally:
             batch.unpersist()
 
-    _run(rows, on_batch, checkpoint)
+    run_batches(rows, on_batch, checkpoint)
 
 
 def merged_monthly_counts(spark: SparkSession, partials: str) -> DataFrame:
@@ -121,13 +123,13 @@ def merged_monthly_counts(spark: SparkSession, partials: str) -> DataFrame:
 
 def rating_counts(stream: DataFrame, partials: str, checkpoint: str) -> None:
     """Per-batch counts of clean reviews per (verified flag, rating)."""
-    rows = _clean_unique(stream)
+    rows = clean_unique(stream)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         part = batch.groupBy("verified_purchase", "rating").agg(F.count(F.lit(1)).alias("review_count"))
         _write_batch(part, partials, batch_id)
 
-    _run(rows, on_batch, checkpoint)
+    run_batches(rows, on_batch, checkpoint)
 
 
 def ingested_table(spark: SparkSession, table: str) -> DataFrame:
@@ -150,7 +152,7 @@ def product_counts(stream: DataFrame, partials: str, checkpoint: str) -> None:
     Each batch is pre-aggregated per product before its shuffle, so a
     product holding a large share of reviews is no hot spot.
     """
-    rows = _clean_unique(stream).where(F.col("parent_asin").isNotNull())
+    rows = clean_unique(stream).where(F.col("parent_asin").isNotNull())
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         part = batch.groupBy("parent_asin").agg(
@@ -161,7 +163,7 @@ def product_counts(stream: DataFrame, partials: str, checkpoint: str) -> None:
         )
         _write_batch(part, partials, batch_id)
 
-    _run(rows, on_batch, checkpoint)
+    run_batches(rows, on_batch, checkpoint)
 
 
 def merged_product_counts(spark: SparkSession, partials: str) -> DataFrame:
