@@ -43,18 +43,28 @@ def test_token_scores_match_brute_force(spark, documents, folder_of, monkeypatch
         assert row.score < 0
 
 
-def model_of(documents, texts):
-    return lm.fit(lm.corpus_counts(documents(list(enumerate(texts)))))
-
-
-def opened(model):
-    for level in model.trie:
-        level.open()
-    return model.trie
-
-
-def test_bytes_after_any_context_share_all_probability(documents):
-    trie = opened(model_of(documents, made_up(50)))
+def trie_of(texts):
+    """A plain trie over all bytes of the texts."""
+    codes = [lm.byte_grams(c)[0] for c in text_chunks(pa.array(texts, pa.string()))]
+    return lm.build_trie(lm.levels_of(*np.unique(np.concatenate([np.zeros(0, np.uint64), *codes]), return_counts=True)))
+
+
+@pytest.mark.parametrize("common, at_once", [(1 << 21, 1_000_000), (50, 100)])
+def test_scores_equal_those_of_a_plain_trie_over_all_training_bytes(documents, monkeypatch, common, at_once):
+    """Also where most contexts are rare and are coded in many parts."""
+    monkeypatch.setattr(lm, "COMMON_GRAMS", common)
+    monkeypatch.setattr(lm, "CODED_GRAMS", at_once)
+    texts = [*made_up(60), "Quite other words: xyz!", "", None, "long " * 50_000]
+    trie = trie_of(texts[:40])
+    rows = list(enumerate(texts))
+    got = {r.doc_id: r.score for r in lm.score_texts(documents(rows), documents(rows[:40])).collect()}
+    for i, text in rows:
+        codes = np.concatenate([lm.byte_grams(c)[0] for c in text_chunks(pa.array([text], pa.string()))])
+        assert got[i] == pytest.approx(lm.code_lengths(trie, codes).sum(), rel=1e-9)
+
+
+def test_bytes_after_any_context_share_all_probability():
+    trie = trie_of(made_up(50))
     contexts = [b"\0\0\0\0", b" tar", b"enmo", b"zzzz", b"zzmo", b"\xc3\xa9n\n", b"zz\xc3\xa9"]
     for context in contexts:
         lead = int.from_bytes(context[-4:], "big") << 8
@@ -67,9 +77,9 @@ def bits_per_byte(trie, texts):
     return -lm.code_lengths(trie, codes).sum() / math.log10(2) / len(codes)
 
 
-def test_more_training_text_predicts_unseen_text_better(documents):
+def test_more_training_text_predicts_unseen_text_better():
     unseen = made_up(40, seed=2)
-    little, much, none = (opened(model_of(documents, made_up(n))) for n in (2, 200, 0))
+    little, much, none = (trie_of(made_up(n)) for n in (2, 200, 0))
     assert bits_per_byte(much, unseen) < bits_per_byte(little, unseen) < bits_per_byte(none, unseen) == pytest.approx(8)
 
 

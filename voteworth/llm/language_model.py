@@ -5,6 +5,11 @@ whole tokens. The byte counts form a trie of contexts. A byte is coded in the
 longest context that knows it; each context that does not is left by an escape
 whose share grows with the number of different bytes seen there, and bytes that
 a longer context could have coded are excluded from the shorter ones.
+
+What a byte costs depends on it and its four preceding bytes alone. So each distinct run
+of five bytes is coded once, together with all runs that share its inner context, and
+texts look the results up: common ones in a table that every task has, all others in a
+join. No context is left out, however rare it is.
 """
 
 from __future__ import annotations
@@ -22,9 +27,11 @@ from voteworth.llm.words import Texts, text_chunks, word_bounds, word_hashes
 from voteworth.workspace import freeze
 
 ORDER = 4
-#: Contexts and tokens that make up less than one in so many are rare. No more than that many can be common.
-COMMON_GRAMS = 1 << 20
+#: Byte runs and tokens that make up less than one in so many are rare. No more than that many can be common.
+COMMON_GRAMS = 1 << 21
 COMMON_TOKENS = 1 << 21
+#: Distinct byte runs that are coded at a time, or all with the same two bytes before the last.
+CODED_GRAMS = 1_000_000
 FOLDS, FOLD = 7, 2
 GRAMS, TOKENS = 0, 1
 #: Distinct keys that a task holds before it passes its counts on.
@@ -68,8 +75,8 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
 
 
-def corpus_counts(documents: DataFrame) -> DataFrame:
-    """kind, key, count: byte and token counts of all texts. Tasks add up what they read before it is shuffled."""
+def _task_counts(documents: DataFrame) -> DataFrame:
+    """kind, key, met: byte runs and tokens of all texts. Tasks add up what they read before it is shuffled."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = {kind: [] for kind in (GRAMS, TOKENS)}
@@ -78,7 +85,7 @@ def corpus_counts(documents: DataFrame) -> DataFrame:
             keys, counts = _summed(*(np.concatenate(x) for x in zip(*held[kind])))
             held[kind] = []
             columns = [pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.astype(np.int64)), pa.array(counts)]
-            return pa.RecordBatch.from_arrays(columns, names=["kind", "key", "count"])
+            return pa.RecordBatch.from_arrays(columns, names=["kind", "key", "met"])
 
         for batch in batches:
             for texts in text_chunks(batch.column(0)):
@@ -92,8 +99,13 @@ def corpus_counts(documents: DataFrame) -> DataFrame:
             if held[kind]:
                 yield emit(kind)
 
-    rows = documents.select("text").mapInArrow(count, "kind int, key bigint, count bigint")
-    return rows.groupBy("kind", "key").agg(F.sum("count").alias("count"))
+    return documents.select("text").mapInArrow(count, "kind int, key bigint, met bigint")
+
+
+def corpus_counts(training: DataFrame, others: DataFrame) -> DataFrame:
+    """kind, key, count, met: how often each byte run and token occurs in training texts, and in all."""
+    rows = _task_counts(training).withColumn("count", F.col("met")).unionByName(_task_counts(others).withColumn("count", F.lit(0)))
+    return rows.groupBy("kind", "key").agg(F.sum("count").alias("count"), F.sum("met").alias("met"))
 
 
 class Lookup:
@@ -136,9 +148,15 @@ class Level:
     excluded: np.ndarray
 
     def open(self) -> None:
+        """Prepares lookups."""
         self.gram_rows, self.context_rows = Lookup(self.grams), Lookup(self.contexts)
 
 
+def levels_of(grams: np.ndarray, counts: np.ndarray, lengths: range = range(ORDER + 1)) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length of context, the sorted byte runs that end the given ones, with their counts."""
+    return [_summed(grams & np.uint64((1 << 8 * (k + 1)) - 1), counts) for k in lengths]
+
+
 def build_trie(levels: list[tuple[np.ndarray, np.ndarray]]) -> list[Level]:
     """Levels from the shortest context to the longest, each from its sorted grams and their counts."""
     trie: list[Level] = []
@@ -152,6 +170,7 @@ def build_trie(levels: list[tuple[np.ndarray, np.ndarray]]) -> list[Level]:
         size = len(contexts)
         total, excluded = (np.bincount(row, weights=w, minlength=size) for w in (counts, shorter))
         trie.append(Level(grams, counts, contexts, total, np.bincount(row, minlength=size).astype(float), excluded))
+        trie[-1].open()
     return trie
 
 
@@ -181,95 +200,128 @@ def code_lengths(trie: list[Level], codes: np.ndarray) -> np.ndarray:
     return out
 
 
-@dataclass
-class Model:
-    """The trie, the counts of common tokens, and the size of the training text in tokens."""
+def coded_grams(counts: DataFrame) -> DataFrame:
+    """key, gain: log10 probability of the last byte of every distinct run after the bytes before it.
+
+    Runs meet by the two bytes before the last, so all their longer contexts are whole.
+    The two shortest kinds of context have at most 65,536 runs in all and are sent to
+    every task.
+    """
+    grams = counts.where(F.col("kind") == GRAMS).select("key", "count")
+    ends = grams.where("count > 0").groupBy((F.col("key") % (1 << 16)).alias("key")).agg(F.sum("count").alias("count")).toArrow()
+    short = levels_of(ends["key"].to_numpy().astype(np.uint64), ends["count"].to_numpy(), range(2))
+    inner = (F.shiftright("key", 8) % (1 << 16)).alias("inner")
+
+    def code(keys: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
+        codes = keys.astype(np.uint64)
+        trie = build_trie(short + levels_of(codes[seen > 0], seen[seen > 0], range(2, ORDER + 1)))
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(code_lengths(trie, codes))], names=["key", "gain"])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            if size >= CODED_GRAMS:
+                inner, keys, seen = (np.concatenate([b.column(k).to_numpy() for b in held]) for k in range(3))
+                whole = int(np.searchsorted(inner, inner[-1]))
+                if whole:
+                    yield code(keys[:whole], seen[:whole])
+                held = [pa.RecordBatch.from_arrays([pa.array(x[whole:]) for x in (inner, keys, seen)], names=batch.schema.names)]
+                size = held[0].num_rows
+        if size:
+            yield code(*(np.concatenate([b.column(k).to_numpy() for b in held]) for k in (1, 2)))
+
+    placed = grams.select(inner, "key", "count").repartition("inner").sortWithinPartitions("inner")
+    return placed.mapInArrow(scan, "key bigint, gain double")
 
-    trie: list[Level]
-    common: np.ndarray
-    common_counts: np.ndarray
-    train_tokens: int
-    vocabulary: int
 
+@dataclass
+class Common:
+    """What frequent byte runs or tokens add to a score, and which of them the training texts hold."""
 
-def fit(counts: DataFrame) -> Model:
-    """Reads a model off the counts of the whole corpus; only common contexts and tokens reach the driver."""
-    totals = {r.kind: r for r in counts.groupBy("kind").agg(F.sum("count").alias("n"), F.count("*").alias("v")).collect()}
-    size = {kind: totals[kind].n if kind in totals else 0 for kind in (GRAMS, TOKENS)}
+    keys: np.ndarray
+    gain: np.ndarray
+    known: np.ndarray
 
-    def common(rows: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-        table = rows.where(F.col("count") >= least).toArrow()
-        keys, values = (table.column(c).to_numpy() for c in ("key", "count"))
-        order = np.argsort(keys.astype(np.uint64))
-        return keys.astype(np.uint64)[order], values[order]
 
-    grams, levels = counts.where(F.col("kind") == GRAMS), []
-    for k in range(ORDER + 1):
-        ends = grams.groupBy((F.col("key") % (1 << 8 * (k + 1))).alias("key")).agg(F.sum("count").alias("count"))
-        levels.append(common(ends, size[GRAMS] / COMMON_GRAMS))
-    words = common(counts.where(F.col("kind") == TOKENS).select("key", "count"), size[TOKENS] / COMMON_TOKENS)
-    return Model(build_trie(levels), *words, size[TOKENS], totals[TOKENS].v if TOKENS in totals else 0)
+def _common(values: DataFrame, kind: int, one_in: int) -> Common:
+    """At most ``one_in`` rows reach the driver."""
+    rows = values.where(F.col("kind") == kind)
+    met = rows.agg(F.sum("met")).first()[0] or 0
+    table = rows.where(F.col("met") >= met / one_in).select("key", "gain", "known").toArrow()
+    keys, gain, known = (table.column(c).to_numpy() for c in ("key", "gain", "known"))
+    return Common(keys.astype(np.uint64), np.append(gain, 0.0), np.append(known, 0))
 
 
 SCORED = (
-    "doc_id bigint, row bigint, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>"
+    "doc_id bigint, row bigint, n_tokens bigint, n_known bigint, base_score double, score double, "
+    "rare_grams array<bigint>, rare_tokens array<bigint>"
 )
 
 
-def _score_rows(documents: DataFrame, model: Model) -> DataFrame:
-    """Scores of every text, but for its rare tokens, which are listed."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def _score_rows(documents: DataFrame, grams: Common, words: Common) -> DataFrame:
+    """Scores of every text, but for its rare byte runs and tokens, which are listed."""
+    shared = documents.sparkSession.sparkContext.broadcast((grams, words))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        for level in own.trie:
-            level.open()
-        table, logs = Lookup(own.common), np.log10(np.append(own.common_counts, 0) + 1.0)
+        tables = [(own, Lookup(own.keys)) for own in shared.value]
         for batch in batches:
             for texts in text_chunks(batch.column(2)):
-                codes, begins = byte_grams(texts)
-                score = np.add.reduceat(code_lengths(own.trie, codes), begins)
-                words, first = tokens(texts)
-                found = table.find(words)
-                known, many = found >= 0, np.diff(np.append(first, len(words)))
-                gained = np.add.reduceat(np.where(known, logs[found], 0), first)
-                base = gained - many * np.log10(own.train_tokens + own.vocabulary + 1)
-                rare = np.append(0, np.cumsum(~known))[np.append(first, len(words))]
-                rare_words = pa.array(words[~known].astype(np.int64))
+                sums, lists = [], []
+                for (own, table), (keys, first) in zip(tables, (byte_grams(texts), tokens(texts))):
+                    found = table.find(keys)
+                    rare, edges = found < 0, np.append(first, len(keys))
+                    sums.append((np.diff(edges), np.add.reduceat(own.known[found], first), np.add.reduceat(own.gain[found], first)))
+                    offsets = pa.array(np.append(0, np.cumsum(rare))[edges], pa.int32())
+                    lists.append(pa.ListArray.from_arrays(offsets, pa.array(keys[rare].astype(np.int64))))
+                (_, _, gained), (many, known, base) = sums
                 rows = slice(texts.first_row, texts.first_row + len(texts))
-                columns = [
-                    batch.column(0)[rows], batch.column(1)[rows], pa.array(many), pa.array(np.add.reduceat(known.astype(np.int64), first)),
-                    pa.array(base), pa.array(score), pa.ListArray.from_arrays(pa.array(rare, pa.int32()), rare_words),
-                ]
+                columns = [batch.column(0)[rows], batch.column(1)[rows], *map(pa.array, (many, known, base, gained)), *lists]
                 yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in SCORED.split(", ")])
 
     numbered = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
     return numbered.mapInArrow(score, SCORED)
 
 
-def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
+def score_texts(documents: DataFrame, training: DataFrame, others: DataFrame | None = None) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score, score of every row of ``documents``.
 
     ``score`` is the byte model's log10 probability of the lower-cased text,
     ``base_score`` that of its tokens by their smoothed shares. Null is an empty
-    text, which still has its end. Without training text all bytes are equally
-    likely. Rare tokens meet their counts in a join, so the vocabulary may grow
-    without bound.
+    text, which still has its end. Repeated rows count and are scored each; an
+    empty table gives no rows. Without training text all bytes are equally
+    likely. ``others`` may name the documents that are not among the training
+    texts, which saves counting the rest twice.
     """
-    counts = freeze(corpus_counts(training))
-    model = fit(counts)
-    scored = freeze(_score_rows(documents, model))
-    rare = scored.select("row", F.explode("rare").alias("key")).groupBy("row", "key").agg(F.count("*").alias("times"))
-    met = rare.join(counts.where(F.col("kind") == TOKENS).select("key", "count"), "key")
-    gained = met.groupBy("row").agg(F.sum("times").alias("rare_known"), F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("gained"))
-    joined = scored.drop("rare").join(gained, "row", "left")
+    counts = freeze(corpus_counts(training, documents if others is None else others))
+    known = (F.col("count") > 0).cast("bigint").alias("known")
+    words = counts.where(F.col("kind") == TOKENS)
+    size = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count_if(F.col("count") > 0).alias("v")).first()
+    bytes_ = counts.where(F.col("kind") == GRAMS).join(coded_grams(counts), "key").select("kind", "key", "met", "gain", F.lit(0).cast("bigint").alias("known"))
+    values = freeze(bytes_.unionByName(words.select("kind", "key", "met", F.log10(F.col("count") + 1.0).alias("gain"), known)))
+    scored = freeze(_score_rows(documents, _common(values, GRAMS, COMMON_GRAMS), _common(values, TOKENS, COMMON_TOKENS)))
+    rare = [
+        scored.select("row", F.lit(kind).alias("kind"), F.explode(column).alias("key"))
+        for kind, column in ((GRAMS, "rare_grams"), (TOKENS, "rare_tokens"))
+    ]
+    times = rare[0].unionByName(rare[1]).groupBy("row", "kind", "key").agg(F.count("*").alias("times"))
+
+    def total(kind: int, value: str):
+        return F.sum(F.when(F.col("kind") == kind, F.col("times") * F.col(value)))
+
+    met = times.join(values.drop("met"), ["kind", "key"]).groupBy("row").agg(
+        total(TOKENS, "known").alias("more_known"), total(TOKENS, "gain").alias("more_base"), total(GRAMS, "gain").alias("more")
+    )
+    joined = scored.drop("rare_grams", "rare_tokens").join(met, "row", "left")
+    smallest = F.col("n_tokens") * F.log10(F.lit(float(size.n + size.v + 1)))
     return joined.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("gained", F.lit(0.0))).alias("base_score"),
-        "score",
+        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        F.lit(size.n).cast("bigint").alias("train_tokens"),
+        (F.col("base_score") + F.coalesce("more_base", F.lit(0.0)) - smallest).alias("base_score"),
+        (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
     )
 
 
@@ -277,5 +329,5 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Probabilities of every document under a model of all documents that are not held out."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     apart = held_out("doc_id", FOLDS, FOLD)
-    scored = score_texts(documents, documents.where(~apart))
+    scored = score_texts(documents, documents.where(~apart), documents.where(apart))
     return scored.select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
