@@ -4,6 +4,10 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
+import pytest
+
+from voteworth.llm import jaccard_join
 from voteworth.llm.components import components
 from voteworth.llm.jaccard_join import near_duplicates
 
@@ -51,7 +55,19 @@ def test_groups_match_brute_force(documents):
     assert got == brute_force(texts)
 
 
-def test_copies_that_resemble_only_the_original_are_linked(documents):
+@pytest.mark.parametrize("small, large", [(4, 5), (8, 10), (9, 11), (12, 15), (20, 25), (40, 50)])
+def test_sets_at_the_least_similarity_always_share_a_signature(small, large):
+    draw = np.random.default_rng(small)
+    for _ in range(2000):
+        shingles = np.unique(draw.integers(0, 1 << 63, large, dtype=np.uint64))
+        part = np.sort(draw.permutation(shingles)[:small])
+        assert np.isin(jaccard_join.signatures(part), jaccard_join.signatures(shingles)).any()
+
+
+@pytest.mark.parametrize("block", [jaccard_join.BLOCK, 9])
+def test_copies_that_resemble_only_the_original_are_linked(documents, monkeypatch, block):
+    """Also where a group is so large that its members meet in blocks."""
+    monkeypatch.setattr(jaccard_join, "BLOCK", block)
     short, long = [[f"{kind}{i}" for i in range(n)] for kind, n in (("s", 9), ("l", 104))]
     texts = [short, long]
     for copy in range(60):
@@ -65,6 +81,13 @@ def test_copies_that_resemble_only_the_original_are_linked(documents):
     assert got == brute_force(texts)
 
 
+def test_very_long_texts_are_compared_whole(documents):
+    words = [f"w{i}" for i in range(200_000)]
+    near, other = [*words[:190_000], *(f"x{i}" for i in range(10_000))], [*words[:100_000], *(f"y{i}" for i in range(100_000))]
+    got = near_duplicates(documents([(i, " ".join(x)) for i, x in enumerate((words, near, other))])).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(0, 0), (1, 0), (2, 2)]
+
+
 def test_rows_without_id_and_repeated_rows(documents):
     text = " ".join(map(str, range(50)))
     rows = near_duplicates(documents([(5, text), (5, text), (None, text), (9, text), (None, "else")])).collect()

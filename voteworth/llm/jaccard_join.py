@@ -39,8 +39,11 @@ BAND_RATIO = 2
 SPARE = 0.08
 #: Partitions whose signatures are used. At 80 % similarity each one agrees with a
 #: chance of 0.46, so all of them fail in fewer than 1 of a million cases. Sets of
-#: up to about 200 shingles need no more partitions and are never missed.
+#: up to about 200 shingles need no more partitions.
 MOST_PARTITIONS = 24
+#: In smaller sets, two parts of a partition are often both empty and tell nothing. Sets
+#: of up to so many shingles therefore have signatures of their own as well.
+SMALL_SET = 25
 #: Groups of up to so many nodes are compared completely at once.
 SMALL_GROUP = 4
 #: Bits of a sketch. Each tells whether a set has an odd number of shingles there, so
@@ -48,7 +51,7 @@ SMALL_GROUP = 4
 SKETCH_BITS = 1024
 #: Partners that a node is compared with in the first round after the centres, and the growth with each round.
 FIRST_PARTNERS, MORE_PARTNERS = 4, 16
-#: Members of a group that one task compares with the whole group.
+#: Members of a group in one block. A task compares two blocks at a time.
 BLOCK = 20_000
 #: Pairs of sketches that are compared at a time.
 SKETCH_PAIRS = 1 << 16
@@ -78,11 +81,26 @@ def band_of(size: int) -> int:
     return int(np.log2(size) / np.log2(BAND_RATIO) + 1e-9)
 
 
+def small_set_signatures(shingles: np.ndarray) -> np.ndarray:
+    """All pairs of a small set's first few hashes.
+
+    Similar sets have the first two of their common hashes among those few, as
+    neither set has more than a fifth of its hashes to itself.
+    """
+    size = len(shingles)
+    least = -(-size * LEAST_SHARED // OF_UNION)
+    if not 2 <= least < size + (size * OF_UNION // LEAST_SHARED > size):
+        return np.zeros(0, np.uint64)
+    low, high = np.triu_indices(min(size, size - least + 2), 1)
+    first = np.sort(mixed(shingles))
+    return mixed(first[low] + mixed(first[high]))
+
+
 def signatures(shingles: np.ndarray) -> np.ndarray:
     """Signatures of a set in its size band, and in the next if a similar set can lie there."""
     size = len(shingles)
     bands = {band_of(size), band_of(max(size, size * OF_UNION // LEAST_SHARED))}
-    found = []
+    found = [small_set_signatures(shingles)] if size <= SMALL_SET else []
     for band in bands:
         largest = BAND_RATIO ** (band + 1) - 1
         k = 2 * largest * (OF_UNION - LEAST_SHARED) // (OF_UNION + LEAST_SHARED)
@@ -172,15 +190,16 @@ def first_pairs(shared: DataFrame) -> DataFrame:
 
 
 def near_members(
-    roots: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, own: np.ndarray, most: int
+    roots: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, sides: np.ndarray, most: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Positions of members in different components that may be similar, and whether the first has more such partners.
 
+    A pair has a member on either side; ``sides`` tells for both sides who is there.
     Members of the largest component are only partners, as each pair has a
-    member outside it. Each of the others in ``own`` gets its ``most`` nearest.
+    member outside it. Each of the others gets its ``most`` nearest.
     """
     _, component, members = np.unique(roots, return_inverse=True, return_counts=True)
-    outside = np.flatnonzero(own & (component != members.argmax()))
+    outside = np.flatnonzero(component != members.argmax())
     step = max(1, SKETCH_PAIRS // len(roots))
     for at in range(0, len(outside), step):
         rows = outside[at : at + step]
@@ -191,6 +210,7 @@ def near_members(
         near = (OF_UNION + LEAST_SHARED) * apart <= (OF_UNION - LEAST_SHARED) * (size + other)
         near &= OF_UNION * np.minimum(size, other) >= LEAST_SHARED * np.maximum(size, other)
         near &= component[rows, None] != component[None, :]
+        near &= (sides[0, rows, None] & sides[1][None, :]) | (sides[1, rows, None] & sides[0][None, :])
         more = near.sum(axis=1) > most
         if more.any():
             nearest = np.argpartition(np.where(near, apart, 1 << 40), most - 1, axis=1)[:, :most]
@@ -209,18 +229,20 @@ def open_pairs(shared: DataFrame, described: DataFrame, roots: DataFrame, most:
     unsettled = groups.where((F.col("members") > SMALL_GROUP) & (F.col("low") != F.col("high")))
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     placed = members.join(unsettled.select("signature", blocks.alias("blocks")), "signature").join(described, "node")
-    dealt = placed.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    own = F.pmod(F.xxhash64("node"), "blocks") == F.col("block")
-    member = F.struct("node", "root", "size", "sketch", own.alias("own"))
-    gathered = dealt.groupBy("signature", "block").agg(F.collect_list(member).alias("members")).select("members")
+    # Every block of a group meets every other, and itself, so no task holds more than two.
+    block = F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")
+    dealt = placed.select("signature", "node", "root", "size", "sketch", block, F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
+    member = F.struct("node", "root", "size", "sketch", (F.col("block") <= F.col("other")).alias("left"), (F.col("block") >= F.col("other")).alias("right"))
+    meeting = dealt.groupBy("signature", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    gathered = meeting.agg(F.collect_list(member).alias("members")).select("members")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for group in batch.column(0):
-                node, root, size, sketches, own = (group.values.field(k) for k in range(5))
+                node, root, size, sketches, *sides = (group.values.field(k) for k in range(6))
                 bits = np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(len(node), -1)
-                nodes, own = node.to_numpy(), own.to_numpy(zero_copy_only=False)
-                for a, b, more in near_members(root.to_numpy(), size.to_numpy(), bits, own, most):
+                nodes, sides = node.to_numpy(), np.stack([side.to_numpy(zero_copy_only=False) for side in sides])
+                for a, b, more in near_members(root.to_numpy(), size.to_numpy(), bits, sides, most):
                     columns = [pa.array(np.minimum(nodes[a], nodes[b])), pa.array(np.maximum(nodes[a], nodes[b])), pa.array(more)]
                     yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "more"])
 
