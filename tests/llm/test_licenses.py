@@ -56,3 +56,8 @@ def test_empty_table_and_clashing_columns(spark, documents):
     assert scan(documents([])).count() == 0
     clash = spark.createDataFrame([(1, "cc by nc", "old", 5)], "doc_id bigint, text string, notices string, n_words int")
     assert [(r.n_words, r.notices[0].label) for r in scan(clash).collect()] == [(3, "cc-by-nc")]
+
+
+def test_large_ids_stay_exact_beside_nulls(documents):
+    big = (1 << 53) + 1
+    assert {r.doc_id for r in scan(documents([(big, "cc by nc"), (None, "text")])).collect()} == {big, None}

@@ -90,3 +90,12 @@ def test_without_labels_or_documents(spark, documents, folder_of):
     none = spark.createDataFrame([], LABELS)
     got = toxicity.score_documents(spark, folder_of(documents=documents([(1, "a b")]), labels=none)).collect()
     assert [(r.doc_id, r.score, r.predicted) for r in got] == [(1, 0.0, 0)]
+
+
+def test_clashing_column_and_empty_table(spark):
+    model = toxicity.train(["a clean text", "a vile text"] * 3, [0, 1] * 3)
+    rows = spark.createDataFrame([("old", 1, "a vile text"), (None, 2, None)], "toxicity string, doc_id long, text string")
+    got = {r.doc_id: r.toxicity for r in toxicity.score(rows, model).collect()}
+    assert got[2] == 0 and 0 < got[1] <= 1
+    assert toxicity.score(rows.limit(0), model).count() == 0
+    assert toxicity.score(rows, model, "own").select("toxicity").collect()[0][0] == "old"

@@ -33,6 +33,8 @@ def test_payloads_come_back(spark, tmp_path):
     archives = warc.write_warc(pages, f"file://{tmp_path}/archives").cache()
     back = {r.page_id: bytes(r.payload) for r in warc.read_warc(archives).collect()}
     assert back == {i: bytes(p) for i, _, p, _, _ in rows}
+    stored = next((tmp_path / "archives").iterdir()).read_bytes()
+    assert all(record.startswith(b"WARC/1.1") for record in warc.read_archive(io.BytesIO(stored)))
 
 
 def test_pages_beyond_one_archive_are_kept(spark, tmp_path):
@@ -79,5 +81,28 @@ def test_archive_without_dictionary_is_read():
     assert list(warc.read_archive(io.BytesIO(data))) == [record]
 
 
+def test_archives_of_other_writers_are_read(spark, tmp_path):
+    """Compressed dictionary, random record ids, a record about the archive, and an encoded page; made up for the test."""
+    head = "WARC/1.0\r\nWARC-Type: {}\r\nWARC-Record-ID: <urn:uuid:{}>\r\nWARC-Date: 2020-01-01T00:00:00Z\r\nContent-Type: {}\r\nContent-Length: {}\r\n\r\n"
+    page = b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\nContent-Length: 7\r\n\r\nunpacked page"
+    blocks = [("warcinfo", "a-1", "application/warc-fields", b"software: other\r\n"), ("response", "b-2", "application/http; msgtype=response", page)]
+    records = [head.format(kind, uid, media, len(block)).encode() + block + b"\r\n\r\n" for kind, uid, media, block in blocks]
+    dictionary = zstandard.train_dictionary(2000, [b"%d some sample text %d" % (i, i * i) for i in range(2000)])
+    packed = zstandard.ZstdCompressor().compress(dictionary.as_bytes())
+    frames = [zstandard.ZstdCompressor(dict_data=dictionary).compress(r) for r in records]
+    (tmp_path / "other.warc.zst").write_bytes(struct.pack("<II", warc.DICTIONARY_MAGIC, len(packed)) + packed + b"".join(frames))
+    got = warc.read_warc(spark.createDataFrame([(f"file://{tmp_path}/other.warc.zst",)], "path string")).collect()
+    assert [(r.page_id, r.record_type, r.record_id, bytes(r.payload)) for r in got] == [
+        (None, "warcinfo", "urn:uuid:a-1", blocks[0][3]), (None, "response", "urn:uuid:b-2", b"unpacked page")
+    ]
+
+
+def test_large_ids_stay_exact_beside_nulls(spark, folder_of):
+    big = (1 << 53) + 1
+    folder = folder_of(pages=spark.createDataFrame([(big, None, "same"), (big + 2, None, "same"), (None, None, "other")], PAGES))
+    got = {r.page_id: r.refers_to for r in warc.archive_pages(spark, folder).collect()}
+    assert got == {big: None, big + 2: big, None: None}
+
+
 def test_empty_table(spark, folder_of):
     assert warc.archive_pages(spark, folder_of(pages=spark.createDataFrame([], PAGES))).count() == 0

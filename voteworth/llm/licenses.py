@@ -13,7 +13,7 @@ from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +37,9 @@ _FOLD = bytes.maketrans(
 )
 
 MATCHES = "array<struct<label: string, first_word: bigint, last_word: bigint, errors: int, found: string>>"
+_MATCHES = pa.list_(
+    pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("last_word", pa.int64()), ("errors", pa.int32()), ("found", pa.string())])
+)
 
 
 @dataclass
@@ -106,18 +109,20 @@ def scan(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> Data
     words and no notices. Repeated rows are scanned each. Other columns are
     kept, but for ``text``.
     """
-    texts = documents.drop("n_words", "notices")
+    kept = documents.drop("n_words", "notices")
+    others = [name for name in kept.columns if name != "text"]
 
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = [Notice(*notice) for notice in notices]
         names = ["label", "first_word", "last_word", "errors", "found"]
         for batch in batches:
-            found = [scan_text(text or "", known) for text in batch["text"]]
+            found = [scan_text(text or "", known) for text in batch.column("text").to_pylist()]
             rows = [[dict(zip(names, match)) for match in matches] for _, matches in found]
-            yield batch.drop(columns="text").assign(n_words=[n for n, _ in found], notices=rows)
+            columns = [*(batch.column(name) for name in others), pa.array([n for n, _ in found], pa.int64()), pa.array(rows, _MATCHES)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*others, "n_words", "notices"])
 
-    schema = texts.drop("text").withColumns({"n_words": F.lit(0).cast("bigint"), "notices": F.array().cast(MATCHES)}).schema
-    return texts.mapInPandas(add, schema)
+    schema = kept.drop("text").withColumns({"n_words": F.lit(0).cast("bigint"), "notices": F.array().cast(MATCHES)}).schema
+    return kept.mapInArrow(add, schema)
 
 
 def scan_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -140,8 +140,8 @@ class Network:
     def _run(self, side: str, x: np.ndarray, mask: np.ndarray, keep: list | None = None) -> np.ndarray:
         """Hidden states, time first. Gates are update, reset and candidate; padding leaves the state as it is."""
         h = HIDDEN
-        wh, state = self.p[side + "h"], np.zeros((x.shape[1], h), np.float32)
-        states = np.empty((*x.shape[:2], h), np.float32)
+        wh, state = self.p[side + "h"], np.zeros((x.shape[1], h), self.p[side + "h"].dtype)
+        states = np.empty((*x.shape[:2], h), state.dtype)
         into = x @ self.p[side + "x"] + self.p[side + "b"]
         for t in range(len(x)) if side == "f" else reversed(range(len(x))):
             from_state = state @ wh
@@ -285,18 +285,23 @@ def training_sample(documents: DataFrame, labels: DataFrame, rows: dict[int, int
     return [row.text for row in found], [row.toxic for row in found]
 
 
-def score(documents: DataFrame, model: Model) -> DataFrame:
-    """Adds ``toxicity``, from 0 to 1, to every row; null and wordless texts get 0."""
+def score(documents: DataFrame, model: Model, column: str = "toxicity") -> DataFrame:
+    """Adds ``column``, from 0 to 1, to every row; null and wordless texts get 0.
+
+    Repeated rows are scored each, and an empty table stays empty. A column that
+    already has that name is replaced.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    schema = documents.withColumn("toxicity", F.lit(0.0)).schema
+    kept = documents.drop(column)
+    schema = kept.withColumn(column, F.lit(0.0)).schema
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = [shared.value.scores(texts) for texts in text_chunks(batch.column("text"))]
             values = np.concatenate([np.zeros(0), *scores]).astype(np.float64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], names=[*batch.schema.names, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], names=[*batch.schema.names, column])
 
-    return documents.drop("toxicity").mapInArrow(add, schema)
+    return kept.mapInArrow(add, schema)
 
 
 def train_on(documents: DataFrame, labels: DataFrame) -> Model:

@@ -3,7 +3,8 @@
 An archive starts with a skippable frame that holds the compression dictionary,
 followed by one Zstandard frame per WARC record. The reader loads the
 dictionary, decodes frame after frame, and checks headers, lengths and digests,
-so it never holds more than one record.
+so it never holds more than one record. It also reads archives of other writers,
+with compressed dictionaries, other record ids and records that are no pages.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ import uuid
 from collections.abc import Iterator
 from typing import BinaryIO
 
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
@@ -28,6 +28,7 @@ from voteworth.llm.native import sent_if_small
 from voteworth.workspace import freeze, new_run_folder
 
 DICTIONARY_MAGIC = 0x184D2A5D
+ZSTD_MAGIC = b"\x28\xb5\x2f\xfd"
 VERSION = "WARC/1.1"
 CAPTURED_AT = "2024-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -39,7 +40,7 @@ READ_BYTES = 1 << 20
 
 RECORDS = (
     "page_id bigint, url string, payload_bytes bigint, payload_digest string, "
-    "record_type string, refers_to bigint, payload binary"
+    "record_type string, refers_to bigint, payload binary, record_id string"
 )
 
 
@@ -56,8 +57,9 @@ def _uri(page_id: int | None) -> str:
 
 
 def _page_id(uri: str | None) -> int | None:
+    """The page behind a record id; none for ids that other writers gave."""
     number = (uri or "").removeprefix(f"<{RECORD_URI}").removesuffix(">")
-    return int(number) if number else None
+    return int(number) if number.isdecimal() else None
 
 
 def _header(lines: list[tuple[str, str]]) -> bytes:
@@ -87,7 +89,7 @@ def encode_record(page_id: int | None, url: str | None, payload: bytes, refers_t
 
 def _split_header(data: bytes, first: str) -> tuple[dict[str, str], bytes]:
     head, found, rest = data.partition(b"\r\n\r\n")
-    version, *lines = head.decode().split("\r\n")
+    version, *lines = head.decode("utf-8", "replace").split("\r\n")
     if not found or not version.startswith(first):
         raise ArchiveError(f"header starts with {version[:20]!r}")
     pairs = [line.partition(":") for line in lines]
@@ -96,28 +98,47 @@ def _split_header(data: bytes, first: str) -> tuple[dict[str, str], bytes]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}, rest
 
 
+def _payload(header: dict[str, str], block: bytes) -> tuple[bytes, int | None]:
+    """The payload of a block and the length that its HTTP header states, if it has one."""
+    if not header.get("content-type", "").startswith("application/http") or not block:
+        return block, None
+    http, payload = _split_header(block, "" if header["warc-type"] == "request" else "HTTP/")
+    stated = http.get("content-length", "")
+    encoded = {"content-encoding", "transfer-encoding"} & http.keys()
+    return payload, int(stated) if stated.isdecimal() and not encoded else None
+
+
 def decode_record(data: bytes) -> tuple:
-    """Checks one record and returns it as a row of RECORDS."""
-    header, rest = _split_header(data, VERSION)
+    """Checks one record and returns it as a row of RECORDS.
+
+    Records that are no HTTP messages, such as ``warcinfo``, have their whole block
+    as payload. A payload must match its SHA-1 digest and stated length where the
+    record has them.
+    """
+    header, rest = _split_header(data, "WARC/1.")
     missing = {"warc-type", "warc-record-id", "warc-date", "content-length"} - header.keys()
     if missing:
         raise ArchiveError(f"header lacks {', '.join(sorted(missing))}")
     length = int(header["content-length"])
     if len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
         raise ArchiveError(f"{header['warc-record-id']}: block is not {length} bytes")
-    http, payload = _split_header(rest[:length], "HTTP/")
-    digest, size = header.get("warc-payload-digest", "").removeprefix("sha1:"), int(http["content-length"])
+    payload, stated = _payload(header, rest[:length])
     revisit = header["warc-type"] == "revisit"
-    if not revisit and (len(payload) != size or payload_digest(payload) != digest):
-        raise ArchiveError(f"{header['warc-record-id']}: payload does not match its length and digest")
+    algorithm, _, digest = header.get("warc-payload-digest", "").partition(":")
+    if not revisit:
+        own = payload_digest(payload)
+        if stated not in (None, len(payload)) or (algorithm == "sha1" and len(digest) == len(own) and digest != own):
+            raise ArchiveError(f"{header['warc-record-id']}: payload does not match its length and digest")
+        digest = own
     return (
         _page_id(header["warc-record-id"]),
         header.get("warc-target-uri"),
-        size,
-        digest,
+        stated if revisit else len(payload),
+        digest or None,
         header["warc-type"],
         _page_id(header.get("warc-refers-to")) if revisit else None,
         None if revisit else payload,
+        header["warc-record-id"].strip("<>"),
     )
 
 
@@ -161,6 +182,8 @@ def read_archive(source: BinaryIO) -> Iterator[bytes]:
         data = source.read(size)
         if len(data) != size:
             raise ArchiveError("dictionary frame is cut off")
+        if data.startswith(ZSTD_MAGIC):
+            data = zstandard.ZstdDecompressor().decompressobj().decompress(data)
         dictionary, data = zstandard.ZstdCompressionDict(data), b""
     unpacker = zstandard.ZstdDecompressor(dict_data=dictionary)
     while data or (data := source.read(READ_BYTES)):
@@ -188,7 +211,7 @@ def write_warc(pages: DataFrame, folder: str, limit: int = ARCHIVE_BYTES) -> Dat
         records = (encode_record(*(v.as_py() for v in row)) for b in batches for row in zip(*b.columns))
         for record in records:
             name = f"{uuid.uuid4().hex}.warc.zst"
-            with store.open_output_stream(posixpath.join(root, name)) as out:
+            with store.open_output_stream(posixpath.join(root, name), compression=None) as out:
                 count = write_archive(out, itertools.chain([record], records), limit)
             yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "records": [count]})
 
@@ -202,28 +225,24 @@ def read_warc(archives: DataFrame, payloads: bool = True) -> DataFrame:
     Without ``payloads`` the payload is checked but not returned.
     """
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = [column.split()[0] for column in RECORDS.split(", ")]
-        for path in (path for batch in batches for path in batch["path"]):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path.as_py() for batch in batches for path in batch.column(0)):
             store, name = fs.FileSystem.from_uri(path)
             rows, size = [], 0
-            with store.open_input_stream(name) as source:
+            with store.open_input_stream(name, compression=None) as source:
                 for record in read_archive(source):
-                    row = decode_record(record)
-                    rows.append(row if payloads else (*row[:-1], None))
+                    row = dict(zip(schema.names, decode_record(record)))
+                    rows.append(row if payloads else row | {"payload": None})
                     size += len(record) if payloads else 200
                     if size >= 8 << 20:
-                        yield _frame(rows, names)
+                        yield pa.RecordBatch.from_pylist(rows, schema)
                         rows, size = [], 0
             if rows:
-                yield _frame(rows, names)
-
-    return archives.select("path").mapInPandas(read, RECORDS)
-
+                yield pa.RecordBatch.from_pylist(rows, schema)
 
-def _frame(rows: list[tuple], names: list[str]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=names)
-    return frame.astype({"page_id": "Int64", "refers_to": "Int64"})
+    kinds = {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary()}
+    schema = pa.schema([(name, kinds[kind]) for name, kind in (column.split() for column in RECORDS.split(", "))])
+    return archives.select("path").mapInArrow(read, RECORDS)
 
 
 def mark_revisits(pages: DataFrame) -> DataFrame:
@@ -254,4 +273,4 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
     archives = freeze(write_warc(mark_revisits(pages), f"{new_run_folder(spark, 'warc')}"))
     spread = archives.repartition(max(1, archives.count()))
-    return read_warc(spread, payloads=False).drop("url", "payload")
+    return read_warc(spread, payloads=False).drop("url", "payload", "record_id")
