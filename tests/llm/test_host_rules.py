@@ -44,6 +44,25 @@ def test_failing_host_takes_its_clean_documents_and_others_stay(documents):
     assert kept[5000] and not kept[5001] and kept[5003]
 
 
+def test_hosts_full_of_symbols_or_repeated_lines_are_rejected(documents):
+    """The documents pass the base rules; one in five of each host is clean."""
+    clean = " ".join(f"word{i}" for i in range(60))
+    symbols = " ".join(f"word{i}#" for i in range(60))
+    lines = "\n".join([clean, *["more"] * 9])
+    texts = {"symbols": symbols, "lines": lines, "good": clean}
+    rows = [(100 * k + i, clean if i % 5 == 0 else text, "en", host) for k, (host, text) in enumerate(texts.items()) for i in range(100)]
+    got = {r.doc_id: r for r in judge(documents(rows)).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert [i for i, r in got.items() if r.kept] == [i for i in got if i >= 200]
+
+
+def test_failure_rate_by_hand(spark):
+    """Two hosts of 10 with 2 and 6 failures: mean 0.4, spread 0.04, chance 0.024, so a prior of 14 documents."""
+    rows = [("a", i < 2) for i in range(10)] + [("b", i < 6) for i in range(10)]
+    rates = {r.host: r.failure_rate for r in host_rates(spark.createDataFrame(rows, "host string, base_failed boolean")).collect()}
+    assert abs(rates["a"] - (2 + 0.4 * 14) / 24) < 1e-9 and abs(rates["b"] - (6 + 0.4 * 14) / 24) < 1e-9
+
+
 def test_small_hosts_shrink_more(spark):
     rows = [("a", i < 20) for i in range(100)] + [("b", i < 80) for i in range(100)] + [("tiny", True)]
     rates = {r.host: r for r in host_rates(spark.createDataFrame(rows, "host string, base_failed boolean")).collect()}
