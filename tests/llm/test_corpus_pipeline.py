@@ -51,3 +51,19 @@ def test_each_decision_takes_effect(spark, corpus, tmp_path):
 def test_run_packs_what_is_left(spark, corpus):
     packed = corpus_pipeline.run(spark, corpus[0])
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == {*range(80, 300), 400, 401, None} - {201, 220}
+
+
+def test_empty_tables_and_own_columns(spark, folder_of):
+    schema = "toxicity string, doc_id bigint, component_id int, text string, rows int, source string"
+    rows = [("own", i, 7, f"document number {i} " + " ".join(f"w{i}x{k}" for k in range(70)), 1, None) for i in range(4)]
+    labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
+    benchmark = spark.createDataFrame([], "item_id bigint, text string")
+    folder = folder_of(labels=labels, benchmark=benchmark)
+    full = spark.createDataFrame([*rows, (None, None, None, None, None, None)], schema)
+    for docs in (full, full.limit(0)):
+        kept = docs
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            kept = stage(spark, kept, folder)
+            assert kept.columns == docs.columns and kept.exceptAll(docs).count() == 0 and kept.count() == docs.count()
+        packed = corpus_pipeline.STAGES[-1][1](spark, kept, folder)
+        assert (packed.count() > 0) == (docs.count() > 0)
