@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from voteworth.operators.ranking import equal_count_tiers, with_rank, with_running_totals
+from voteworth.operators.ranking import equal_count_tiers, equal_count_tiers_by_value, with_rank, with_running_totals
 
 
 def _ntile(df, order, groups=()):
@@ -55,3 +56,12 @@ def test_running_totals_match_window(spark):
     w = Window.orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
     got = got.withColumn("ep", F.sum("pos").over(w)).withColumn("en", F.sum("neg").over(w))
     assert got.where((F.col("pos_cum") != F.col("ep")) | (F.col("neg_cum") != F.col("en"))).count() == 0
+
+
+@pytest.mark.parametrize("rows", [0, 1, 3, 10, 3001])
+@pytest.mark.parametrize("price", ["5.0", "id % 97", "IF(id % 3 = 0, 19.99, id % 97)", "id * 1.5"])
+def test_tiers_from_counts_per_price_match_ntile(spark, rows, price):
+    df = spark.range(rows).select((F.col("id") * 7 % 3001).alias("review_id"), F.expr(price).cast("double").alias("price"))
+    got = equal_count_tiers_by_value(df.repartition(5), "price", ["review_id"])
+    assert got.count() == rows
+    assert _ntile(got, ["price", "review_id"]).where(F.col("tier") != F.col("expected")).count() == 0

@@ -111,12 +111,13 @@ def test_export_writes_seven_headed_reports(spark, sf0001):
     assert counts["helpfulness_by_rating"] == R.helpfulness_by_rating(clean).count()
     assert counts["temporal_trends"] == TR.temporal_trends(clean).count()
     assert counts["helpfulness_by_price_tier"] == 4
-    version = os.path.join(folder, "photo_impact", "v=1")
-    part = [p for p in os.listdir(version) if p.startswith("part-")][0]
-    header = open(os.path.join(version, part)).readline().strip()
+    report = os.path.join(folder, "photo_impact")
+    part = [p for p in os.listdir(report) if p.startswith("part-")][0]
+    header = open(os.path.join(report, part)).readline().strip()
     assert header == "has_images,helpful_rate,avg_helpful_votes,review_count"
     again = {r.report: r.row_count for r in J.export_dashboard_reports(reviews, products, folder).collect()}
     assert again == counts
+    assert spark.read.option("header", True).csv(report).count() == 2
 
 
 @pytest.mark.parametrize(

@@ -27,9 +27,6 @@ from voteworth.functions import columns as C
 
 VOCAB_SIZE = 5000
 ALL = "all"
-# Hash buckets for the first phase of the vocabulary top-k; the second phase
-# sorts at most TOP_K_BUCKETS * (vocab_size + 1) rows per scope.
-TOP_K_BUCKETS = 32
 
 
 def review_tokens(docs: DataFrame, text: str = "text", key: str = "review_id") -> DataFrame:
@@ -79,24 +76,25 @@ def scoped_statistics(
     return per_scope.groupBy("scope", "term").agg(*aggs)
 
 
-def scoped_vocabulary(stats: DataFrame, vocab_size: int = VOCAB_SIZE) -> DataFrame:
-    """Per scope, the ``vocab_size`` most frequent terms (ties by term) with
-    their 0-based ``term_index``, ``n_docs`` and ``idf = ln((N+1)/(df+1))``.
+def most_frequent(stats: DataFrame, vocab_size: int = VOCAB_SIZE) -> DataFrame:
+    """The ``vocab_size`` most frequent terms of one scope (ties by term), and its document-count row.
+
+    Every task that holds statistics keeps its own best terms, and only those
+    meet: terms are not shuffled again.
+    """
+    return stats.orderBy(F.col("_docs_row").desc(), F.col("total_count").desc(), F.col("term").asc()).limit(vocab_size + 1)
+
+
+def scoped_vocabulary(stats: DataFrame) -> DataFrame:
+    """The ``most_frequent`` terms of each scope with their 0-based
+    ``term_index``, ``n_docs`` and ``idf = ln((N+1)/(df+1))``.
 
     The document-count row is ranked first in each scope, so one ranking
     yields both the vocabulary and the counts; N is then read with a window
     over those few rows per scope.
     """
-    order = [F.col("_docs_row").desc(), F.col("total_count").desc(), F.col("term").asc()]
-    # Two-phase top-k: the best terms of each hash bucket first (bucket-sized
-    # sorts in parallel), then the best of those per scope, so no task sorts
-    # a scope's whole term list.
-    bucketed = stats.withColumn("_bucket", F.pmod(F.xxhash64("term"), F.lit(TOP_K_BUCKETS)))
-    first = Window.partitionBy("scope", "_bucket").orderBy(*order)
-    candidates = bucketed.withColumn("_p1", F.row_number().over(first)).where(F.col("_p1") <= vocab_size + 1)
-    by_count = Window.partitionBy("scope").orderBy(*order)
-    ranked = candidates.drop("_bucket", "_p1").withColumn("_pos", F.row_number().over(by_count))
-    ranked = ranked.where(F.col("_pos") <= vocab_size + 1)
+    by_count = Window.partitionBy("scope").orderBy(F.col("_docs_row").desc(), F.col("total_count").desc(), F.col("term").asc())
+    ranked = stats.withColumn("_pos", F.row_number().over(by_count))
     per_scope = Window.partitionBy("scope")
     extra = [c for c in stats.columns if c not in ("scope", "term", "total_count", "doc_freq", "_docs_row")]
     counted = ranked.select(
@@ -123,7 +121,7 @@ def idf_weights(docs: DataFrame, vocab_size: int = VOCAB_SIZE, text: str = "text
     N counts every fitted document, including those with no vocabulary term.
     """
     stats = scoped_statistics(docs, F.array(F.lit(ALL)), text)
-    return scoped_vocabulary(stats, vocab_size).select("term_index", "term", "total_count", "doc_freq", "idf")
+    return scoped_vocabulary(most_frequent(stats, vocab_size)).select("term_index", "term", "total_count", "doc_freq", "idf")
 
 
 def term_counts(docs: DataFrame, vocab_size: int = VOCAB_SIZE, text: str = "text") -> DataFrame:
@@ -147,7 +145,7 @@ def term_helpfulness(docs: DataFrame, vocab_size: int = VOCAB_SIZE) -> DataFrame
     helpful share and its lift over the overall helpful share.
     """
     stats = scoped_statistics(docs, F.array(F.lit(ALL)), helpful="is_helpful")
-    vocab = scoped_vocabulary(stats, vocab_size)
+    vocab = scoped_vocabulary(most_frequent(stats, vocab_size))
     rate = F.col("helpful_docs") / F.col("doc_freq")
     share = F.col("scope_helpful_docs") / F.col("n_docs")
     return vocab.select(
@@ -175,8 +173,11 @@ def keyword_report(docs: DataFrame, top_n: int = 20, vocab_size: int = VOCAB_SIZ
         F.sum("doc_freq").cast("bigint").alias("doc_freq"),
         F.max("_docs_row").alias("_docs_row"),
     ).select(F.lit(ALL).alias("scope"), "term", "total_count", "doc_freq", "_docs_row")
-    stats = by_label.unionByName(overall)
-    vocab = scoped_vocabulary(stats, vocab_size)
+    # Read through an aggregate, the label is compared after the statistics are
+    # complete, so that all three scopes share them.
+    scope = F.when(F.col("_docs_row").isNotNull(), F.col("scope"))
+    parts = [most_frequent(by_label.where(scope == name), vocab_size) for name in ("helpful", "unhelpful")]
+    vocab = scoped_vocabulary(parts[0].unionByName(parts[1]).unionByName(most_frequent(overall, vocab_size)))
     by_idf = Window.partitionBy("scope").orderBy(F.col("idf").desc(), F.col("term_index").asc())
     ranked = vocab.withColumn("rank", F.row_number().over(by_idf).cast("int"))
     return ranked.where(F.col("rank") <= top_n).select("scope", "rank", "term", "idf").orderBy("scope", "rank")

@@ -129,6 +129,41 @@ def equal_count_tiers(
     ).drop("_rank", "_size")
 
 
+def equal_count_tiers_by_value(
+    df: DataFrame, value: str, then: Sequence[str | Column], tiers: int = 4, tier_col: str = "tier"
+) -> DataFrame:
+    """``equal_count_tiers`` ordered by ``value`` and ``then``, for values that many rows share.
+
+    Rows are counted per value, and running totals over the values tell which
+    tier each one falls in. Only the rows of a value that a boundary cuts, at most
+    ``tiers`` - 1 values, are ranked one by one. ``value`` may not be NULL.
+    """
+    rows = freeze(df)
+    placed = with_running_totals(rows.groupBy(value).agg(F.count(F.lit(1)).alias("_n")), [value], ["_n"])
+    before, size = F.col("_n_cum") - F.col("_n"), F.col("_n_total")
+    placed = placed.select(
+        value, before.alias("_before"), "_n_total",
+        tier_of_rank(before + 1, size, tiers).alias("_first"), tier_of_rank(F.col("_n_cum"), size, tiers).alias("_last"),
+    )
+    # One row per tier that a value starts in; a tier's last value is the only one that can reach beyond it.
+    cut = F.max(F.when(F.col("_first") < F.col("_last"), F.struct(value, "_before")))
+    starts = placed.groupBy("_first").agg(F.min(value).alias("start"), cut.alias("cut"), F.max("_n_total").alias("size")).orderBy("_first").collect()
+    if not starts:
+        return rows.withColumn(tier_col, F.lit(None).cast("int"))
+    tier = F.lit(starts[0]["_first"])
+    for start in starts[1:]:
+        tier = F.when(F.col(value) >= F.lit(start["start"]), F.lit(start["_first"])).otherwise(tier)
+    cuts = {start["cut"][value]: start["cut"]["_before"] for start in starts if start["cut"]}
+    if not cuts:
+        return rows.withColumn(tier_col, tier)
+    on_cut = F.col(value).isin(*cuts)
+    ranked = with_rank(rows.where(on_cut), then, [value], "_rank", "_size")
+    earlier = F.coalesce(*[F.when(F.col(value) == F.lit(v), F.lit(n)) for v, n in cuts.items()])
+    own = tier_of_rank(F.col("_rank") + earlier, F.lit(starts[0]["size"]), tiers)
+    cut_rows = ranked.withColumn(tier_col, own).drop("_rank", "_size")
+    return rows.where(~on_cut).withColumn(tier_col, tier).unionByName(cut_rows)
+
+
 def with_running_totals(
     df: DataFrame,
     order_by: Sequence[str | Column],

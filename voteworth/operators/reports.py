@@ -320,55 +320,45 @@ def unmatched_products(enriched: DataFrame, products: DataFrame) -> DataFrame:
     return per_product.join(listed, "parent_asin", "left_anti")
 
 
-def dataset_profile(raw: DataFrame, products: DataFrame, clean: DataFrame) -> DataFrame:
+def dataset_profile(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """One row of table sizes and shares.
 
-    Joined and priced row counts are those of the left join of clean
-    reviews to listings (a key listed twice counts twice), computed from
-    per-product counts on both sides: reviews and listings are each reduced
-    to one row per product first, so no review-level join is needed and a
-    hot product is just one row. Everything is then tagged, unioned and
-    reduced by one global aggregate.
+    Reviews are read and de-duplicated once: copies are equal, so rows grouped
+    by id and the few traits that count give both the copies and the reviews.
+    Joined and priced row counts are those of the left join of clean reviews to
+    listings (a key listed twice counts twice). Both sides are reduced to one row
+    per product first, so no review-level join is needed and a hot product is
+    just one row.
     """
-    per_product = clean.groupBy("parent_asin").agg(F.count(F.lit(1)).alias("_n"))
+    once = reviews.select(
+        "review_id",
+        "parent_asin",
+        (F.col("text").isNotNull() & F.col("rating").isNotNull()).alias("_clean"),
+        F.coalesce("verified_purchase", F.lit(False)).alias("_verified"),
+        (C.is_helpful("helpful_vote") == 1).alias("_helpful"),
+    ).groupBy("review_id", "parent_asin", "_clean", "_verified", "_helpful").agg(F.count(F.lit(1)).alias("_copies"))
+    per_product = once.groupBy("parent_asin").agg(
+        F.sum("_copies").alias("_raw"),
+        F.count_if("_clean").alias("_n"),
+        F.count_if(F.col("_clean") & F.col("_verified")).alias("_verified"),
+        F.count_if(F.col("_clean") & F.col("_helpful")).alias("_helpful"),
+    )
     listings = products.groupBy("parent_asin").agg(
         F.count(F.lit(1)).alias("_listings"),
         F.count_if(C.parse_price("price").isNotNull()).alias("_priced"),
     )
-    joined = per_product.join(listings, "parent_asin", "left")
-    none = F.lit(None)
-    parts = [
-        raw.select(F.lit("raw").alias("_t"), none.cast("boolean").alias("_a"), none.cast("boolean").alias("_b"),
-                   none.cast("bigint").alias("_w"), none.cast("bigint").alias("_pw")),
-        products.select(F.lit("products").alias("_t"), none.cast("boolean").alias("_a"), none.cast("boolean").alias("_b"),
-                        none.cast("bigint").alias("_w"), none.cast("bigint").alias("_pw")),
-        clean.select(
-            F.lit("clean").alias("_t"),
-            F.coalesce(F.col("verified_purchase"), F.lit(False)).alias("_a"),
-            (F.col("is_helpful") == 1).alias("_b"),
-            none.cast("bigint").alias("_w"),
-            none.cast("bigint").alias("_pw"),
-        ),
-        joined.select(
-            F.lit("joined").alias("_t"),
-            none.cast("boolean").alias("_a"),
-            none.cast("boolean").alias("_b"),
-            (F.col("_n") * F.greatest(F.coalesce(F.col("_listings"), F.lit(0)), F.lit(1))).alias("_w"),
-            (F.col("_n") * F.coalesce(F.col("_priced"), F.lit(0))).alias("_pw"),
-        ),
-    ]
-    tagged = parts[0]
-    for part in parts[1:]:
-        tagged = tagged.unionByName(part)
-    t = F.col("_t")
-    counts = tagged.agg(
-        F.count_if(t == "raw").alias("raw_reviews"),
-        F.count_if(t == "products").alias("products"),
-        F.count_if(t == "clean").alias("clean_reviews"),
-        F.coalesce(F.sum("_w"), F.lit(0)).cast("bigint").alias("joined_reviews"),
-        F.coalesce(F.sum("_pw"), F.lit(0)).cast("bigint").alias("priced_reviews"),
-        F.count_if((t == "clean") & F.col("_a")).alias("_verified"),
-        F.count_if((t == "clean") & F.col("_b")).alias("_helpful"),
+
+    def total(value) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+
+    counts = per_product.join(listings, "parent_asin", "full").agg(
+        total("_raw").alias("raw_reviews"),
+        total("_listings").alias("products"),
+        total("_n").alias("clean_reviews"),
+        total(F.col("_n") * F.coalesce("_listings", F.lit(1))).alias("joined_reviews"),
+        total(F.col("_n") * F.col("_priced")).alias("priced_reviews"),
+        total("_verified").alias("_verified"),
+        total("_helpful").alias("_helpful"),
     )
     clean_rows = F.col("clean_reviews")
     return counts.select(

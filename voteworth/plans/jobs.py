@@ -18,7 +18,7 @@ from voteworth.operators.catalogue import catalogue_from_dump, current_rows, mer
 from voteworth.operators.cleaning import ENRICHED_COLUMNS, clean_reviews, dedupe_reviews, enrich_reviews, training_rows
 from voteworth.operators.joins import priced_reviews
 from voteworth.operators.quality import invalid_reason
-from voteworth.operators.ranking import equal_count_tiers
+from voteworth.operators.ranking import equal_count_tiers_by_value
 from voteworth.operators.upsert import merge_latest
 from voteworth.sources.outputs import OutputFolder, replace, replace_parquet
 from voteworth.sources.sinks import REPORT_ROW_SCHEMA, csv_row_counts, stage_reports_csv, write_json_row
@@ -55,13 +55,15 @@ def price_tiers(
 ) -> DataFrame:
     """Priced review rows cut into equal-count price tiers (``price_quartile``).
 
-    Only the sort columns and ``keep`` are carried into the ranking step,
-    which checkpoints its input: everything else is projected away first.
+    ``order`` starts with the price, which many rows share: tiers follow from
+    counts per price, and only rows whose price lies on a boundary are ranked.
+    Only the sort columns and ``keep`` are carried into that step, which
+    checkpoints its input: everything else is projected away first.
     """
     priced = priced_reviews(clean, products, extra, key_source)
     priced = priced.select(*dict.fromkeys([*order, *keep]))
-    keys = [F.col(c).asc_nulls_first() for c in order]
-    return equal_count_tiers(priced, keys, tiers, "price_quartile")
+    price, *then = order
+    return equal_count_tiers_by_value(priced, price, [F.col(c).asc_nulls_first() for c in then], tiers, "price_quartile")
 
 
 def build_enriched_reviews(reviews: DataFrame, target: str) -> DataFrame:

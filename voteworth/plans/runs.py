@@ -123,8 +123,7 @@ def refresh_output_folder(spark: SparkSession, folder: str, output: str | None =
 
 def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the raw, catalogue, clean, joined and priced tables with verified, helpful and priced shares."""
-    raw = _reviews(spark, folder)
-    return R.dataset_profile(raw, _products(spark, folder), clean_reviews(raw))
+    return R.dataset_profile(_reviews(spark, folder), _products(spark, folder))
 
 
 def rating_by_verified(spark: SparkSession, folder: str) -> DataFrame:
