@@ -141,3 +141,21 @@ def test_report_counts_add_up_to_the_clean_reviews(spark, sf001, name, column):
     clean = clean_reviews(read_reviews(spark, table_path(sf001, "reviews"))).count()
     report = getattr(runs, name)(spark, sf001)
     assert report.agg(F.sum(column)).first()[0] == clean
+
+
+def test_rating_alerts_by_hand(spark):
+    """Ratings made up for the test: A falls from fives to ones, B stays, C has one year."""
+    years = {2020: 1_577_836_800_000, 2021: 1_609_459_200_000, 2023: 1_672_531_200_000}
+    rows = [("A", years[2020], 5.0)] * 20 + [("A", years[2021], 5.0)] * 5 + [("A", years[2023], 1.0)] * 25
+    rows += [("B", years[2020], 3.0), ("B", years[2023], 3.0), ("C", years[2020], 1.0), (None, years[2023], 1.0), ("B", None, 1.0)]
+    clean = spark.createDataFrame(rows, "parent_asin string, timestamp long, rating double")
+    got = {(r.parent_asin, r.review_year): r for r in R.product_rating_alerts(clean).collect()}
+    assert set(got) == {("A", 2021), ("A", 2023), ("B", 2023)}
+    fallen = got["A", 2023]
+    assert (fallen.review_count, fallen.avg_rating, fallen.earlier_count, fallen.earlier_avg_rating) == (25, 1.0, 25, 5.0)
+    # 53 ratings: 25 fives, 26 ones and 2 threes; their squared distances from the mean add up to 204 - 4 / 53.
+    spread = ((204 - 4 / 53) / 52) ** 0.5
+    assert fallen.score == pytest.approx(-4 / (spread * (2 / 25) ** 0.5)) and fallen.is_alert
+    assert got["A", 2021].score == got["B", 2023].score == 0 and not got["A", 2021].is_alert
+    equal = R.product_rating_alerts(clean.where("rating = 5")).collect()
+    assert [(r.review_year, r.score, r.is_alert) for r in equal] == [(2021, 0.0, False)]

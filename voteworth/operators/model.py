@@ -174,3 +174,19 @@ def top_coefficients(coefs: DataFrame, n: int = 20) -> DataFrame:
     w = Window.partitionBy("direction").orderBy(strength.desc(), F.col("term"))
     out = ranked.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
     return out.select("direction", "rank", "term", "coefficient").orderBy("direction", "rank")
+
+
+def cross_scores(rows: DataFrame, keep: list[str], seed: int = SPLIT_SEED) -> DataFrame:
+    """Label and probability of helpful of every row, from a model that never saw it.
+
+    A hash of the review id cuts the rows into halves; each is scored by a model fitted
+    on the other, vocabulary included. ``rows`` is read several times: freeze it first if
+    it is costly. Returns the columns ``keep``, ``label`` and ``probability``.
+    """
+    half = F.when(C.unit_hash("review_id", seed, "half") < 0.5, 0).otherwise(1)
+    tagged = rows.withColumns({"_half": half, "_kept": F.struct(*keep)})
+    halves = [tagged.where(F.col("_half") == n).drop("_half") for n in (0, 1)]
+    first, second = (
+        score_reviews(train_classifier(other), scored, "_kept") for scored, other in (halves, halves[::-1])
+    )
+    return first.unionByName(second).select("_kept.*", "label", "probability")

@@ -430,3 +430,29 @@ def helpfulness_by_rating_deviation(clean: DataFrame) -> DataFrame:
         (F.sum("votes") / F.sum("n")).alias("avg_helpful_votes"),
         F.sum("n").alias("review_count"),
     )
+
+
+def product_rating_alerts(clean: DataFrame, limit: float = 3.0) -> DataFrame:
+    """Each product's ratings of a year against all its earlier ones.
+
+    ``score`` is the difference of the two means in standard errors, with the spread of
+    all ratings: a few low ratings of a rarely rated product raise no alert. ``is_alert``
+    marks years more than ``limit`` standard errors below. A product's first year has
+    nothing to compare with and gives no row.
+    """
+    year = F.year(C.utc_date_from_millis("timestamp"))
+    kept = clean.where(F.col("parent_asin").isNotNull() & F.col("timestamp").isNotNull())
+    yearly = kept.groupBy("parent_asin", year.alias("review_year")).agg(
+        F.count(F.lit(1)).alias("review_count"), F.sum("rating").alias("stars")
+    )
+    earlier = Window.partitionBy("parent_asin").orderBy("review_year").rowsBetween(Window.unboundedPreceding, -1)
+    compared = yearly.select(
+        "parent_asin", "review_year", "review_count",
+        (F.col("stars") / F.col("review_count")).alias("avg_rating"),
+        F.sum("review_count").over(earlier).alias("earlier_count"),
+        (F.sum("stars").over(earlier) / F.sum("review_count").over(earlier)).alias("earlier_avg_rating"),
+    ).where(F.col("earlier_count").isNotNull())
+    spread = kept.agg(F.stddev_samp("rating")).scalar()
+    error = spread * F.sqrt(1 / F.col("review_count") + 1 / F.col("earlier_count"))
+    score = F.when(error > 0, (F.col("avg_rating") - F.col("earlier_avg_rating")) / error).otherwise(0.0)
+    return compared.withColumn("score", score).withColumn("is_alert", F.col("score") < -limit)

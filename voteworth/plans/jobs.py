@@ -7,7 +7,7 @@ small DataFrame describing what it wrote, read back from the written files.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voteworth.operators import metrics as M
@@ -251,6 +251,27 @@ def train_evaluate_classifier(
     return spark.read.schema(METRIC_SCHEMA).json(replace(spark, metrics_target, lambda path: write_json_row(metrics, path)))
 
 
+def surface_unvoted_reviews(reviews: DataFrame, target: str, n: int = 3) -> DataFrame:
+    """For every product, the ``n`` reviews without votes that look most helpful.
+
+    Writes the probability and label of every review with text to the table ``target``,
+    each scored by a model that never saw it. Returns the best reviews of each product
+    among those nobody has voted for, ties by review id, with their rating, title and
+    text. Reviews without a product take no part in that.
+    """
+    clean = clean_reviews(reviews)
+    rows = clean.where(F.length("text") > 0).select(
+        "review_id", "parent_asin", "text", F.col("is_helpful").cast("double").alias("label")
+    )
+    scores = replace_parquet(ML.cross_scores(freeze(rows), ["review_id", "parent_asin"]), target)
+    # Ranked without their texts; each task keeps its own best of a product before the shuffle.
+    likeliest = Window.partitionBy("parent_asin").orderBy(F.desc("probability"), "review_id")
+    unvoted = scores.where((F.col("label") == 0) & F.col("parent_asin").isNotNull())
+    best = unvoted.withColumn("rank", F.row_number().over(likeliest)).where(F.col("rank") <= n)
+    shown = clean.select("review_id", "rating", "title", "text")
+    return best.join(shown, "review_id").select("parent_asin", "rank", "review_id", "probability", "rating", "title", "text")
+
+
 def refresh_output_folder(reviews: DataFrame, products: DataFrame, folder: str) -> DataFrame:
     """Everything a dashboard reads, written below one folder in one run.
 

@@ -118,6 +118,11 @@ def refresh_output_folder(spark: SparkSession, folder: str, output: str | None =
     return J.refresh_output_folder(_reviews(spark, folder), _products(spark, folder), _output(spark, output, "refresh"))
 
 
+def surface_unvoted_reviews(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The three reviews of every product that nobody has voted on yet and that look most helpful."""
+    return J.surface_unvoted_reviews(_reviews(spark, folder), f"{_output(spark, output, 'unvoted')}/scores")
+
+
 # Reports over clean reviews
 
 
@@ -206,6 +211,11 @@ def helpfulness_by_rating_deviation(spark: SparkSession, folder: str) -> DataFra
     return R.helpfulness_by_rating_deviation(_clean(spark, folder))
 
 
+def product_rating_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Products whose ratings of a year are clearly worse than their earlier ones."""
+    return R.product_rating_alerts(_clean(spark, folder))
+
+
 def top_products_by_helpful_votes(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 products whose clean reviews gathered the most helpful votes."""
     return R.top_products_by_helpful_votes(_clean(spark, folder))
