@@ -52,12 +52,14 @@ def test_gradients_match_differences():
     draw = np.random.default_rng(0)
     x, mask, label = draw.normal(size=(5, 3, toxicity.INPUTS)), np.ones((5, 3, 1)), np.array([0.0, 1, 1])
     mask[3:, 1] = 0
+    network.p["vectors"] = draw.normal(size=(7, toxicity.VECTOR))
+    ids = draw.integers(7, size=(5, 3, toxicity.PARTS))
 
     def loss():
-        out = network.logits(x, mask)
+        out = network.logits(x, ids, mask)
         return np.mean(np.log1p(np.exp(out)) - label * out)
 
-    for name, gradient in network.gradients(x, mask, label).items():
+    for name, gradient in network.gradients(x, ids, mask, label).items():
         values = network.p[name].reshape(-1)
         for i in range(0, len(values), 7):
             old = values[i]

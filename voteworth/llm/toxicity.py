@@ -1,9 +1,10 @@
 """Toxicity scores from a bidirectional gated recurrent network with attention pooling.
 
-The network reads windows of words. A word enters as a few numbers: how much more
-often toxic than clean training documents hold the word itself, and the mean and
-the largest such value of its character n-grams of each length, so inflected and
-unseen forms of an insult are recognised. A text scores as its most toxic
+The network reads windows of words. A word enters as learned vectors, of the word itself
+and of the characters that it begins and ends with, and as a few numbers: how much more
+often toxic than clean training documents hold the word, and the mean and the largest
+such value of its character n-grams of each length, so inflected and unseen forms of an
+insult are recognised. A text scores as its most toxic
 window; windows overlap and cover the whole text. Training is plain numpy on a
 bounded sample of labelled documents; scoring is array work on every partition.
 """
@@ -33,6 +34,10 @@ BUCKET_BITS = 18
 #: Lengths of character n-grams, in bytes.
 GRAMS = (5,)
 INPUTS = 1 + 2 * len(GRAMS)
+#: Learned vectors of a word: its own and those of its first and last n-gram; buckets of each, and numbers in one.
+PARTS = 3
+PART_BITS = 14
+VECTOR = 4
 STEPS = 600
 BATCH = 128
 LEARNING_RATE = 0.01
@@ -118,6 +123,13 @@ def inputs(found: Buckets, words: np.ndarray, grams: list[np.ndarray]) -> np.nda
     return out
 
 
+def parts(found: Buckets) -> np.ndarray:
+    """Which learned vectors each word has."""
+    grams, spans = found.grams[0], found.spans[0]
+    chosen = np.stack([found.words, *(grams[at] for at in (spans[:, 0], spans[:, 1] - 1))], 1)
+    return (chosen >> (BUCKET_BITS - PART_BITS)) + (np.arange(PARTS) << PART_BITS)
+
+
 def window_starts(length: int) -> range:
     """First words of the overlapping windows that cover a text."""
     return range(0, max(1, length - WINDOW + STRIDE), STRIDE)
@@ -133,9 +145,14 @@ class Network:
             return draw.normal(0, 0.3, shape).astype(np.float32)
 
         h = HIDDEN
-        self.p = {"attend": weights(2 * h), "out": weights(2 * h), "bias": np.zeros(1, np.float32)}
+        # Vectors start at zero: a word that training never met adds nothing.
+        self.p = {"vectors": np.zeros((PARTS << PART_BITS, VECTOR), np.float32)}
+        self.p |= {"attend": weights(2 * h), "out": weights(2 * h), "bias": np.zeros(1, np.float32)}
         for side in "fb":
-            self.p |= {side + "x": weights(INPUTS, 3 * h), side + "h": weights(h, 3 * h), side + "b": np.zeros(3 * h, np.float32)}
+            self.p |= {side + "x": weights(INPUTS + PARTS * VECTOR, 3 * h), side + "h": weights(h, 3 * h), side + "b": np.zeros(3 * h, np.float32)}
+
+    def _read(self, x: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        return np.concatenate([x, self.p["vectors"][ids].reshape(*ids.shape[:2], -1)], 2)
 
     def _run(self, side: str, x: np.ndarray, mask: np.ndarray, keep: list | None = None) -> np.ndarray:
         """Hidden states, time first. Gates are update, reset and candidate; padding leaves the state as it is."""
@@ -160,12 +177,15 @@ class Network:
         share /= share.sum(0)
         return share, np.einsum("tb,tbh->bh", share, states)
 
-    def logits(self, x: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    def logits(self, x: np.ndarray, ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
+        x = self._read(x, ids)
         states = np.concatenate([self._run(side, x, mask) for side in "fb"], 2)
         return self._pool(states, mask)[1] @ self.p["out"] + self.p["bias"]
 
-    def gradients(self, x: np.ndarray, mask: np.ndarray, label: np.ndarray) -> dict[str, np.ndarray]:
+    def gradients(self, x: np.ndarray, ids: np.ndarray, mask: np.ndarray, label: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean cross entropy."""
+        x = self._read(x, ids)
+        to_vectors = np.zeros((*ids.shape, VECTOR), x.dtype)
         h, kept = HIDDEN, {"f": [], "b": []}
         states = np.concatenate([self._run(side, x, mask, kept[side]) for side in "fb"], 2)
         share, pooled = self._pool(states, mask)
@@ -188,20 +208,24 @@ class Network:
                 into = np.concatenate([to_update, to_reset, to_new], 1)
                 from_state = np.concatenate([to_update, to_reset, to_new * reset], 1)
                 gx += x[t].T @ into
+                to_vectors[t] += (into @ self.p[side + "x"][INPUTS:].T).reshape(-1, PARTS, VECTOR)
                 gb += into.sum(0)
                 gh += state.T @ from_state
                 flow = flow * (1 - mask[t]) + stepped * update + from_state @ wh.T
             grad |= {side + "x": gx, side + "h": gh, side + "b": gb}
+        grad["vectors"] = np.stack(
+            [np.bincount(ids.ravel(), to_vectors[..., k].ravel(), len(self.p["vectors"])) for k in range(VECTOR)], 1
+        )
         return grad
 
-    def fit(self, x: np.ndarray, mask: np.ndarray, label: np.ndarray, seed: int = 2) -> None:
+    def fit(self, x: np.ndarray, ids: np.ndarray, mask: np.ndarray, label: np.ndarray, seed: int = 2) -> None:
         """Adam on random batches."""
         draw = np.random.default_rng(seed)
         first, second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
         for step in range(1, STEPS + 1):
             rows = draw.choice(len(label), min(BATCH, len(label)), replace=False)
             rate = LEARNING_RATE * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            for k, g in self.gradients(x[:, rows], mask[:, rows], label[rows]).items():
+            for k, g in self.gradients(x[:, rows], ids[:, rows], mask[:, rows], label[rows]).items():
                 first[k] = 0.9 * first[k] + 0.1 * g
                 second[k] = 0.99 * second[k] + 0.01 * g**2
                 self.p[k] *= 1 - DECAY
@@ -225,6 +249,7 @@ class Model:
         if self.network is None:
             return np.where(lengths > 0, self.base, 0)
         x = inputs(found, self.words[found.words], [self.grams[g] for g in found.grams])
+        ids = parts(found)
         windows = np.maximum(1, -(-(lengths - WINDOW + STRIDE) // STRIDE)) * (lengths > 0)
         owner = np.repeat(np.arange(len(texts)), windows)
         first = found.first_word[owner] + _ranges(np.zeros_like(windows), windows) * STRIDE
@@ -232,7 +257,8 @@ class Model:
             part, text = first[at : at + 4096], owner[at : at + 4096]
             index = part + np.arange(WINDOW)[:, None]
             mask = (index < found.first_word[text + 1]).astype(np.float32)[..., None]
-            score = _sigmoid(self.network.logits(x[np.minimum(index, len(x) - 1)] * mask, mask))
+            index = np.minimum(index, len(x) - 1)
+            score = _sigmoid(self.network.logits(x[index] * mask, ids[index], mask))
             np.maximum.at(out, text, score)
         return out
 
@@ -258,16 +284,17 @@ def train(texts: list[str], labels: list[int]) -> Model:
         if not len(one.words):
             continue
         x = inputs(one, words.values(one.words, label), [grams.values(g, label) for g in one.grams])
-        starts = window_starts(len(x))
+        starts, ids = window_starts(len(x)), parts(one)
         heat = [float(x[s : s + WINDOW].max() + x[s : s + WINDOW].mean()) for s in starts]
         hottest = np.argsort(heat)[::-1].tolist()
         picks = set(hottest[:1]) if label else {*hottest[:CLEAN_WINDOWS], int(draw.integers(len(heat)))}
-        chosen += [(x[starts[k] : starts[k] + WINDOW], label) for k in sorted(picks)]
+        chosen += [(x[starts[k] : starts[k] + WINDOW], ids[starts[k] : starts[k] + WINDOW], label) for k in sorted(picks)]
     x, mask = np.zeros((WINDOW, len(chosen), INPUTS), np.float32), np.zeros((WINDOW, len(chosen), 1), np.float32)
-    for k, (window, _) in enumerate(chosen):
-        x[: len(window), k], mask[: len(window), k] = window, 1
+    ids = np.zeros((WINDOW, len(chosen), PARTS), np.int64)
+    for k, (window, vectors, _) in enumerate(chosen):
+        x[: len(window), k], ids[: len(window), k], mask[: len(window), k] = window, vectors, 1
     network = Network()
-    network.fit(x, mask, np.array([label for _, label in chosen], np.float32))
+    network.fit(x, ids, mask, np.array([label for *_, label in chosen], np.float32))
     return Model(words.values(), grams.values(), network, base)
 
 
