@@ -11,6 +11,9 @@ from voteworth.operators.cleaning import dedupe_reviews
 LATE_AFTER_DAYS = 30
 MICROS_PER_DAY = 86_400_000_000
 
+#: Keeps the microseconds, which JSON text leaves out by default.
+EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def invalid_reason(
     text: str = "text", rating: str = "rating", millis: str = "timestamp"
@@ -36,7 +39,7 @@ def row_digest(columns: list[str]):
     Comparing digests instead of rows lets duplicate reports shuffle a
     fixed-size value per row rather than the whole row.
     """
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256))
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns]), {"timestampFormat": EXACT_TIME}), 256))
 
 
 def duplicate_reviews(reviews: DataFrame) -> DataFrame:
