@@ -462,9 +462,13 @@ def helpfulness_drivers(spark: SparkSession, folder: str) -> DataFrame:
 
 def helpfulness_model_metrics_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Confusion counts and accuracy of the held-out model per length bin and photo flag."""
-    scored = _scored(spark, folder)
-    segments = _enriched(spark, folder).select("review_id", "text_length_bin", "has_images")
-    return M.confusion_by_segment(scored.join(segments, "review_id"), ["text_length_bin", "has_images"])
+    segment = ["text_length_bin", "has_images"]
+    rows = _enriched(spark, folder).where(F.length("text") > 0).select(
+        "review_id", "text", F.col("is_helpful").cast("double").alias("label"), F.struct(*segment).alias("segment")
+    )
+    train, test = ML.split(freeze(rows))
+    scored = ML.score_reviews(ML.train_classifier(train), test, key="segment")
+    return M.confusion_by_segment(scored.select("segment.*", "label", "prediction"), segment)
 
 
 # Approximate statistics
