@@ -47,6 +47,14 @@ def test_vocabulary_ties_break_by_term_on_any_partitioning(spark):
     assert first == again == ["alpha", "beta"]
 
 
+def test_terms_of_a_document_are_counted(spark):
+    rows = [(1, "Pear fig pear  fig pear"), (2, ""), (3, " \t "), (4, "the of"), (5, None), (None, "fig")]
+    found = K.term_frequencies(spark.createDataFrame(rows, "review_id long, text string"))
+    assert found.schema["tf"].dataType.simpleString() == "bigint"
+    want = [(1, "pear", 3), (1, "fig", 2), (1, "", 1), (2, "", 1), (None, "fig", 1)]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
+
+
 def test_tfidf_matches_mllib_with_the_same_vocabulary(spark, sf0001):
     docs = clean_reviews(read_reviews(spark, os.path.join(sf0001, "reviews.parquet"))).select(
         "review_id", "text", "is_helpful"

@@ -11,8 +11,7 @@ per token, one per distinct term and one document mark, and a grouped sum by
 (scope, term) yields total counts, document frequencies and the number of
 documents per scope. The grouping is a map-side partial aggregate, so very
 common terms never travel as individual tokens. Per-document term counts
-group by (review id, term); clean reviews are already hash-partitioned by
-review id after de-duplication, so that grouping adds no shuffle.
+are taken within each document's row, without any grouping.
 
 Vocabularies are bounded by ``vocab_size`` rows per scope and are the only
 keyword tables that are broadcast.
@@ -34,11 +33,33 @@ def review_tokens(docs: DataFrame, text: str = "text", key: str = "review_id") -
     return docs.select(key, C.keyword_tokens(text).alias("tokens"))
 
 
+def _counted(tokens: Column) -> Column:
+    """Distinct tokens of one list with their counts, as (term, tf) structs.
+
+    Equal tokens stand together once the list is sorted, so a count is the
+    distance between the first places of two terms.
+    """
+
+    def counts(t: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(t) - 1)
+        firsts = F.when(F.size(t) > 0, F.filter(places, lambda i: (i == 0) | (F.get(t, i) != F.get(t, i - 1))))
+        return F.transform(F.array(firsts), lambda at: F.transform(at, lambda i, k: _tf(F.get(t, i), F.coalesce(F.get(at, k + 1), F.size(t)) - i)))
+
+    return F.flatten(F.flatten(F.transform(F.array(F.sort_array(tokens)), counts)))
+
+
+def _tf(term: Column, n: Column) -> Column:
+    return F.struct(term.alias("term"), n.cast("bigint").alias("tf"))
+
+
 def term_frequencies(docs: DataFrame, text: str = "text", key: str = "review_id", keep: list[str] | None = None) -> DataFrame:
-    """One row per (document, term) with the term's count ``tf`` in the document."""
-    keep = keep or []
-    exploded = docs.select(key, *keep, F.explode(C.keyword_tokens(text)).alias("term"))
-    return exploded.groupBy(key, *keep, "term").agg(F.count(F.lit(1)).alias("tf"))
+    """One row per (document, term) with the term's count ``tf`` in the document.
+
+    Every row is a document of its own, as clean reviews are. Terms are counted
+    within the row, so a task holds one document's terms, not those of all.
+    """
+    counted = docs.select(key, *(keep or []), F.explode(_counted(C.keyword_tokens(text))).alias("_c"))
+    return counted.select(key, *(keep or []), "_c.term", "_c.tf")
 
 
 def _mark(term: Column, n: int, d: int) -> Column:
