@@ -49,7 +49,7 @@ def test_report_aggregates_are_partial_before_the_shuffle(spark, sf0001):
     assert "partial_count" in plan and "partial_sum" in plan
 
 
-@pytest.mark.parametrize("name", ["term_counts", "tfidf"])
+@pytest.mark.parametrize("name", ["term_counts", "tfidf", "assemble_features"])
 def test_terms_are_counted_within_each_document(spark, sf0001, name):
     """A grouping by document and term would hold all documents of a task in memory."""
     assert not re.search(r"Aggregate\(keys=\[review_id#\d+L?, ", _plan(getattr(runs, name)(spark, sf0001)))
