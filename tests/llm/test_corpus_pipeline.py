@@ -67,3 +67,19 @@ def test_empty_tables_and_own_columns(spark, folder_of):
             assert kept.columns == docs.columns and kept.exceptAll(docs).count() == 0 and kept.count() == docs.count()
         packed = corpus_pipeline.STAGES[-1][1](spark, kept, folder)
         assert (packed.count() > 0) == (docs.count() > 0)
+
+
+def test_repeats_made_of_widely_used_sentences_are_cut(spark, documents):
+    draw = random.Random(8)
+    sentences = [[f"w{draw.randrange(10**6)}" for _ in range(13)] for _ in range(6)]
+    texts, seen, repeats = {}, set(), {}
+    for doc in range(1500):
+        order = tuple(draw.randrange(6) for _ in range(4))
+        passage = " ".join(w for k in order for w in sentences[k])
+        if order in seen:
+            repeats[doc] = passage
+        seen.add(order)
+        texts[doc] = f"start{doc} {passage} end{doc}"
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, documents(list(texts.items())), "").collect()}
+    assert len(left) == 1500 and len(repeats) > 300
+    assert not [doc for doc, passage in repeats.items() if passage in left[doc]]

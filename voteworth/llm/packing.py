@@ -32,7 +32,7 @@ ID_BYTES = 4
 #: Padding that a full sequence may carry before its pieces are cut once more.
 SLACK_TOKENS = 8
 LEAST_TAIL = 16
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 #: Characters of text that are split into words at a time.
 CHUNK_CHARS = 1 << 20
 
