@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from voteworth.llm import components as graph
 from voteworth.llm import jaccard_join
 from voteworth.llm.components import components
 from voteworth.llm.jaccard_join import near_duplicates
@@ -104,3 +105,10 @@ def test_components_of_a_random_graph(spark):
     got = {r.node: r.root for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
     linked = {n for a, b in links if a != b for n in (a, b)}
     assert got == roots(linked, [x for x in links if x[0] != x[1]])
+
+
+def test_components_that_are_stars_take_no_further_step(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_stars", None)
+    links = spark.createDataFrame([(1, 2), (3, 1), (2, 1), (5, 7), (8, 8)], "a bigint, b bigint")
+    got = sorted(tuple(r) for r in components(links).collect())
+    assert got == [(1, 1), (2, 1), (3, 1), (5, 5), (7, 5)]

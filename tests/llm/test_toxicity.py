@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -101,3 +102,18 @@ def test_clashing_column_and_empty_table(spark):
     assert got[2] == 0 and 0 < got[1] <= 1
     assert toxicity.score(rows.limit(0), model).count() == 0
     assert toxicity.score(rows, model, "own").select("toxicity").collect()[0][0] == "old"
+
+
+def test_training_holds_one_document_at_a_time(monkeypatch):
+    monkeypatch.setattr(toxicity, "STEPS", 1)
+    peaks = []
+    # The first round also loads what numpy needs.
+    for count in (10, 10, 60):
+        draw = random.Random(3)
+        # Texts of made-up words.
+        texts = [" ".join(f"w{draw.randrange(5000)}" for _ in range(8000)) for _ in range(count)]
+        tracemalloc.start()
+        toxicity.train(texts, [k % 2 for k in range(count)])
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[2] < 1.5 * peaks[1]

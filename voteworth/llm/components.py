@@ -21,19 +21,22 @@ def _stars(links: DataFrame, larger_only: bool) -> DataFrame:
     return (out.unionByName(own) if larger_only else out).where("a < b").distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether each larger node has one link only, to a node that has no smaller one."""
+    ends = F.array(*[F.struct(F.col(end).alias("node"), F.lit(smaller).alias("smaller")) for end, smaller in (("a", 0), ("b", 1))])
+    around = links.select(F.explode(ends).alias("_end")).select("_end.*").groupBy("node")
+    found = around.agg(F.sum("smaller").alias("smaller"), F.count("*").alias("all"))
+    return found.where((F.col("smaller") > 0) & (F.col("all") > 1)).isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """node, root: the smallest node that each linked node ``a`` or ``b`` can reach.
 
-    Alternates large and small stars until the links no longer change; their
-    number falls with each step and no step gathers a component in one task.
+    Alternates large and small stars until every component is one star; the
+    links get fewer with each step and no step gathers a component in one task.
     """
     links = freeze(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct())
-    state = None
-    while True:
+    while not _settled(links):
         links = freeze(_stars(_stars(links, larger_only=False), larger_only=True))
-        mark = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if mark == state:
-            break
-        state = mark
     roots = links.select(F.col("b").alias("node"), F.col("a").alias("root"))
     return roots.unionByName(links.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct())
